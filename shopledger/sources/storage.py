@@ -1,0 +1,119 @@
+"""Versioned Parquet tables with a commit log.
+
+A stored table is a folder::
+
+    <table>/v-<id>/...            one folder of Parquet parts per write
+    <table>/_commits/seq=000001/  one tiny JSON record per successful write
+
+A write first lands in a fresh version folder; only when Spark has committed
+that folder is a commit record added that names it.  Readers take the
+version named by the highest commit.  Consequences:
+
+* a job stopped half-way leaves a version folder that no commit names, so
+  readers never see partial output and a rerun simply writes a new version;
+* nothing is ever deleted or overwritten in place, so a failed overwrite
+  leaves the previous version readable;
+* commit records can carry extra state (for example the last merged batch
+  of an incremental job), committed atomically with the data they describe.
+
+One writer per table is assumed; concurrent writers need an external lock.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+WRITE_MODES = ("error", "errorifexists", "overwrite", "ignore")
+
+
+class TableExistsError(RuntimeError):
+    """Raised when writing in ``error`` mode to a table that already exists."""
+
+
+def _commits_path(table: str) -> str:
+    return f"{table.rstrip('/')}/_commits"
+
+
+def last_commit(spark: SparkSession, table: str) -> dict | None:
+    """The newest commit record of a stored table, or None if never committed."""
+    try:
+        log = spark.read.schema("record string, seq int").json(_commits_path(table))
+        row = log.orderBy(F.desc("seq")).select("seq", "record").first()
+    except AnalysisException:
+        return None
+    if row is None:
+        return None
+    record = json.loads(row["record"])
+    record["seq"] = row["seq"]
+    return record
+
+
+def commit(spark: SparkSession, table: str, record: dict) -> int:
+    """Append a commit record; returns its sequence number."""
+    previous = last_commit(spark, table)
+    seq = 1 if previous is None else previous["seq"] + 1
+    payload = json.dumps(record, sort_keys=True, default=str)
+    (spark.createDataFrame([(payload,)], "record string").coalesce(1)
+     .write.mode("errorifexists").json(f"{_commits_path(table)}/seq={seq:06d}"))
+    return seq
+
+
+def new_version_path(table: str) -> str:
+    return f"{table.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
+
+
+def read_versioned(spark: SparkSession, table: str) -> DataFrame:
+    """The committed rows of a stored table."""
+    record = last_commit(spark, table)
+    if record is None:
+        raise FileNotFoundError(f"no committed version under {table}")
+    return spark.read.parquet(record["version"])
+
+
+def save_table(df: DataFrame, table: str, mode: str = "error", name: str | None = None,
+               namespace: str | None = None, extra: dict | None = None,
+               partition_by: list[str] | None = None) -> str | None:
+    """Write ``df`` as a new committed version of the table at ``table``.
+
+    ``mode``: ``error`` fails if the table already has a committed version,
+    ``ignore`` leaves an existing table alone, ``overwrite`` publishes a new
+    version.  With ``name`` (and optionally ``namespace``) the committed
+    version is also registered in the session catalog as ``namespace.name``.
+    Returns the version folder written, or None when ignored.
+    """
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {WRITE_MODES}")
+    spark = df.sparkSession
+    if last_commit(spark, table) is not None:
+        if mode in ("error", "errorifexists"):
+            raise TableExistsError(f"table {table} already exists; pass mode='overwrite'")
+        if mode == "ignore":
+            return None
+    version = new_version_path(table)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(version)
+    commit(spark, table, dict(extra or {}, version=version))
+    if name:
+        register_table(spark, version, name, namespace)
+    return version
+
+
+def register_table(spark: SparkSession, location: str, name: str,
+                   namespace: str | None = None) -> str:
+    """Point the catalog entry ``namespace.name`` at a Parquet folder."""
+    qualified = name
+    if namespace:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+        qualified = f"`{namespace}`.`{name}`"
+    else:
+        qualified = f"`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+    return qualified
