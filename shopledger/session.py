@@ -87,3 +87,15 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a frame that
+    reads it back, cutting the lineage.
+
+    Used where a result feeds more than one job (for example a sampling job
+    that picks rank buckets, then the ranking itself), so the expensive part
+    runs once, and a lost executor only costs re-reading the written copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
