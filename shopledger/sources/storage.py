@@ -35,6 +35,10 @@ class TableExistsError(RuntimeError):
     """Raised when writing in ``error`` mode to a table that already exists."""
 
 
+class AuditError(RuntimeError):
+    """Raised when a written version fails its audit; it is never published."""
+
+
 def _commits_path(table: str) -> str:
     return f"{table.rstrip('/')}/_commits"
 
@@ -77,13 +81,17 @@ def read_versioned(spark: SparkSession, table: str) -> DataFrame:
 
 def save_table(df: DataFrame, table: str, mode: str = "error", name: str | None = None,
                namespace: str | None = None, extra: dict | None = None,
-               partition_by: list[str] | None = None) -> str | None:
+               partition_by: list[str] | None = None, audit=None) -> str | None:
     """Write ``df`` as a new committed version of the table at ``table``.
 
     ``mode``: ``error`` fails if the table already has a committed version,
     ``ignore`` leaves an existing table alone, ``overwrite`` publishes a new
     version.  With ``name`` (and optionally ``namespace``) the committed
     version is also registered in the session catalog as ``namespace.name``.
+    ``audit`` (optional) is called with the *written* version as a DataFrame
+    and returns ``(fatal, details)``; the version is committed only when
+    ``fatal`` is false, and ``details`` is kept in the commit record.
+    Auditing the written copy reads it once instead of recomputing the plan.
     Returns the version folder written, or None when ignored.
     """
     if mode not in WRITE_MODES:
@@ -99,7 +107,13 @@ def save_table(df: DataFrame, table: str, mode: str = "error", name: str | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    commit(spark, table, dict(extra or {}, version=version))
+    record = dict(extra or {}, version=version)
+    if audit is not None:
+        fatal, details = audit(spark.read.parquet(version))
+        record["audit"] = details
+        if fatal:
+            raise AuditError(f"version {version} of {table} failed its audit: {details}")
+    commit(spark, table, record)
     if name:
         register_table(spark, version, name, namespace)
     return version
