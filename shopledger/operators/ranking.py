@@ -73,8 +73,9 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: b
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b",
                           handleInvalid="keep").transform(
         distinct_values.withColumn("_v", F.col(value).cast("double")))
-    # Null values go to their own bucket, ordered after every real value.
-    worst = float(len(splits)) if descending else -1.0
+    # Null values go to their own bucket, placed so it comes after every real
+    # value in ranking order (lowest bucket when ranking from the top).
+    worst = -1.0 if descending else float(len(splits))
     bucketed = bucketed.withColumn(
         "_b", F.when(F.col(value).isNull(), F.lit(worst)).otherwise(F.col("_b")))
     sizes = bucketed.groupBy("_b").agg(F.sum("_n").alias("_size"))
