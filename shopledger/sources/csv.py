@@ -52,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
         for t in _INFER_ORDER:
             # Count values that are present but do not fit type t.
             checks.append(F.count_if(F.col(f"`{c}`").isNotNull()
-                                     & F.try_cast(F.col(f"`{c}`"), t).isNull())
+                                     & F.col(f"`{c}`").try_cast(t).isNull())
                           .alias(f"{c}\u0001{t}"))
     if not texts.columns:
         return texts
