@@ -1,0 +1,59 @@
+"""Versioned tables: write modes, atomic publish, audits, catalog registration."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from shopledger.sources.storage import (AuditError, TableExistsError, last_commit,
+                                        new_version_path, read_versioned, save_table)
+
+
+def _table() -> str:
+    return os.path.join(tempfile.mkdtemp(prefix="sl-store-"), "t")
+
+
+def test_modes(spark):
+    t = _table()
+    a = spark.range(3)
+    save_table(a, t)
+    with pytest.raises(TableExistsError):
+        save_table(spark.range(5), t)
+    assert save_table(spark.range(5), t, mode="ignore") is None
+    assert read_versioned(spark, t).count() == 3
+    save_table(spark.range(5), t, mode="overwrite")
+    assert read_versioned(spark, t).count() == 5
+    assert last_commit(spark, t)["seq"] == 2
+
+
+def test_unpublished_version_is_invisible(spark):
+    t = _table()
+    save_table(spark.range(2), t)
+    # A write that stopped before its commit record: the folder exists but
+    # no commit names it.
+    spark.range(100).write.parquet(new_version_path(t))
+    assert read_versioned(spark, t).count() == 2
+
+
+def test_failed_audit_publishes_nothing(spark):
+    t = _table()
+    save_table(spark.range(2), t)
+
+    def audit(df):
+        n = df.count()
+        return n > 3, {"rows": n}
+    with pytest.raises(AuditError):
+        save_table(spark.range(10), t, mode="overwrite", audit=audit)
+    assert read_versioned(spark, t).count() == 2
+    save_table(spark.range(3), t, mode="overwrite", audit=audit)
+    assert last_commit(spark, t)["audit"] == {"rows": 3}
+
+
+def test_catalog_registration(spark):
+    t = _table()
+    save_table(spark.range(4), t, name="numbers", namespace="store_test")
+    assert spark.table("store_test.numbers").count() == 4
+    save_table(spark.range(6), t, mode="overwrite", name="numbers", namespace="store_test")
+    assert spark.table("store_test.numbers").count() == 6
