@@ -37,22 +37,6 @@ def distinct_lines(lines: DataFrame, columns: list[str] | tuple[str, ...] | None
     return lines.distinct()
 
 
-def distinct_lines_by_order(lines: DataFrame, columns: list[str] | tuple[str, ...],
-                            where: Column | None = None) -> DataFrame:
-    """Distinct lines, hash-partitioned by ``order_id``.
-
-    Copies of a line carry the same order_id, so one shuffle by order_id both
-    removes repeats and co-locates the lines of each order.  A following
-    aggregation keyed by ``order_id`` (or by order_id plus other columns)
-    then needs no further shuffle.  An order holds at most a handful of
-    lines, so this key cannot be skewed the way a customer key can.
-    """
-    if where is not None:
-        lines = lines.where(where)
-    cols = ["order_id", KEY] + [c for c in columns if c not in ("order_id", KEY)]
-    return lines.select(*cols).repartition("order_id").distinct()
-
-
 def with_columns(df: DataFrame, **exprs: Column) -> DataFrame:
     """Add or replace columns, keeping the rest (a readability helper)."""
     return df.withColumns(exprs)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.dates import parse_text_date
-from shopledger.operators.lines import distinct_lines, distinct_lines_by_order
+from shopledger.operators.lines import distinct_lines
 
 # Largest number of rows a lookup table may have to be broadcast to every
 # task; larger lookups are joined with a shuffle instead.
@@ -35,11 +35,11 @@ def repeated_keys(lines: DataFrame, key: str = "order_id",
                   alias: str = "number_of_records") -> DataFrame:
     """Keys carried by more than one distinct line, with their line counts.
 
-    One shuffle keyed by the order: it both removes re-delivered copies and
-    gathers each order's lines, so the count needs no second exchange.
+    Repeats are removed by hashing whole (key, row_id) pairs, so even one
+    enormous key spreads over all tasks; the count per key is then a
+    partial-then-final aggregation.
     """
-    base = distinct_lines_by_order(lines, [], where=F.col(key).isNotNull()) if key == "order_id" \
-        else distinct_lines(lines, [key], where=F.col(key).isNotNull())
+    base = distinct_lines(lines, [key], where=F.col(key).isNotNull())
     return (base.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
             .where(F.col(alias) > 1))
 
@@ -85,14 +85,20 @@ def line_checks() -> list[tuple[str, Column]]:
     ]
 
 
-def validate_lines(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def validate_lines(lines: DataFrame, columns: list[str],
+                   materialized: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split distinct lines into (clean, quarantined).
 
     Quarantined lines carry ``reasons``, the codes of every failed check.
-    Both outputs come from one de-duplicated pass over ``columns``.
+    Both outputs come from one de-duplicated pass over ``columns``; with
+    ``materialized`` that pass is checkpointed, so writing both outputs
+    does not repeat the de-duplication shuffle.
     """
     checked = (distinct_lines(lines, columns)
                .withColumn("reasons", reasons_column(line_checks())))
+    if materialized:
+        from shopledger.session import materialize
+        checked = materialize(checked)
     clean = checked.where(F.size("reasons") == 0).drop("reasons")
     quarantined = checked.where(F.size("reasons") > 0)
     return clean, quarantined

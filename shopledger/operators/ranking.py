@@ -122,10 +122,14 @@ def top_rows(df: DataFrame, k: int, order_by: list[Column], key: str = "row_id")
     return best.drop("_dense").distinct().orderBy(*order).limit(k)
 
 
-def _null_safe_key(c: str) -> list[Column]:
-    """A null flag plus a filled value, so nulls group and join like values."""
-    col = F.col(c)
-    return [col.isNull().alias(f"_{c}_isnull"), col.alias(f"_{c}_value")]
+def _filled(df: DataFrame, c: str) -> Column:
+    """``c`` with nulls replaced by a placeholder of its type (paired with a null flag)."""
+    dtype = df.schema[c].dataType.simpleString()
+    placeholder = {"string": F.lit(""), "date": F.lit("1970-01-01").cast("date"),
+                   "timestamp": F.lit(0).cast("timestamp"),
+                   "timestamp_ntz": F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                   "boolean": F.lit(False)}.get(dtype, F.lit(0).cast(dtype))
+    return F.coalesce(F.col(c), placeholder)
 
 
 def sequence_number(df: DataFrame, partition_by: str, order_by: str, id_col: str,
@@ -139,22 +143,27 @@ def sequence_number(df: DataFrame, partition_by: str, order_by: str, id_col: str
     row each) give, per partition value, the count of rows in earlier
     sub-groups, which shifts the local numbers.  A hot partition value is
     thereby spread over as many tasks as it has order values and id blocks.
+
+    Nulls are carried as (flag, filled value) key pairs, so every key column
+    is non-null and the final join is a plain equi-join on the very columns
+    the numbering window is partitioned by: the large side is not shuffled
+    again, only the one-row-per-sub-group offsets are.
     """
     p, o = partition_by, order_by
     keyed = df.withColumns({
-        "_p_null": F.col(p).isNull(), "_o_null": F.col(o).isNull(),
-        "_blk": F.floor(F.col(id_col) / F.lit(block)).cast("bigint"),
+        "_p_null": F.col(p).isNull(), "_p_key": _filled(df, p),
+        "_o_null": F.col(o).isNull(), "_o_key": _filled(df, o),
+        "_blk": F.expr(f"`{id_col}` div {int(block)}"),
     })
-    sub = ["_p_null", p, "_o_null", o, "_blk"]
+    sub = ["_p_null", "_p_key", "_o_null", "_o_key", "_blk"]
     local = keyed.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*sub).orderBy(F.asc(id_col))))
     sizes = keyed.groupBy(*sub).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy("_p_null", p).orderBy(
-        F.desc("_o_null"), F.asc(o), F.asc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-    offsets = offsets.select(*[F.col(c).alias(f"{c}__r") for c in sub], "_offset")
-    cond = [local[c].eqNullSafe(offsets[f"{c}__r"]) for c in sub]
-    joined = local.join(offsets, cond, "inner")
-    result = joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-    return result.drop(*sub[0:1], "_o_null", "_blk", "_local", "_offset",
-                       *[f"{c}__r" for c in sub])
+    earlier = Window.partitionBy("_p_null", "_p_key").orderBy(
+        F.desc("_o_null"), F.asc("_o_key"), F.asc("_blk")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(*sub, F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+                           .alias("_offset"))
+    joined = local.join(offsets, sub, "inner")
+    return (joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop(*sub, "_local", "_offset"))

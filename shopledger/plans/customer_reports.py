@@ -9,7 +9,7 @@ from shopledger.functions.dates import parse_text_date
 from shopledger.functions.money import as_double, exact_sum, half_away_round
 from shopledger.operators.aggregates import above_average
 from shopledger.operators.customers import customer_totals
-from shopledger.operators.lines import distinct_lines, distinct_lines_by_order
+from shopledger.operators.lines import distinct_lines
 from shopledger.operators.ranking import global_rank, rank_filter, sequence_number
 from shopledger.plans.sql_fragments import DISTINCT_LINES, ORDER_DATE, exact_sum as sql_sum
 from shopledger.session import materialize
@@ -26,7 +26,7 @@ def customer_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded total sales per customer_id (null id is a group), largest first."""
     totals = customer_totals(retail_lines(spark, data_dir))
     return (totals.select("customer_id", as_double("total_sales").alias("total_sales"))
-            .orderBy(F.desc_nulls_last("total_sales")))
+            .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_first("customer_id")))
 
 
 CUSTOMER_TOTALS_REPORT_SQL = _TOTALS_SQL + """
@@ -144,7 +144,7 @@ def customers_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = customer_totals(retail_lines(spark, data_dir))
     return (above_average(totals, "total_sales")
             .select("customer_id", as_double("total_sales").alias("total_sales"))
-            .orderBy(F.desc("total_sales")))
+            .orderBy(F.desc("total_sales"), F.asc_nulls_first("customer_id")))
 
 
 CUSTOMERS_ABOVE_AVERAGE_SQL = _TOTALS_SQL + """
@@ -162,7 +162,7 @@ def named_customers_above_average(spark: SparkSession, data_dir: str) -> DataFra
     return (above_average(totals, "total_sales").where(F.col("customer_id").isNotNull())
             .select("customer_id", "customer_name",
                     as_double("total_sales").alias("total_sales"))
-            .orderBy(F.desc("total_sales")))
+            .orderBy(F.desc("total_sales"), F.asc("customer_id")))
 
 
 NAMED_CUSTOMERS_ABOVE_AVERAGE_SQL = f"""
@@ -183,7 +183,7 @@ def customer_highest_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return (lines.groupBy("customer_id")
             .agg(F.max("customer_name").alias("customer_name"),
                  F.max("sales").alias("highest_order_value"))
-            .orderBy(F.desc_nulls_last("highest_order_value")))
+            .orderBy(F.desc_nulls_last("highest_order_value"), F.asc("customer_id")))
 
 
 CUSTOMER_HIGHEST_SALE_SQL = """
@@ -217,14 +217,14 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: distinct orders, lines, rounded sales and profit, first and
     last valid order date.
 
-    Lines are de-duplicated in a shuffle keyed by order_id, which also
-    gathers each order's lines; a per-(customer, order) aggregate then runs
-    without another shuffle, and only one row per order is exchanged for the
-    final per-customer aggregate.
+    Distinct lines are aggregated per (customer, order) and then per
+    customer; the distinct-order count falls out of the first step, and each
+    step aggregates partially inside the map tasks, so the hot account and
+    any oversized order are spread over all tasks.
     """
-    base = distinct_lines_by_order(retail_lines(spark, data_dir),
-                                   ["customer_id", "order_date", "sales", "profit"],
-                                   where=F.col("customer_id").isNotNull())
+    base = distinct_lines(retail_lines(spark, data_dir),
+                          ["order_id", "customer_id", "order_date", "sales", "profit"],
+                          where=F.col("customer_id").isNotNull())
     per_order = (base.withColumn("_d", parse_text_date("order_date"))
                  .groupBy("customer_id", "order_id")
                  .agg(F.count(F.lit(1)).alias("_lines"),

@@ -125,8 +125,14 @@ TABLE_SCAN_SQL = f"SELECT {LINE_COLUMNS_SQL} FROM retail_lines"
 
 
 def _sorted(spark: SparkSession, data_dir: str, order) -> DataFrame:
-    """All distinct lines, globally sorted (range-partitioned sort, spills as needed)."""
-    return distinct_lines(retail_lines(spark, data_dir), LINE_COLUMNS).orderBy(*order)
+    """All distinct lines, globally sorted (range-partitioned sort, spills as needed).
+
+    row_id is appended as the last sort key: lines tied on the measure may
+    come in any order, and a unique key lets the range partitioner split a
+    value shared by very many lines (zero sales, say) across tasks.
+    """
+    return distinct_lines(retail_lines(spark, data_dir), LINE_COLUMNS).orderBy(
+        *order, F.asc("row_id"))
 
 
 def sort_sales_desc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shopledger.functions.money import as_double, half_away_round
 from shopledger.operators.aggregates import (count_above, finish_mean, integer_total_by,
                                              mean_by, mean_parts, monthly_totals,
                                              rounded_total, sum_above, top_groups, total_by)
-from shopledger.operators.lines import distinct_lines, distinct_lines_by_order
+from shopledger.operators.lines import distinct_lines
 from shopledger.plans.sql_fragments import (DISTINCT_LINES, ORDER_DATE, exact_sum,
                                             rounded_mean, rounded_sum)
 from shopledger.sources.tables import retail_lines
@@ -28,7 +28,7 @@ LATE_AFTER_DAYS = 30
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per product category, largest first."""
     return (total_by(retail_lines(spark, data_dir), ["category"], "sales", "total_sales")
-            .orderBy(F.desc_nulls_last("total_sales")))
+            .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_first("category")))
 
 
 SALES_BY_CATEGORY_SQL = f"""
@@ -39,7 +39,7 @@ FROM {DISTINCT_LINES} GROUP BY category ORDER BY total_sales DESC NULLS LAST"""
 def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total profit per product category, largest first."""
     return (total_by(retail_lines(spark, data_dir), ["category"], "profit", "total_profit")
-            .orderBy(F.desc_nulls_last("total_profit")))
+            .orderBy(F.desc_nulls_last("total_profit"), F.asc_nulls_first("category")))
 
 
 PROFIT_BY_CATEGORY_SQL = f"""
@@ -50,7 +50,7 @@ FROM {DISTINCT_LINES} GROUP BY category ORDER BY total_profit DESC NULLS LAST"""
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per region as stored (case and spaces count), largest first."""
     return (total_by(retail_lines(spark, data_dir), ["region"], "sales", "total_sales")
-            .orderBy(F.desc_nulls_last("total_sales")))
+            .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_first("region")))
 
 
 SALES_BY_REGION_SQL = f"""
@@ -82,7 +82,7 @@ def quantity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total units per category, largest first."""
     return (integer_total_by(retail_lines(spark, data_dir), ["category"], "quantity",
                              "total_quantity")
-            .orderBy(F.desc_nulls_last("total_quantity")))
+            .orderBy(F.desc_nulls_last("total_quantity"), F.asc_nulls_first("category")))
 
 
 QUANTITY_BY_CATEGORY_SQL = f"""
@@ -214,13 +214,13 @@ TOP_CATEGORIES_SQL = _top_sql("category", 5)
 def customer_scorecard(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Top customer names by sales with distinct orders, sales and profit.
 
-    Lines are de-duplicated in a shuffle keyed by order_id, which also
-    co-locates each order's lines: the per-(name, order) partial aggregate
-    then needs no shuffle of its own, and only one row per order reaches
-    the per-name aggregate.
+    Distinct lines are first summed per (name, order) and then per name, so
+    the distinct-order count never needs a separate distinct aggregate and
+    every stage is a partial-then-final aggregation: neither a hot name nor
+    a huge order can pile up in one task.
     """
-    base = distinct_lines_by_order(retail_lines(spark, data_dir),
-                                   ["customer_name", "sales", "profit"])
+    base = distinct_lines(retail_lines(spark, data_dir),
+                          ["order_id", "customer_name", "sales", "profit"])
     per_order = (base.groupBy("customer_name", "order_id")
                  .agg(F.sum(F.col("sales").cast("decimal(18,4)")).alias("_s"),
                       F.sum(F.col("profit").cast("decimal(18,4)")).alias("_p")))

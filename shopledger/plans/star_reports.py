@@ -78,15 +78,15 @@ def write_star(lines: DataFrame, root: str, mode: str = "overwrite",
     written = {}
     for name, df in build_star(lines).items():
         table = f"{root.rstrip('/')}/{name}"
-        save_table(df, table, mode=mode, name=name if namespace else None, namespace=namespace,
-                   audit=_star_audit(name))
-        written[name] = table
+        version = save_table(df, table, mode=mode, name=name if namespace else None,
+                             namespace=namespace, audit=_star_audit(name))
+        written[name] = version or table
     return written
 
 
-def table_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """One row per stored table: table_name and row_count (from Parquet footers)."""
-    counts = [(name, read_versioned(spark, path).count()) for name, path in tables.items()]
+def table_counts(spark: SparkSession, versions: dict[str, str]) -> DataFrame:
+    """One row per written table version: table_name and row_count (from Parquet footers)."""
+    counts = [(name, spark.read.parquet(path).count()) for name, path in versions.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -110,11 +110,12 @@ def typed_sales(lines: DataFrame) -> DataFrame:
 
 def unparsed_date_counts(lines: DataFrame) -> dict[str, int]:
     """Per date column: distinct lines whose non-null text is not a valid date."""
-    out = {}
-    for c in ("order_date", "ship_date"):
-        bad = F.col(c).isNotNull() & parse_text_date(c).isNull()
-        out[c] = count_distinct_where(lines, bad, "n").first()["n"]
-    return out
+    cols = ("order_date", "ship_date")
+    bad = {c: F.col(c).isNotNull() & parse_text_date(c).isNull() for c in cols}
+    # Only lines with at least one bad date are de-duplicated and counted.
+    failing = distinct_lines(lines, list(cols), where=bad["order_date"] | bad["ship_date"])
+    row = failing.agg(*[F.count_if(bad[c]).alias(c) for c in cols]).first()
+    return {c: int(row[c]) for c in cols}
 
 
 @dataclass
@@ -144,7 +145,8 @@ def sales_table_load(spark: SparkSession, data_dir: str, root: str | None = None
     """Load the feed into a typed table and return the stored table."""
     target = root or scratch_path(spark, "warehouse")
     result = load_sales_table(retail_lines(spark, data_dir), target, mode=mode)
-    return read_versioned(spark, result.table)
+    return spark.read.parquet(result.version) if result.version else read_versioned(
+        spark, result.table)
 
 
 SALES_TABLE_LOAD_SQL = f"""
@@ -167,18 +169,19 @@ class ValidationResult:
 def write_validation(lines: DataFrame, root: str, mode: str = "overwrite") -> ValidationResult:
     """Validate the feed; write clean lines and quarantined lines (with reasons).
 
-    Both tables come from one de-duplicated, checked plan that is computed
-    once per write; the counts are read back from the written tables.
+    The de-duplicated, checked lines are materialized once (checkpoint) and
+    both tables are written from that copy, so the feed is scanned and
+    shuffled once; the counts come from the written tables' footers.
     """
     spark = lines.sparkSession
-    clean, quarantined = validate_lines(lines, LINE_COLUMNS)
+    clean, quarantined = validate_lines(lines, LINE_COLUMNS, materialized=True)
     clean_table = f"{root.rstrip('/')}/clean_lines"
     quarantine_table = f"{root.rstrip('/')}/quarantined_lines"
-    save_table(clean, clean_table, mode=mode)
-    save_table(quarantined.select("row_id", "order_id", "reasons", *[
+    clean_version = save_table(clean, clean_table, mode=mode)
+    bad_version = save_table(quarantined.select("row_id", "order_id", "reasons", *[
         c for c in LINE_COLUMNS if c not in ("row_id", "order_id")]), quarantine_table, mode=mode)
-    n_clean = read_versioned(spark, clean_table).count()
-    n_bad = read_versioned(spark, quarantine_table).count()
+    n_clean = spark.read.parquet(clean_version).count()
+    n_bad = spark.read.parquet(bad_version).count()
     delivered = lines.count()
     return ValidationResult(clean_table, quarantine_table, delivered - n_clean - n_bad,
                             n_clean, n_bad)

@@ -2,8 +2,8 @@
 
 A stored table is a folder::
 
-    <table>/v-<id>/...            one folder of Parquet parts per write
-    <table>/_commits/seq=000001/  one tiny JSON record per successful write
+    <table>/v-<id>/...               one folder of Parquet parts per write
+    <table>/_commits/000000001.json  one tiny JSON record per successful write
 
 A write first lands in a fresh version folder; only when Spark has committed
 that folder is a commit record added that names it.  Readers take the
@@ -24,9 +24,9 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from shopledger.sources import files
 
 WRITE_MODES = ("error", "errorifexists", "overwrite", "ignore")
 
@@ -45,25 +45,26 @@ def _commits_path(table: str) -> str:
 
 def last_commit(spark: SparkSession, table: str) -> dict | None:
     """The newest commit record of a stored table, or None if never committed."""
-    try:
-        log = spark.read.schema("record string, seq int").json(_commits_path(table))
-        row = log.orderBy(F.desc("seq")).select("seq", "record").first()
-    except AnalysisException:
-        return None
-    if row is None:
+    names = [n for n in files.list_names(_commits_path(table)) if n.endswith(".json")]
+    if not names:
         return None
-    record = json.loads(row["record"])
-    record["seq"] = row["seq"]
+    record = json.loads(files.read_text(f"{_commits_path(table)}/{names[-1]}"))
+    record["seq"] = int(names[-1].split(".")[0])
     return record
 
 
-def commit(spark: SparkSession, table: str, record: dict) -> int:
-    """Append a commit record; returns its sequence number."""
-    previous = last_commit(spark, table)
+def commit(spark: SparkSession, table: str, record: dict, previous: dict | None = None,
+           known: bool = False) -> int:
+    """Append a commit record; returns its sequence number.
+
+    ``previous`` is the newest record when the caller has just read it
+    (``known=True``), which saves reading the log again.
+    """
+    if not known:
+        previous = last_commit(spark, table)
     seq = 1 if previous is None else previous["seq"] + 1
-    payload = json.dumps(record, sort_keys=True, default=str)
-    (spark.createDataFrame([(payload,)], "record string").coalesce(1)
-     .write.mode("errorifexists").json(f"{_commits_path(table)}/seq={seq:06d}"))
+    files.write_text(f"{_commits_path(table)}/{seq:09d}.json",
+                     json.dumps(record, sort_keys=True, default=str))
     return seq
 
 
@@ -81,13 +82,16 @@ def read_versioned(spark: SparkSession, table: str) -> DataFrame:
 
 def save_table(df: DataFrame, table: str, mode: str = "error", name: str | None = None,
                namespace: str | None = None, extra: dict | None = None,
-               partition_by: list[str] | None = None, audit=None) -> str | None:
+               partition_by: list[str] | None = None, audit=None,
+               previous: dict | None = None, known: bool = False) -> str | None:
     """Write ``df`` as a new committed version of the table at ``table``.
 
     ``mode``: ``error`` fails if the table already has a committed version,
     ``ignore`` leaves an existing table alone, ``overwrite`` publishes a new
     version.  With ``name`` (and optionally ``namespace``) the committed
     version is also registered in the session catalog as ``namespace.name``.
+    ``previous``/``known``: the table's newest commit record when the caller
+    already holds it (as incremental jobs do), to skip re-reading the log.
     ``audit`` (optional) is called with the *written* version as a DataFrame
     and returns ``(fatal, details)``; the version is committed only when
     ``fatal`` is false, and ``details`` is kept in the commit record.
@@ -97,7 +101,9 @@ def save_table(df: DataFrame, table: str, mode: str = "error", name: str | None
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}")
     spark = df.sparkSession
-    if last_commit(spark, table) is not None:
+    if not known:
+        previous = last_commit(spark, table)
+    if previous is not None:
         if mode in ("error", "errorifexists"):
             raise TableExistsError(f"table {table} already exists; pass mode='overwrite'")
         if mode == "ignore":
@@ -113,7 +119,7 @@ def save_table(df: DataFrame, table: str, mode: str = "error", name: str | None
         record["audit"] = details
         if fatal:
             raise AuditError(f"version {version} of {table} failed its audit: {details}")
-    commit(spark, table, record)
+    commit(spark, table, record, previous=previous, known=True)
     if name:
         register_table(spark, version, name, namespace)
     return version

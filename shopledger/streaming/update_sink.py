@@ -5,7 +5,7 @@ Each batch is written to its own attempt folder and then recorded by a
 commit marker keyed by the batch id::
 
     <sink>/data/batch_id=<n>/attempt=<id>/...   the rows of one attempt
-    <sink>/_batches/batch_id=<n>/                marker naming the attempt
+    <sink>/_batches/<n>.json                     marker naming the attempt
 
 A batch whose marker exists is skipped when Spark replays it after a
 restart; an attempt without a marker (a crash mid-write) is ignored by
@@ -16,12 +16,14 @@ ever deleted or overwritten.
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopledger.sources import files
+
 
 class UpdateSink:
     def __init__(self, path: str):
@@ -33,15 +35,12 @@ class UpdateSink:
 
     def committed(self, spark: SparkSession) -> DataFrame | None:
         """(batch_id, attempt) of every committed batch, or None before the first."""
-        try:
-            return spark.read.schema("attempt string, batch_id long").json(self._markers)
-        except AnalysisException:
+        if not files.list_names(self._markers):
             return None
+        return spark.read.schema("attempt string, batch_id long").json(self._markers)
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        markers = self.committed(spark)
-        return markers is not None and not markers.where(
-            F.col("batch_id") == batch_id).isEmpty()
+        return files.exists(f"{self._markers}/{batch_id}.json")
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function: write once per batch id."""
@@ -51,8 +50,8 @@ class UpdateSink:
         attempt = uuid.uuid4().hex[:16]
         df.write.mode("errorifexists").parquet(
             f"{self.path}/data/batch_id={batch_id}/attempt={attempt}")
-        (spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
-         .write.mode("errorifexists").json(f"{self._markers}/batch_id={batch_id}"))
+        files.write_text(f"{self._markers}/{batch_id}.json",
+                         json.dumps({"attempt": attempt, "batch_id": batch_id}))
 
     def read_latest(self, spark: SparkSession, keys: list[str], schema: str) -> DataFrame:
         """Per key, the values from the newest committed batch.

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.operators.star import CUSTOMER_ATTRIBUTES, customers_dimension
-from shopledger.sources.storage import last_commit, read_versioned, save_table
+from shopledger.sources.storage import last_commit, save_table
 
 
 def pending_days(lines: DataFrame, after: dt.date | None) -> list[dt.date]:
@@ -60,6 +60,7 @@ def upsert_customers(lines: DataFrame, table: str, days_per_commit: int = 1,
     state = last_commit(spark, table)
     last = dt.date.fromisoformat(state["last_batch"]) if state else None
     days = pending_days(lines, last)
+    current = spark.read.parquet(state["version"]) if state else None
     commits = 0
     for start in range(0, len(days), max(1, days_per_commit)):
         if max_commits is not None and commits >= max_commits:
@@ -67,11 +68,14 @@ def upsert_customers(lines: DataFrame, table: str, days_per_commit: int = 1,
         group = days[start:start + max(1, days_per_commit)]
         lo, hi = _day_start(group[0]), _day_start(group[-1] + dt.timedelta(days=1))
         batch_lines = lines.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
-        current = read_versioned(spark, table) if last_commit(spark, table) else None
         merged = merge_dimension(current, customers_dimension(batch_lines))
-        save_table(merged, table, mode="overwrite",
-                   extra={"last_batch": group[-1].isoformat(),
-                          "first_batch": group[0].isoformat()})
+        version = save_table(merged, table, mode="overwrite",
+                             extra={"last_batch": group[-1].isoformat(),
+                                    "first_batch": group[0].isoformat()},
+                             previous=state, known=True)
+        state = {"version": version, "seq": (state or {}).get("seq", 0) + 1,
+                 "last_batch": group[-1].isoformat()}
+        current = spark.read.parquet(version)
         last = group[-1]
         commits += 1
     return {"commits": commits, "last_batch": last.isoformat() if last else None}

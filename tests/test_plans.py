@@ -54,10 +54,12 @@ def test_rank_filters_limit_before_the_shuffle(spark, sf_small, fn):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_scorecard_shuffles_lines_once(spark, sf_small):
+def test_scorecard_aggregates_partially(spark, sf_small):
     text = plan(sales_reports.customer_scorecard(spark, sf_small))
-    # One exchange of lines keyed by order, one of per-order partials keyed by name.
-    assert text.count("hashpartitioning(") == 2
+    # De-duplication, per (name, order) and per name: each exchange is fed by a
+    # partial aggregate, so no key -- however hot -- is gathered into one task.
+    assert text.count("hashpartitioning(") == 3
+    assert text.count("partial_sum") >= 2 and "SinglePartition" not in text
 
 
 def test_small_lookup_is_broadcast(spark, sf_small):
