@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopledger.functions.missing import missing_text_to_null, nan_to_null
+from shopledger.operators import cleaning
 from shopledger.operators.cleaning import clean_catalog, cleaning_report
 from shopledger.session import scratch_path
 from shopledger.sources.csv import read_csv, write_csv
@@ -76,3 +79,84 @@ FROM t""".replace("{nulls}", ",\n    ".join(
               "categories", "seller_name", "seller_information", "variations",
               "what_customers_said", "date_first_available", "item_weight", "model_number",
               "manufacturer")))
+
+
+# The cleaning steps one at a time, each over the raw export, for checking or
+# reusing a single step.
+
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export without ``videos`` (an export lacking it is rejected)."""
+    return cleaning.drop_columns(catalog_listings(spark, data_dir), cleaning.DROPPED_COLUMNS)
+
+
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (videos) FROM catalog_listings"
+
+
+def fill_numeric_if_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export with a missing (null or NaN) ``discount`` set to 0, when the column exists."""
+    raw = catalog_listings(spark, data_dir)
+    present = [c for c in cleaning.OPTIONAL_NUMERIC_DEFAULTS if c in raw.columns]
+    unnan = raw.withColumns({c: nan_to_null(c) for c in present})
+    return cleaning.fill_missing(unnan, cleaning.OPTIONAL_NUMERIC_DEFAULTS, optional=True)
+
+
+FILL_NUMERIC_IF_PRESENT_SQL = """
+SELECT * REPLACE (coalesce(CASE WHEN isnan(discount) THEN NULL ELSE discount END, 0) AS discount)
+FROM catalog_listings"""
+
+
+def fill_text_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export with the four seller/feedback texts defaulted where missing
+    (null or a missing-value token); other columns unchanged."""
+    raw = catalog_listings(spark, data_dir)
+    tokens_nulled = raw.withColumns({c: missing_text_to_null(c) for c in cleaning.TEXT_DEFAULTS})
+    return cleaning.fill_missing(tokens_nulled, cleaning.TEXT_DEFAULTS)
+
+
+FILL_TEXT_DEFAULTS_SQL = "SELECT * REPLACE (\n" + ",\n".join(
+    f"  coalesce(CASE WHEN {c} IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', "
+    f"'-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', "
+    f"'null') THEN NULL ELSE {c} END, '{v}') AS {c}"
+    for c, v in cleaning.TEXT_DEFAULTS.items()) + "\n) FROM catalog_listings"
+
+
+def constant_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export with ``quantity`` set to 2 on every row."""
+    return catalog_listings(spark, data_dir).withColumn(
+        "quantity", F.lit(cleaning.DEFAULT_QUANTITY).cast("int"))
+
+
+CONSTANT_COLUMN_SQL = "SELECT *, 2::INTEGER AS quantity FROM catalog_listings"
+
+
+def derived_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export with quantity 2 and total_amount = initial_price * quantity."""
+    return cleaning.with_amount(catalog_listings(spark, data_dir))
+
+
+DERIVED_AMOUNT_SQL = """
+SELECT *, 2::INTEGER AS quantity, initial_price * 2 AS total_amount FROM catalog_listings"""
+
+
+def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each raw listing row (null equals null, NaN equals NaN)."""
+    return catalog_listings(spark, data_dir).distinct()
+
+
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM catalog_listings"
+
+
+def clean_catalog_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole cleaning as one lazy plan, without writing the export."""
+    return clean_catalog(catalog_listings(spark, data_dir))
+
+
+CLEAN_CATALOG_PLAN_SQL = CATALOG_CLEANING_SQL
+
+
+def csv_scan(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The raw export written as CSV and read back with missing tokens nulled and
+    column types inferred in one pass (all-missing columns stay text)."""
+    target = path or scratch_path(spark, "listings-csv")
+    write_csv(catalog_listings(spark, data_dir), target)
+    return read_csv(spark, target)

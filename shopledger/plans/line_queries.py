@@ -15,7 +15,9 @@ from shopledger.functions.money import exact
 from shopledger.operators.filters import predicate
 from shopledger.operators.lines import distinct_lines
 from shopledger.operators.ranking import top_rows
-from shopledger.plans.sql_fragments import DISTINCT_LINES, LINE_COLUMNS_SQL, ORDER_DATE
+from shopledger.functions.dates import parse_text_date
+from shopledger.plans.sql_fragments import (DISTINCT_LINES, LINE_COLUMNS_SQL, ORDER_DATE,
+                                            SHIP_DATE)
 from shopledger.sources.tables import LINE_COLUMNS, retail_lines
 
 
@@ -211,3 +213,18 @@ LINES_ABOVE_AVERAGE_SQL = f"""
 SELECT row_id, order_id, customer_id, sales FROM {DISTINCT_LINES}
 WHERE CAST(sales AS DECIMAL(18,4)) * (SELECT count(sales) FROM {DISTINCT_LINES})
       > (SELECT sum(CAST(sales AS DECIMAL(18,4))) FROM {DISTINCT_LINES})"""
+
+
+def parse_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct line's order and ship dates as delivered text and as parsed dates."""
+    base = distinct_lines(retail_lines(spark, data_dir), ["order_date", "ship_date"])
+    return base.select("row_id", F.col("order_date").alias("order_date_text"),
+                       parse_text_date("order_date").alias("order_date"),
+                       F.col("ship_date").alias("ship_date_text"),
+                       parse_text_date("ship_date").alias("ship_date"))
+
+
+PARSE_TEXT_DATES_SQL = f"""
+SELECT row_id, order_date AS order_date_text, {ORDER_DATE} AS order_date,
+       ship_date AS ship_date_text, {SHIP_DATE} AS ship_date
+FROM {DISTINCT_LINES}"""

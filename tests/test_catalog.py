@@ -69,3 +69,20 @@ def test_export_round_trip(spark, tiny):
     assert report.duplicates_removed == 1 and report.rows_out == 3
     after = {r.column_name: r.missing_count for r in report.missing_after.collect()}
     assert after["seller_name"] == 0 and after["discount"] == 0
+
+
+def test_csv_scan_round_trips_the_export(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from shopledger.functions.missing import normalize_missing
+    from shopledger.plans.catalog_reports import csv_scan
+    from shopledger.sources.tables import catalog_listings
+
+    back = csv_scan(spark, sf_small)
+    raw = normalize_missing(catalog_listings(spark, sf_small))
+    assert back.columns == raw.columns
+    types = dict(back.dtypes)
+    assert types["initial_price"] == "double" and types["is_available"] == "boolean"
+    expected = raw.select(*[F.col(c).cast(types[c]).alias(c) for c in raw.columns])
+    assert back.count() == expected.count()
+    assert back.exceptAll(expected).count() == 0
