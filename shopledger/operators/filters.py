@@ -19,16 +19,25 @@ from shopledger.functions.dates import parse_text_date
 
 
 def predicate(equals: dict | None = None, above: dict | None = None, below: dict | None = None,
-              at_most: dict | None = None, date_between: dict | None = None) -> Column:
+              at_most: dict | None = None, date_between: dict | None = None,
+              collation: str | None = None) -> Column:
     """AND of simple comparisons, each given as {column: value}.
 
     ``date_between`` maps a text-date column to an inclusive (first, last)
     pair of ``datetime.date``; the text is parsed first, so the comparison
     is by date, never by text.
+
+    Text equality is exact by default.  ``collation`` (a Spark collation
+    name such as ``UNICODE_CI_AI`` or ``UTF8_LCASE``) makes the ``equals``
+    comparisons ignore case (and accents) instead, as many SQL servers do
+    by default.  Collated comparisons are not pushed into the Parquet scan.
     """
     parts: list[Column] = []
     for c, v in (equals or {}).items():
-        parts.append(F.col(c) == F.lit(v))
+        if collation and isinstance(v, str):
+            parts.append(F.collate(F.col(c), collation) == F.lit(v))
+        else:
+            parts.append(F.col(c) == F.lit(v))
     for c, v in (above or {}).items():
         parts.append(F.col(c) > F.lit(v))
     for c, v in (below or {}).items():

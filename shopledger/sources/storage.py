@@ -121,16 +121,23 @@ def save_table(df: DataFrame, table: str, mode: str = "error", name: str | None
             raise AuditError(f"version {version} of {table} failed its audit: {details}")
     commit(spark, table, record, previous=previous, known=True)
     if name:
-        register_table(spark, version, name, namespace)
+        register_table(spark, version, name, namespace,
+                       namespace_location=table.rstrip("/").rsplit("/", 1)[0])
     return version
 
 
 def register_table(spark: SparkSession, location: str, name: str,
-                   namespace: str | None = None) -> str:
-    """Point the catalog entry ``namespace.name`` at a Parquet folder."""
+                   namespace: str | None = None, namespace_location: str | None = None) -> str:
+    """Point the catalog entry ``namespace.name`` at a Parquet folder.
+
+    A namespace created here is given ``namespace_location`` (next to the
+    tables it names) so that no folder appears under the session's default
+    warehouse directory.
+    """
     qualified = name
     if namespace:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+        where = f" LOCATION '{namespace_location}'" if namespace_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{where}")
         qualified = f"`{namespace}`.`{name}`"
     else:
         qualified = f"`{name}`"

@@ -155,3 +155,14 @@ def test_empty_feed(spark):
     assert customer_reports.order_sequence(spark, d).count() == 0
     assert sales_reports.monthly_sales_trend(spark, d).count() == 0
     assert profiling_reports.date_range(spark, d).first() == (None, None)
+
+
+def test_case_insensitive_collation_is_opt_in(spark, tiny_dir):
+    from shopledger.operators.filters import predicate
+    from shopledger.operators.lines import distinct_lines
+    from shopledger.sources.tables import retail_lines
+
+    lines = retail_lines(spark, tiny_dir)
+    folded = distinct_lines(lines, ["region"], where=predicate(equals={"region": "West"},
+                                                               collation="UTF8_LCASE"))
+    assert ids(folded) == [1, 2, 4, 5, 7]
