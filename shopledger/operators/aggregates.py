@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.dates import parse_text_date
-from shopledger.functions.money import as_double, exact, exact_sum, half_away_round, rounded_mean
+from shopledger.functions.money import as_double, exact_sum, half_away_round, rounded_mean
 from shopledger.operators.lines import distinct_lines
 
 
@@ -119,7 +119,3 @@ def above_average(totals: DataFrame, value: str) -> DataFrame:
     s = stats.select("_s").scalar()
     n = stats.select("_n").scalar()
     return totals.where(F.col(value) * n.cast("decimal(20,0)") > s)
-
-
-def exact_measure(col: str) -> Column:
-    return exact(col)

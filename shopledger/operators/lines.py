@@ -35,12 +35,3 @@ def distinct_lines(lines: DataFrame, columns: list[str] | tuple[str, ...] | None
         cols = [KEY] + [c for c in columns if c != KEY]
         lines = lines.select(*cols)
     return lines.distinct()
-
-
-def with_columns(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Add or replace columns, keeping the rest (a readability helper)."""
-    return df.withColumns(exprs)
-
-
-def lit_null(dtype: str) -> Column:
-    return F.lit(None).cast(dtype)

@@ -7,8 +7,6 @@ own values runs before de-duplication, so only failing lines are shuffled.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,7 +138,3 @@ def address_problems(lines: DataFrame, geography: DataFrame) -> DataFrame:
         .otherwise(reasons_column([(c, differs(c)) for c in ("city", "state", "region")]))
     return (joined.withColumn("problems", problems).where(F.size("problems") > 0)
             .select("row_id", "postal_code", "problems").distinct())
-
-
-def any_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conditions)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.dates import parse_text_date
 from shopledger.operators.lines import distinct_lines
-from shopledger.operators.quality import count_distinct_where, validate_lines
+from shopledger.operators.quality import validate_lines
 from shopledger.operators.star import (STAR_KEYS, STAR_TEXT_LIMITS, build_star,
                                        customers_dimension, key_and_length_audit,
                                        order_lines_fact, products_dimension, typed_dates)

@@ -166,3 +166,14 @@ def test_case_insensitive_collation_is_opt_in(spark, tiny_dir):
     folded = distinct_lines(lines, ["region"], where=predicate(equals={"region": "West"},
                                                                collation="UTF8_LCASE"))
     assert ids(folded) == [1, 2, 4, 5, 7]
+
+
+def test_names_from_a_stored_dimension_equal_the_fused_names(spark, tiny_dir):
+    from shopledger.operators.customers import customer_names, customer_totals, with_names
+    from shopledger.sources.tables import retail_lines
+
+    lines = retail_lines(spark, tiny_dir)
+    fused = customer_totals(lines, names=True, include_null_id=False)
+    joined = with_names(customer_totals(lines, include_null_id=False), customer_names(lines))
+    assert fused.exceptAll(joined.select(*fused.columns)).count() == 0
+    assert fused.count() == joined.count() == 5
