@@ -16,7 +16,6 @@ surviving lines are shuffled.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 KEY = "row_id"
 
