@@ -158,7 +158,10 @@ def sequence_number(df: DataFrame, partition_by: str, order_by: str, id_col: str
     sub = ["_p_null", "_p_key", "_o_null", "_o_key", "_blk"]
     local = keyed.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*sub).orderBy(F.asc(id_col))))
-    sizes = keyed.groupBy(*sub).agg(F.count(F.lit(1)).alias("_size"))
+    # Sub-group sizes come from the numbered rows themselves (largest local
+    # number), so both branches share one shuffle and this aggregate, already
+    # partitioned by the sub-group key, needs none of its own.
+    sizes = local.groupBy(*sub).agg(F.max("_local").cast("bigint").alias("_size"))
     earlier = Window.partitionBy("_p_null", "_p_key").orderBy(
         F.desc("_o_null"), F.asc("_o_key"), F.asc("_blk")).rowsBetween(
         Window.unboundedPreceding, -1)

@@ -12,6 +12,13 @@ restart; an attempt without a marker (a crash mid-write) is ignored by
 readers.  The current table is, per key, the row of the newest committed
 batch -- a grouped aggregate, so reading scales with the sink.  Nothing is
 ever deleted or overwritten.
+
+``compact`` folds everything committed so far into a base snapshot::
+
+    <sink>/base/v-<id>/...          newest row per key up to some batch
+    <sink>/_base/<seq>.json         record naming the snapshot and that batch
+
+after which readers combine the newest snapshot with later batches only.
 """
 
 from __future__ import annotations
@@ -53,6 +60,14 @@ class UpdateSink:
         files.write_text(f"{self._markers}/{batch_id}.json",
                          json.dumps({"attempt": attempt, "batch_id": batch_id}))
 
+    def _base(self) -> dict | None:
+        names = [n for n in files.list_names(f"{self.path}/_base") if n.endswith(".json")]
+        if not names:
+            return None
+        record = json.loads(files.read_text(f"{self.path}/_base/{names[-1]}"))
+        record["seq"] = int(names[-1].split(".")[0])
+        return record
+
     def read_latest(self, spark: SparkSession, keys: list[str], schema: str) -> DataFrame:
         """Per key, the values from the newest committed batch.
 
@@ -63,8 +78,38 @@ class UpdateSink:
             return spark.createDataFrame([], schema)
         data = (spark.read.schema(f"{schema}, batch_id long, attempt string")
                 .parquet(f"{self.path}/data"))
-        rows = data.join(markers, ["batch_id", "attempt"], "left_semi")
+        rows = data.join(markers, ["batch_id", "attempt"], "left_semi").drop("attempt")
+        base = self._base()
+        if base is not None:
+            snapshot = spark.read.schema(schema).parquet(base["version"]).withColumn(
+                "batch_id", F.lit(base["through"]).cast("long"))
+            rows = rows.where(F.col("batch_id") > base["through"]).unionByName(snapshot)
         values = [c for c in spark.createDataFrame([], schema).columns if c not in keys]
         latest = rows.groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    def compact(self, spark: SparkSession, keys: list[str], schema: str) -> int | None:
+        """Fold all committed batches into a new base snapshot.
+
+        Returns the last batch id covered, or None when nothing is committed.
+        Safe to run while the stream is stopped; batches committed later are
+        read on top of the snapshot.
+        """
+        markers = self.committed(spark)
+        if markers is None:
+            return None
+        through = markers.agg(F.max("batch_id")).first()[0]
+        latest = self.read_latest(spark, keys, schema)
+        # Only batches up to `through` may enter the snapshot.
+        data = (spark.read.schema(f"{schema}, batch_id long, attempt string")
+                .parquet(f"{self.path}/data"))
+        if data.where(F.col("batch_id") > through).limit(1).count():
+            raise RuntimeError("stop the stream before compacting its sink")
+        version = f"{self.path}/base/v-{uuid.uuid4().hex[:16]}"
+        latest.write.mode("errorifexists").parquet(version)
+        previous = self._base()
+        seq = 1 if previous is None else previous["seq"] + 1
+        files.write_text(f"{self.path}/_base/{seq:09d}.json",
+                         json.dumps({"version": version, "through": through}))
+        return through

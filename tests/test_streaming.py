@@ -112,3 +112,17 @@ def test_upsert_resumes_and_matches_one_shot(spark, work):
     grouped = os.path.join(work, "customers-grouped")
     upsert_customers(lines, grouped, days_per_commit=30)
     assert read_versioned(spark, grouped).exceptAll(got).count() == 0
+
+
+def test_update_sink_compaction_keeps_the_latest_rows(spark, work):
+    sink = UpdateSink(os.path.join(work, "s"))
+    schema = "k string, v int"
+    sink.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    sink.write_batch(spark.createDataFrame([("a", 5)], schema), 1)
+    assert sink.compact(spark, ["k"], schema) == 1
+    sink.write_batch(spark.createDataFrame([("b", 7), ("c", 3)], schema), 2)
+    got = {r.k: r.v for r in sink.read_latest(spark, ["k"], schema).collect()}
+    assert got == {"a": 5, "b": 7, "c": 3}
+    assert sink.compact(spark, ["k"], schema) == 2
+    got = {r.k: r.v for r in sink.read_latest(spark, ["k"], schema).collect()}
+    assert got == {"a": 5, "b": 7, "c": 3}
