@@ -24,8 +24,14 @@ _WRITE_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                   "nullValue": "", "emptyValue": '""'}
 
-# Types tried, narrowest first, when inferring a text column's type.
-_INFER_ORDER = ("bigint", "double", "boolean")
+# Types tried, narrowest first, when inferring a text column's type, each with
+# the shape a value must have before a cast is even attempted (casting long
+# free text just to see it fail is slow).
+_INFER_ORDER = (
+    ("bigint", r"^\s*[+-]?\d{1,19}\s*$"),
+    ("double", r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"),
+    ("boolean", r"^\s*(?i:true|false)\s*$"),
+)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None,
@@ -49,11 +55,11 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
                               for f in typed.schema.fields])
     checks = [F.count(F.col(f"`{c}`")).alias(f"{c}\u0001present") for c in texts.columns]
     for c in texts.columns:
-        for t in _INFER_ORDER:
+        col = F.col(f"`{c}`")
+        for t, shape in _INFER_ORDER:
             # Count values that are present but do not fit type t.
-            checks.append(F.count_if(F.col(f"`{c}`").isNotNull()
-                                     & F.col(f"`{c}`").try_cast(t).isNull())
-                          .alias(f"{c}\u0001{t}"))
+            fits = col.rlike(shape) & col.try_cast(t).isNotNull()
+            checks.append(F.count_if(col.isNotNull() & ~fits).alias(f"{c}\u0001{t}"))
     if not texts.columns:
         return texts
     misfits = texts.agg(*checks).first().asDict()
@@ -62,7 +68,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
         # A column with no values at all stays text, so it can still be filled.
         chosen = "string"
         if misfits[f"{c}\u0001present"]:
-            chosen = next((t for t in _INFER_ORDER if misfits[f"{c}\u0001{t}"] == 0),
+            chosen = next((t for t, _ in _INFER_ORDER if misfits[f"{c}\u0001{t}"] == 0),
                           "string")
         out.append(F.col(f"`{c}`").cast(chosen).alias(c) if chosen != "string"
                    else F.col(f"`{c}`"))
