@@ -127,14 +127,18 @@ TABLE_SCAN_SQL = f"SELECT {LINE_COLUMNS_SQL} FROM retail_lines"
 
 
 def _sorted(spark: SparkSession, data_dir: str, order) -> DataFrame:
-    """All distinct lines, globally sorted (range-partitioned sort, spills as needed).
-
-    row_id is appended as the last sort key: lines tied on the measure may
-    come in any order, and a unique key lets the range partitioner split a
-    value shared by very many lines (zero sales, say) across tasks.
+    """All distinct lines, globally sorted, with a single shuffle.
+
+    row_id is appended as the last sort key, so the key is unique per line:
+    lines tied on the measure may come in any order, and the range
+    partitioner can split even a value shared by very many lines (zero
+    sales, say) across tasks.  Copies of a line share its sort key, so they
+    land in the same range partition; de-duplicating and sorting inside
+    each partition then needs no second exchange.
     """
-    return distinct_lines(retail_lines(spark, data_dir), LINE_COLUMNS).orderBy(
-        *order, F.asc("row_id"))
+    keys = [*order, F.asc("row_id")]
+    lines = retail_lines(spark, data_dir).select(*LINE_COLUMNS)
+    return lines.repartitionByRange(*keys).distinct().sortWithinPartitions(*keys)
 
 
 def sort_sales_desc(spark: SparkSession, data_dir: str) -> DataFrame:
