@@ -1,6 +1,6 @@
-"""Pieces shared by the reference SQL of the reports (DuckDB dialect).
+"""Pieces shared by the equivalent SQL of the reports (DuckDB dialect).
 
-The reference SQL states what a report returns in the plainest terms:
+The equivalent SQL states what a report returns in the plainest terms:
 distinct lines are ``SELECT DISTINCT *`` (copies of a line are identical),
 measures are exact ``DECIMAL(18,4)`` values, and text dates are parsed by
 the same two layouts as ``functions.dates``.

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns exactly what the SQL returns.
+"""Every report with equivalent SQL returns exactly what the SQL returns.
 
 Each plans module pairs a report function ``name`` with ``NAME_SQL``.  The
 report runs on Spark, the SQL on DuckDB over the same Parquet files; the
