@@ -68,8 +68,9 @@ STAR_TEXT_LIMITS = {"customers": CUSTOMER_TEXT_LIMITS, "products": PRODUCT_TEXT_
 
 
 def key_and_length_audit(df: DataFrame, key: str, limits: dict[str, int]) -> dict[str, int]:
-    """Null keys, duplicate keys and over-long text of one table, in one pass."""
-    aggs = [F.count_if(F.col(key).isNull()).alias(f"null_{key}"),
+    """Row count, null keys, duplicate keys and over-long text of one table, in one pass."""
+    aggs = [F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(key).isNull()).alias(f"null_{key}"),
             (F.count(key) - F.count_distinct(key)).alias(f"duplicate_{key}")]
     aggs += [F.count_if(F.length(c) > n).alias(f"too_long_{c}") for c, n in limits.items()
              if c in df.columns]

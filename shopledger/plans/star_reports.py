@@ -15,7 +15,7 @@ from shopledger.operators.star import (STAR_KEYS, STAR_TEXT_LIMITS, build_star,
                                        order_lines_fact, products_dimension, typed_dates)
 from shopledger.plans.sql_fragments import DISTINCT_LINES, ORDER_DATE, SHIP_DATE
 from shopledger.session import scratch_path
-from shopledger.sources.storage import read_versioned, save_table
+from shopledger.sources.storage import last_commit, read_versioned, save_table
 from shopledger.sources.tables import LINE_COLUMNS, retail_lines
 
 SALES_NAMESPACE = "retail"
@@ -78,15 +78,23 @@ def write_star(lines: DataFrame, root: str, mode: str = "overwrite",
     written = {}
     for name, df in build_star(lines).items():
         table = f"{root.rstrip('/')}/{name}"
-        version = save_table(df, table, mode=mode, name=name if namespace else None,
-                             namespace=namespace, audit=_star_audit(name))
-        written[name] = version or table
+        save_table(df, table, mode=mode, name=name if namespace else None,
+                   namespace=namespace, audit=_star_audit(name))
+        written[name] = table
     return written
 
 
-def table_counts(spark: SparkSession, versions: dict[str, str]) -> DataFrame:
-    """One row per written table version: table_name and row_count (from Parquet footers)."""
-    counts = [(name, spark.read.parquet(path).count()) for name, path in versions.items()]
+def table_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """One row per stored table: table_name and row_count.
+
+    The count is the one the pre-publication audit took of the committed
+    version (kept in its commit record), so no table is read again.
+    """
+    counts = []
+    for name, table in tables.items():
+        record = last_commit(spark, table)
+        rows = (record or {}).get("audit", {}).get("rows")
+        counts.append((name, rows if rows is not None else read_versioned(spark, table).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
