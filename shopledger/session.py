@@ -54,17 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     session is local, and a fresh private folder is created and registered.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="shopledger-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
-    found = sc._jsc.sc().getCheckpointDir()
-    return found.get() if found.isDefined() else configured
+    return sc.getCheckpointDir() or configured
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 import pytest
@@ -64,7 +66,10 @@ def test_rank_filter_keeps_ties_and_plans_a_group_limit(spark):
     df = spark.createDataFrame([("x", 5), ("x", 5), ("x", 3), ("y", 1), ("y", 0)], "k string, v int")
     out = rank_filter(df, 1, [F.desc("v")], partition_by=["k"])
     assert sorted((r.k, r.v) for r in out.collect()) == [("x", 5), ("x", 5), ("y", 1)]
-    assert "WindowGroupLimit" in out._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        out.explain()
+    assert "WindowGroupLimit" in buf.getvalue()
 
 
 def test_top_rows_removes_copies(spark):
