@@ -50,8 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
     Order of preference: the folder already registered on the SparkContext,
-    then the ``spark.checkpoint.dir`` setting.  When neither exists the
-    session is local, and a fresh private folder is created and registered.
+    then the ``spark.checkpoint.dir`` setting.  When neither exists and the
+    session is local, a fresh private folder is created and registered; on a
+    cluster that is an error, since a machine-local folder would not be
+    visible to the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="shopledger-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
