@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 # Default number of value buckets for global_rank.  Every bucket's rows are
 # ranked in one task, so the number of buckets bounds the work per task.
 DEFAULT_RANK_BUCKETS = 256
+# Inputs with at most this many rows are ranked by a plain window in one
+# task; the row count is checked first, so that task's size is bounded.
+SINGLE_TASK_RANK_ROWS = 1_000_000
 
 
 def _c(c: str | Column) -> Column:
@@ -33,14 +36,16 @@ def _c(c: str | Column) -> Column:
 
 
 def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True,
-                buckets: int = DEFAULT_RANK_BUCKETS, relative_error: float | None = None
-                ) -> DataFrame:
+                buckets: int = DEFAULT_RANK_BUCKETS, relative_error: float | None = None,
+                single_task_rows: int = SINGLE_TASK_RANK_ROWS) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows with a strictly better ``value``.
 
     Equal values share a rank and leave a gap (SQL ``RANK``); null values
     rank after every non-null value.  Exact for any numeric or decimal type.
 
-    How it stays distributed:
+    When ``df`` has at most ``single_task_rows`` rows (checked with a
+    bounded count) a plain ``RANK()`` window ranks it in one task.  Larger
+    inputs are ranked without ever gathering them in one task:
 
     1. Collapse rows to distinct values with their multiplicity, so a value
        shared by very many rows is one row from here on.
@@ -60,6 +65,9 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: b
     """
     from pyspark.ml.feature import Bucketizer
 
+    if single_task_rows and df.limit(single_task_rows + 1).count() <= single_task_rows:
+        whole = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
+        return df.withColumn(rank_col, F.rank().over(Window.orderBy(whole)).cast("bigint"))
     order = F.desc(value) if descending else F.asc(value)
     distinct_values = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     non_null = distinct_values.where(F.col(value).isNotNull()).select(

@@ -35,16 +35,26 @@ def test_global_rank_matches_window_rank(spark, seed, buckets, descending):
         "v", F.col("v").cast("decimal(18,4)"))
     order = F.desc_nulls_last("v") if descending else F.asc_nulls_last("v")
     expected = df.withColumn("want", F.rank().over(Window.orderBy(order)))
-    got = global_rank(expected, "v", "got", descending=descending, buckets=buckets)
+    got = global_rank(expected, "v", "got", descending=descending, buckets=buckets,
+                      single_task_rows=0)
     assert got.count() == 400
     assert got.where("got != want").count() == 0
 
 
-def test_global_rank_empty_and_all_null(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 10_000])
+def test_global_rank_empty_and_all_null(spark, single_task_rows):
     empty = spark.createDataFrame([], "id long, v decimal(18,4)")
-    assert global_rank(empty, "v").count() == 0
+    assert global_rank(empty, "v", single_task_rows=single_task_rows).count() == 0
     nulls = spark.createDataFrame([(1, None), (2, None)], "id long, v decimal(18,4)")
-    assert {r["rank"] for r in global_rank(nulls, "v").collect()} == {1}
+    got = global_rank(nulls, "v", single_task_rows=single_task_rows).collect()
+    assert {r["rank"] for r in got} == {1}
+
+
+def test_small_inputs_take_the_single_task_path(spark):
+    df = spark.createDataFrame(_values(9, 300), "id long, v double")
+    small = global_rank(df, "v", "r", single_task_rows=300)
+    split = global_rank(df, "v", "r", single_task_rows=299, buckets=8)
+    assert small.exceptAll(split.select(*small.columns)).count() == 0
 
 
 def test_sequence_number_matches_row_number(spark):
