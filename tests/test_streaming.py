@@ -126,3 +126,28 @@ def test_update_sink_compaction_keeps_the_latest_rows(spark, work):
     assert sink.compact(spark, ["k"], schema) == 2
     got = {r.k: r.v for r in sink.read_latest(spark, ["k"], schema).collect()}
     assert got == {"a": 5, "b": 7, "c": 3}
+
+
+def test_bounded_state_gives_the_same_totals(spark, work, sf_small):
+    exact, bounded = UpdateSink(os.path.join(work, "exact")), UpdateSink(os.path.join(work, "bounded"))
+    feed = os.path.join(sf_small, "retail_lines.parquet")
+    monthly_sales_job(line_stream(spark, feed), exact.path,
+                      os.path.join(work, "ck-e")).awaitTermination()
+    monthly_sales_job(line_stream(spark, feed), bounded.path, os.path.join(work, "ck-b"),
+                      late_horizon_days=600).awaitTermination()
+    keys = ["order_year", "order_month"]
+    a = exact.read_latest(spark, keys, MONTHLY_SCHEMA)
+    b = bounded.read_latest(spark, keys, MONTHLY_SCHEMA)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_bounded_state_drops_late_repeats(spark, work):
+    feed, sink = os.path.join(work, "feed"), os.path.join(work, "sink")
+    deliveries = _rows()
+    _deliver(spark, feed, deliveries[0])
+    _deliver(spark, feed, deliveries[1])
+    _deliver(spark, feed, deliveries[2])
+    ingest_distinct_lines(line_stream(spark, feed, max_files_per_trigger=1), sink,
+                          os.path.join(work, "ck"), late_horizon_days=30).awaitTermination()
+    out = spark.read.parquet(sink)
+    assert out.count() == out.select("row_id").distinct().count()
