@@ -30,14 +30,37 @@ DEFAULT_CONF = {
 }
 
 
+# Bytes of input per initial shuffle partition when sizing from the input.
+# Shuffles carry only the projected columns, so partitions end up smaller;
+# adaptive execution then coalesces them towards its advisory size.
+INPUT_BYTES_PER_PARTITION = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+
+def shuffle_partitions_for(input_bytes: int, floor: int = 8) -> int:
+    """Initial shuffle partitions for ``input_bytes`` of Parquet input."""
+    wanted = -(-int(input_bytes) // INPUT_BYTES_PER_PARTITION)
+    return max(floor, min(MAX_SHUFFLE_PARTITIONS, wanted))
+
+
 def build_session(master: str | None = None, app_name: str = "shopledger",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the reports rely on."""
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the reports rely on.
+
+    ``input_bytes`` (the size of the largest input table) sizes the shuffle:
+    the initial partition count grows with the data so no reduce task has
+    to hold more than a few hundred megabytes, and adaptive execution
+    coalesces partitions that turn out small.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if input_bytes and not shuffle_partitions:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(shuffle_partitions)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

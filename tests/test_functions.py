@@ -62,3 +62,10 @@ def test_missing_tokens(spark):
     df = normalize_missing(spark.createDataFrame(rows, "t string, x double"))
     kept = [(r.t, r.x) for r in df.where("t is not null or x is not null").collect()]
     assert sorted(kept) == [(" NA", 2.0), ("ok", 1.0)]
+
+
+def test_shuffle_partitions_grow_with_input():
+    from shopledger.session import MAX_SHUFFLE_PARTITIONS, shuffle_partitions_for
+    assert shuffle_partitions_for(10 * 1024 * 1024) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == MAX_SHUFFLE_PARTITIONS
+    assert shuffle_partitions_for(1024 ** 4) == 4096
