@@ -4,8 +4,8 @@ Three shapes recur in the reports:
 
 * ``global_rank`` -- "1 + the number of groups with a strictly greater
   value" over a table whose size grows with the data (one row per customer).
-  A window with no partition key runs in a single task, so the rank is built
-  from value-range buckets instead (see the function).
+  A window with no partition key runs in a single task, so beyond a checked
+  size the rank is built from value-range buckets instead (see the function).
 * ``rank_filter`` / ``top_rows`` -- "rank <= k" (per partition or global).
   Written as a rank window plus a filter, Spark inserts a partial
   ``WindowGroupLimit`` before the shuffle, so each map task forwards only
@@ -31,10 +31,6 @@ DEFAULT_RANK_BUCKETS = 256
 SINGLE_TASK_RANK_ROWS = 1_000_000
 
 
-def _c(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True,
                 buckets: int = DEFAULT_RANK_BUCKETS, relative_error: float | None = None,
                 single_task_rows: int = SINGLE_TASK_RANK_ROWS) -> DataFrame:
@@ -63,11 +59,11 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: b
     ``approxQuantile`` runs a job over ``df``; materialize ``df`` first
     (``checkpoint``) when it is expensive to compute.
     """
-    from pyspark.ml.feature import Bucketizer
-
     if single_task_rows and df.limit(single_task_rows + 1).count() <= single_task_rows:
         whole = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
         return df.withColumn(rank_col, F.rank().over(Window.orderBy(whole)).cast("bigint"))
+    from pyspark.ml.feature import Bucketizer
+
     order = F.desc(value) if descending else F.asc(value)
     distinct_values = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     non_null = distinct_values.where(F.col(value).isNotNull()).select(
@@ -134,7 +130,7 @@ def _filled(df: DataFrame, c: str) -> Column:
     """``c`` with nulls replaced by a placeholder of its type (paired with a null flag)."""
     dtype = df.schema[c].dataType.simpleString()
     placeholder = {"string": F.lit(""), "date": F.lit("1970-01-01").cast("date"),
-                   "timestamp": F.lit(0).cast("timestamp"),
+                   "timestamp": F.lit("1970-01-01 00:00:00").cast("timestamp"),
                    "timestamp_ntz": F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                    "boolean": F.lit(False)}.get(dtype, F.lit(0).cast(dtype))
     return F.coalesce(F.col(c), placeholder)
