@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import math
+import os
 
-from conftest import duck
+import pytest
+
+from conftest import data_root, duck
 from shopledger.plans import approx_reports
 from shopledger.plans.sql_fragments import DISTINCT_LINES
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def sf_mid(request):
+    return os.path.join(data_root(), request.param)
+
+
 def test_distinct_customers_within_five_percent(spark, sf_mid):
     got = {r.region: r.estimated_customers for r in
            approx_reports.approx_distinct_customers_by_region(spark, sf_mid).collect()}
