@@ -69,3 +69,44 @@ def test_shuffle_partitions_grow_with_input():
     assert shuffle_partitions_for(10 * 1024 * 1024) == 8
     assert shuffle_partitions_for(100 * 1024 ** 4) == MAX_SHUFFLE_PARTITIONS
     assert shuffle_partitions_for(1024 ** 4) == 4096
+
+
+def _expected_date(text):
+    """The accepted layouts, decided in plain Python: yyyy-MM-dd or M/d/yyyy, real days only."""
+    import re
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})", text)
+    if m:
+        y, mo, d = (int(g) for g in m.groups())
+    else:
+        m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", text)
+        if not m:
+            return None
+        mo, d, y = (int(g) for g in m.groups())
+    try:
+        return dt.date(y, mo, d) if y >= 1 else None
+    except ValueError:
+        return None
+
+
+def test_parse_text_date_matches_a_brute_force_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+
+    @settings(max_examples=400, database=None, derandomize=True)
+    @given(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32),
+           st.sampled_from(["iso", "us", "us0", "swap", "slash_iso", "junk"]))
+    def collect(y, mo, d, layout):
+        text = {"iso": f"{y:04d}-{mo:02d}-{d:02d}", "us": f"{mo}/{d}/{y:04d}",
+                "us0": f"{mo:02d}/{d:02d}/{y:04d}", "swap": f"{d}/{mo}/{y:04d}",
+                "slash_iso": f"{y:04d}/{mo:02d}/{d:02d}", "junk": f"{y}-{mo}-{d}x"}[layout]
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in samples], "t string")
+    got = {r.t: r.d for r in df.select("t", parse_text_date("t").alias("d")).collect()}
+    mismatches = [(t, got[t], _expected_date(t)) for t in samples if got[t] != _expected_date(t)]
+    assert not mismatches, mismatches[:5]
