@@ -136,13 +136,32 @@ def _filled(df: DataFrame, c: str) -> Column:
     return F.coalesce(F.col(c), placeholder)
 
 
+# Average number of rows per id block in sequence_number.
+BLOCK_ROWS = 1 << 20
+
+
+def id_block_size(df: DataFrame, id_col: str, rows_per_block: int = BLOCK_ROWS) -> int:
+    """Width of an id range holding about ``rows_per_block`` rows on average.
+
+    One aggregate over the id column (min, max, count), so dense export row
+    numbers and sparse or random ids both give blocks of a bounded size.
+    """
+    lo, hi, n = df.agg(F.min(id_col), F.max(id_col), F.count(id_col)).first()
+    if not n:
+        return 1
+    span = int(hi) - int(lo) + 1
+    return max(1, -(-span * rows_per_block // int(n)))
+
+
 def sequence_number(df: DataFrame, partition_by: str, order_by: str, id_col: str,
-                    out: str = "sequence", block: int = 1 << 20) -> DataFrame:
+                    out: str = "sequence", block: int | None = None) -> DataFrame:
     """Number rows 1..n within ``partition_by``, ordered by ``order_by`` (nulls
     first) then ``id_col``, without putting a whole partition in one task.
 
     ``id_col`` must be a unique, non-null integer.  Rows are split into
-    sub-groups (partition value, order value, id // block).  Each sub-group
+    sub-groups (partition value, order value, id // block); ``block``
+    defaults to ``id_block_size(df, id_col)`` (pass a value computed from a
+    cheaper source, such as the raw table's id column, to save that pass).  Each sub-group
     is numbered with an ordinary window; the sizes of all sub-groups (one
     row each) give, per partition value, the count of rows in earlier
     sub-groups, which shifts the local numbers.  A hot partition value is
@@ -154,6 +173,8 @@ def sequence_number(df: DataFrame, partition_by: str, order_by: str, id_col: str
     again, only the one-row-per-sub-group offsets are.
     """
     p, o = partition_by, order_by
+    if block is None:
+        block = id_block_size(df, id_col)
     keyed = df.withColumns({
         "_p_null": F.col(p).isNull(), "_p_key": _filled(df, p),
         "_o_null": F.col(o).isNull(), "_o_key": _filled(df, o),

@@ -10,7 +10,8 @@ from shopledger.functions.money import as_double, exact_sum, half_away_round
 from shopledger.operators.aggregates import above_average
 from shopledger.operators.customers import customer_totals
 from shopledger.operators.lines import distinct_lines
-from shopledger.operators.ranking import global_rank, rank_filter, sequence_number
+from shopledger.operators.ranking import (global_rank, id_block_size, rank_filter,
+                                          sequence_number)
 from shopledger.plans.sql_fragments import DISTINCT_LINES, ORDER_DATE, exact_sum as sql_sum
 from shopledger.session import materialize
 from shopledger.sources.tables import retail_lines
@@ -253,11 +254,14 @@ def order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Uses the skew-safe ``sequence_number``: the hot account is numbered in
     many (date, row-id block) pieces in parallel, then shifted into place.
+    The id block width comes from one pass over the raw row_id column.
     """
-    base = distinct_lines(retail_lines(spark, data_dir),
-                          ["customer_id", "order_id", "order_date", "sales"])
+    lines = retail_lines(spark, data_dir)
+    block = id_block_size(lines, "row_id")
+    base = distinct_lines(lines, ["customer_id", "order_id", "order_date", "sales"])
     dated = base.withColumn("order_date", parse_text_date("order_date"))
-    numbered = sequence_number(dated, "customer_id", "order_date", "row_id", "order_number")
+    numbered = sequence_number(dated, "customer_id", "order_date", "row_id", "order_number",
+                               block=block)
     return numbered.select("row_id", "customer_id", "order_id", "order_date", "sales",
                            "order_number")
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopledger.operators.ranking import global_rank, rank_filter, sequence_number, top_rows
+from shopledger.operators.ranking import (global_rank, id_block_size, rank_filter, sequence_number,
+                                          top_rows)
 
 
 def _values(seed: int, n: int):
@@ -87,3 +88,20 @@ def test_top_rows_removes_copies(spark):
     df = spark.createDataFrame(rows, "row_id long, s double")
     got = [(r.row_id, r.s) for r in top_rows(df, 3, [F.desc("s")]).collect()]
     assert got == [(1, 10.0), (2, 9.0), (3, 9.0)]
+
+
+def test_block_size_follows_id_density(spark):
+    dense = spark.range(0, 4096).withColumnRenamed("id", "row_id")
+    sparse = spark.range(0, 4096).selectExpr("id * 1000003 AS row_id")
+    assert id_block_size(dense, "row_id", rows_per_block=64) == 64
+    assert id_block_size(sparse, "row_id", rows_per_block=64) == -(-(4095 * 1000003 + 1) * 64 // 4096)
+    assert id_block_size(spark.range(0).withColumnRenamed("id", "row_id"), "row_id") == 1
+
+
+def test_sequence_number_with_sparse_ids(spark):
+    rows = [(i * 7919 + (i % 5), "hot" if i % 3 else "cold", i % 4) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, k string, d int")
+    w = Window.partitionBy("k").orderBy(F.asc_nulls_first("d"), "id")
+    expected = df.withColumn("want", F.row_number().over(w))
+    got = sequence_number(expected, "k", "d", "id", "got")
+    assert got.where("got != want").count() == 0
