@@ -108,6 +108,8 @@ def save_table(df: DataFrame, table: str, mode: str = "error", name: str | None
             raise TableExistsError(f"table {table} already exists; pass mode='overwrite'")
         if mode == "ignore":
             return None
+    if name:
+        _check_replaceable(spark, name, namespace)
     version = new_version_path(table)
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -126,6 +128,22 @@ def save_table(df: DataFrame, table: str, mode: str = "error", name: str | None
     return version
 
 
+def _check_replaceable(spark: SparkSession, name: str, namespace: str | None) -> bool:
+    """Whether ``namespace.name`` exists; raises if it may not be replaced.
+
+    Only an entry that points at external files is replaced: dropping a
+    managed table would delete data this library did not write.
+    """
+    lookup = f"{namespace}.{name}" if namespace else name
+    if namespace and not spark.catalog.databaseExists(namespace):
+        return False
+    if not spark.catalog.tableExists(lookup):
+        return False
+    if spark.catalog.getTable(lookup).tableType != "EXTERNAL":
+        raise TableExistsError(f"{lookup} exists and is not an external table")
+    return True
+
+
 def register_table(spark: SparkSession, location: str, name: str,
                    namespace: str | None = None, namespace_location: str | None = None) -> str:
     """Point the catalog entry ``namespace.name`` at a Parquet folder.
@@ -141,6 +159,7 @@ def register_table(spark: SparkSession, location: str, name: str,
         qualified = f"`{namespace}`.`{name}`"
     else:
         qualified = f"`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    if _check_replaceable(spark, name, namespace):
+        spark.sql(f"DROP TABLE {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
     return qualified

@@ -57,3 +57,14 @@ def test_catalog_registration(spark):
     assert spark.table("store_test.numbers").count() == 4
     save_table(spark.range(6), t, mode="overwrite", name="numbers", namespace="store_test")
     assert spark.table("store_test.numbers").count() == 6
+
+
+def test_registration_never_drops_a_managed_table(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS store_guard LOCATION '"
+              + tempfile.mkdtemp(prefix="sl-db-") + "'")
+    spark.range(3).write.mode("overwrite").saveAsTable("store_guard.kept")
+    t = _table()
+    with pytest.raises(TableExistsError):
+        save_table(spark.range(9), t, name="kept", namespace="store_guard")
+    assert spark.table("store_guard.kept").count() == 3
+    assert last_commit(spark, t) is None  # refused before anything was written
