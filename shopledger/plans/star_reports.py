@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,13 +76,17 @@ def write_star(lines: DataFrame, root: str, mode: str = "overwrite",
     audit is never published.  A rerun publishes fresh versions, so a
     restart after a stop can never leave duplicate rows.
     """
-    written = {}
-    for name, df in build_star(lines).items():
+    def write_one(item):
+        name, df = item
         table = f"{root.rstrip('/')}/{name}"
         save_table(df, table, mode=mode, name=name if namespace else None,
                    namespace=namespace, audit=_star_audit(name))
-        written[name] = table
-    return written
+        return name, table
+
+    # The three tables are independent Spark jobs; submitting them together
+    # lets the scheduler interleave their tasks.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        return dict(pool.map(write_one, build_star(lines).items()))
 
 
 def table_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
@@ -185,12 +190,17 @@ def write_validation(lines: DataFrame, root: str, mode: str = "overwrite") -> Va
     clean, quarantined = validate_lines(lines, LINE_COLUMNS, materialized=True)
     clean_table = f"{root.rstrip('/')}/clean_lines"
     quarantine_table = f"{root.rstrip('/')}/quarantined_lines"
-    clean_version = save_table(clean, clean_table, mode=mode)
-    bad_version = save_table(quarantined.select("row_id", "order_id", "reasons", *[
-        c for c in LINE_COLUMNS if c not in ("row_id", "order_id")]), quarantine_table, mode=mode)
+    bad_rows = quarantined.select("row_id", "order_id", "reasons", *[
+        c for c in LINE_COLUMNS if c not in ("row_id", "order_id")])
+    # Both writes read the same checkpoint and are independent jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        clean_job = pool.submit(save_table, clean, clean_table, mode)
+        bad_job = pool.submit(save_table, bad_rows, quarantine_table, mode)
+        delivered_job = pool.submit(lines.count)
+        clean_version, bad_version = clean_job.result(), bad_job.result()
+        delivered = delivered_job.result()
     n_clean = spark.read.parquet(clean_version).count()
     n_bad = spark.read.parquet(bad_version).count()
-    delivered = lines.count()
     return ValidationResult(clean_table, quarantine_table, delivered - n_clean - n_bad,
                             n_clean, n_bad)
 
