@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shopledger.functions.money import as_double, half_away_round
 from shopledger.plans.sql_fragments import DISTINCT_LINES, LINE_COLUMNS_SQL, ORDER_DATE
 from shopledger.session import scratch_path
-from shopledger.sources.storage import read_versioned
 from shopledger.sources.tables import LINE_COLUMNS, retail_lines, table_path
 from shopledger.streaming.feed import line_stream
 from shopledger.streaming.ingest import (CUSTOMER_SCHEMA, MONTHLY_SCHEMA, customer_totals_job,
                                          ingest_distinct_lines, monthly_sales_job)
 from shopledger.streaming.update_sink import UpdateSink
-from shopledger.streaming.upsert import upsert_customers
+from shopledger.streaming.upsert import read_dimension, upsert_customers
 
 # Days merged per commit by the one-shot upsert run; the result is the same
 # for any value because the merge is a maximum.
@@ -80,7 +79,7 @@ def customers_dimension_upsert(spark: SparkSession, data_dir: str,
     """Merge the feed day by day into a stored customers table; return the table."""
     table = scratch_path(spark, "customers-dim")
     upsert_customers(retail_lines(spark, data_dir), table, days_per_commit=days_per_commit)
-    return read_versioned(spark, table).select(
+    return read_dimension(spark, table).select(
         "customer_id", "customer_name", "segment", "country", "city", "state", "postal_code",
         "region")
 

@@ -11,11 +11,17 @@ Because that merge is a maximum, it is associative and idempotent:
   that merging them one by one would (``days_per_commit``);
 * after all batches the table equals the one-shot dimension.
 
-The table is a versioned store (``sources.storage``): every commit writes a
-new version and records the last merged day in the same commit record, so
-a restart resumes at the next day and a crash mid-write publishes nothing.
-Each day's lines are selected with a range filter on ``loaded_at`` that
-Parquet statistics can prune, since the feed is stored in arrival order.
+Storage is merge-on-read.  A commit writes only the batch's own customer
+rows as a new version folder and records the list of live versions and the
+last merged day in one commit record (``sources.storage``); the table is
+the per-key maximum over the listed versions.  A commit therefore costs in
+proportion to its batch, not to the whole dimension.  Every
+``compact_every`` commits the versions are folded into one merged version,
+so reads stay cheap.  A restart resumes at the next day, a crash mid-write
+publishes nothing, and replaying a batch adds a version that changes no
+maximum.  Each day's lines are selected with a range filter on
+``loaded_at`` that Parquet statistics can prune, since the feed is stored
+in arrival order.
 """
 
 from __future__ import annotations
@@ -26,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.operators.star import CUSTOMER_ATTRIBUTES, customers_dimension
-from shopledger.sources.storage import last_commit, save_table
+from shopledger.sources.storage import commit, last_commit, new_version_path
 
 
 def pending_days(lines: DataFrame, after: dt.date | None) -> list[dt.date]:
@@ -49,8 +55,26 @@ def _day_start(d: dt.date):
     return F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
+def _versions(state: dict | None) -> list[str]:
+    if not state:
+        return []
+    return list(state.get("versions") or [state["version"]])
+
+
+def read_dimension(spark, table: str, key: str = "customer_id",
+                   attributes=CUSTOMER_ATTRIBUTES) -> DataFrame:
+    """The stored dimension: per key, the maximum over all live versions."""
+    versions = _versions(last_commit(spark, table))
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {table}")
+    rows = spark.read.parquet(*versions)
+    if len(versions) == 1:
+        return rows.select(key, *attributes)
+    return merge_dimension(None, rows, key, attributes)
+
+
 def upsert_customers(lines: DataFrame, table: str, days_per_commit: int = 1,
-                     max_commits: int | None = None) -> dict:
+                     max_commits: int | None = None, compact_every: int = 8) -> dict:
     """Merge every pending day of ``lines`` into the customers table at ``table``.
 
     Returns a summary: commits made and the last merged day.  Stops after
@@ -60,22 +84,26 @@ def upsert_customers(lines: DataFrame, table: str, days_per_commit: int = 1,
     state = last_commit(spark, table)
     last = dt.date.fromisoformat(state["last_batch"]) if state else None
     days = pending_days(lines, last)
-    current = spark.read.parquet(state["version"]) if state else None
     commits = 0
-    for start in range(0, len(days), max(1, days_per_commit)):
+    step = max(1, days_per_commit)
+    for start in range(0, len(days), step):
         if max_commits is not None and commits >= max_commits:
             break
-        group = days[start:start + max(1, days_per_commit)]
+        group = days[start:start + step]
         lo, hi = _day_start(group[0]), _day_start(group[-1] + dt.timedelta(days=1))
         batch_lines = lines.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
-        merged = merge_dimension(current, customers_dimension(batch_lines))
-        version = save_table(merged, table, mode="overwrite",
-                             extra={"last_batch": group[-1].isoformat(),
-                                    "first_batch": group[0].isoformat()},
-                             previous=state, known=True)
-        state = {"version": version, "seq": (state or {}).get("seq", 0) + 1,
-                 "last_batch": group[-1].isoformat()}
-        current = spark.read.parquet(version)
+        version = new_version_path(table)
+        customers_dimension(batch_lines).write.mode("errorifexists").parquet(version)
+        versions = _versions(state) + [version]
+        if len(versions) > compact_every:
+            version = new_version_path(table)
+            merge_dimension(None, spark.read.parquet(*versions)).write.mode(
+                "errorifexists").parquet(version)
+            versions = [version]
+        record = {"versions": versions, "last_batch": group[-1].isoformat(),
+                  "first_batch": group[0].isoformat()}
+        record["seq"] = commit(spark, table, record, previous=state, known=True)
+        state = record
         last = group[-1]
         commits += 1
     return {"commits": commits, "last_batch": last.isoformat() if last else None}

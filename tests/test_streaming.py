@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from fixtures import full_line, tiny_lines
 from shopledger.operators.star import customers_dimension
-from shopledger.sources.storage import last_commit, read_versioned
+from shopledger.sources.storage import last_commit
 from shopledger.sources.tables import LINE_SCHEMA_DDL
 from shopledger.streaming.feed import line_stream
 from shopledger.streaming.ingest import (CUSTOMER_SCHEMA, MONTHLY_SCHEMA, customer_totals_job,
                                          ingest_distinct_lines, monthly_sales_job)
 from shopledger.streaming.update_sink import UpdateSink
-from shopledger.streaming.upsert import upsert_customers
+from shopledger.streaming.upsert import read_dimension, upsert_customers
 
 
 def _rows():
@@ -107,11 +107,15 @@ def test_upsert_resumes_and_matches_one_shot(spark, work):
     again = upsert_customers(lines, table)  # nothing pending: no change
     assert again["commits"] == 0
     want = customers_dimension(lines)
-    got = read_versioned(spark, table)
+    got = read_dimension(spark, table)
     assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
     grouped = os.path.join(work, "customers-grouped")
     upsert_customers(lines, grouped, days_per_commit=30)
-    assert read_versioned(spark, grouped).exceptAll(got).count() == 0
+    assert read_dimension(spark, grouped).exceptAll(got).count() == 0
+    compacted = os.path.join(work, "customers-compacted")
+    upsert_customers(lines, compacted, compact_every=2)
+    assert len(last_commit(spark, compacted)["versions"]) <= 2
+    assert read_dimension(spark, compacted).exceptAll(got).count() == 0
 
 
 def test_update_sink_compaction_keeps_the_latest_rows(spark, work):
