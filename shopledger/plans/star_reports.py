@@ -144,12 +144,17 @@ def load_sales_table(lines: DataFrame, root: str, name: str = SALES_TABLE,
 
     ``mode='error'`` refuses to touch an existing table; ``overwrite``
     publishes a new version atomically.  The unparsed-date counts are
-    stored in the commit record and returned.
+    stored in the commit record (under ``audit``) and returned.
     """
     table = f"{root.rstrip('/')}/{namespace}/{name}"
-    unparsed = unparsed_date_counts(lines)
-    version = save_table(typed_sales(lines), table, mode=mode, name=name, namespace=namespace,
-                         extra={"unparsed_dates": unparsed})
+    # The count runs as its own job while the table is written; the commit
+    # waits for it, so the record and the data are published together.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        counting = pool.submit(unparsed_date_counts, lines)
+        version = save_table(typed_sales(lines), table, mode=mode, name=name,
+                             namespace=namespace,
+                             audit=lambda written: (False, {"unparsed_dates": counting.result()}))
+        unparsed = counting.result()
     return LoadResult(table, version, unparsed)
 
 

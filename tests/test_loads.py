@@ -35,7 +35,7 @@ def test_sales_load_modes_namespace_and_unparsed_dates(spark, odd_dir):
         want[col] = con.sql(f"SELECT count(*) FROM {DISTINCT_LINES} "
                             f"WHERE {col} IS NOT NULL AND {expr} IS NULL").fetchall()[0][0]
     assert result.unparsed_dates == want
-    assert last_commit(spark, again.table)["unparsed_dates"] == want
+    assert last_commit(spark, again.table)["audit"]["unparsed_dates"] == want
 
 
 def test_star_build_rerun_leaves_no_duplicates(spark, odd_dir):
