@@ -39,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
     """Read a headed CSV file or folder.
 
     With ``schema`` (a DDL string) values are cast to it after missing
-    tokens are nulled.  Without it, each column gets the narrowest type in
+    tokens are nulled; a value that does not fit its type becomes null.  Without it, each column gets the narrowest type in
     (bigint, double, boolean, string) that every non-missing value fits;
     the types are found in a single aggregate pass over the data.
     ``multiline=False`` lets Spark split large files across tasks when no
@@ -50,8 +50,10 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
     texts = raw.select(*[missing_text_to_null(F.col(f"`{c}`"), null_tokens).alias(c)
                          for c in raw.columns])
     if schema is not None:
+        # A value that does not fit its declared type becomes null instead of
+        # failing the whole read (casts are strict under ANSI mode).
         typed = spark.createDataFrame([], schema)
-        return texts.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
+        return texts.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name)
                               for f in typed.schema.fields])
     checks = [F.count(F.col(f"`{c}`")).alias(f"{c}\u0001present") for c in texts.columns]
     for c in texts.columns:

@@ -86,3 +86,10 @@ def test_csv_scan_round_trips_the_export(spark, sf_small):
     expected = raw.select(*[F.col(c).cast(types[c]).alias(c) for c in raw.columns])
     assert back.count() == expected.count()
     assert back.exceptAll(expected).count() == 0
+
+
+def test_declared_schema_nulls_misfits(spark):
+    # Made-up rows: one price is not a number.
+    path = write_text("sku,price\nA,1.5\nB,abc\nC,\n", "prices.csv")
+    got = {r.sku: r.price for r in read_csv(spark, path, schema="sku string, price double").collect()}
+    assert got == {"A": 1.5, "B": None, "C": None}
