@@ -90,3 +90,16 @@ def test_star_keys_are_unique(spark, odd_dir):
         t = star[name]
         assert t.where(F.col(key).isNull()).count() == 0
         assert t.count() == t.select(key).distinct().count()
+
+
+def test_totals_survive_the_star_split(spark, odd_dir):
+    lines = retail_lines(spark, odd_dir)
+    star = star_reports.build_star(lines)
+    fact, customers = star["order_lines"], star["customers"]
+    distinct = distinct_lines(lines, ["sales", "profit", "customer_id"])
+    for c in ("sales", "profit"):
+        assert _exact_total(fact, c) == _exact_total(distinct, c)
+    with_customer = fact.where(F.col("customer_id").isNotNull())
+    joined = with_customer.join(customers, "customer_id", "inner")
+    assert joined.count() == with_customer.count()
+    assert _exact_total(joined, "sales") == _exact_total(with_customer, "sales")
