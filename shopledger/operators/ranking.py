@@ -138,6 +138,14 @@ def _filled(df: DataFrame, c: str) -> Column:
 
 # Average number of rows per id block in sequence_number.
 BLOCK_ROWS = 1 << 20
+# A partition value with at most this many rows may be numbered in one task.
+SINGLE_TASK_SEQUENCE_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Row count of the largest ``key`` group (a partial-then-final count)."""
+    top = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
 
 
 def id_block_size(df: DataFrame, id_col: str, rows_per_block: int = BLOCK_ROWS) -> int:
@@ -154,7 +162,9 @@ def id_block_size(df: DataFrame, id_col: str, rows_per_block: int = BLOCK_ROWS)
 
 
 def sequence_number(df: DataFrame, partition_by: str, order_by: str, id_col: str,
-                    out: str = "sequence", block: int | None = None) -> DataFrame:
+                    out: str = "sequence", block: int | None = None,
+                    largest: int | None = None,
+                    single_task_rows: int = SINGLE_TASK_SEQUENCE_ROWS) -> DataFrame:
     """Number rows 1..n within ``partition_by``, ordered by ``order_by`` (nulls
     first) then ``id_col``, without putting a whole partition in one task.
 
@@ -171,8 +181,16 @@ def sequence_number(df: DataFrame, partition_by: str, order_by: str, id_col: str
     is non-null and the final join is a plain equi-join on the very columns
     the numbering window is partitioned by: the large side is not shuffled
     again, only the one-row-per-sub-group offsets are.
+
+    ``largest`` is an upper bound on the size of the biggest partition value
+    (for example a count over the raw input, where repeats only inflate it).
+    When it is at most ``single_task_rows``, no task can receive more than
+    that, and a plain ``row_number`` window is used instead.
     """
     p, o = partition_by, order_by
+    if largest is not None and largest <= single_task_rows:
+        plain = Window.partitionBy(p).orderBy(F.asc_nulls_first(o), F.asc(id_col))
+        return df.withColumn(out, F.row_number().over(plain).cast("bigint"))
     if block is None:
         block = id_block_size(df, id_col)
     keyed = df.withColumns({

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopledger.operators.ranking import (global_rank, id_block_size, rank_filter, sequence_number,
-                                          top_rows)
+from shopledger.operators.ranking import (global_rank, id_block_size, largest_group, rank_filter,
+                                          sequence_number, top_rows)
 
 
 def _values(seed: int, n: int):
@@ -71,6 +71,11 @@ def test_sequence_number_matches_row_number(spark):
     got = sequence_number(expected, "k", "d", "id", "got", block=16)
     assert got.count() == expected.count()
     assert got.where("got != want").count() == 0
+    plain = sequence_number(expected, "k", "d", "id", "got",
+                            largest=largest_group(expected, "k"), single_task_rows=10_000)
+    assert plain.where("got != want").count() == 0
+    split = sequence_number(expected, "k", "d", "id", "got", largest=10**9, block=16)
+    assert split.where("got != want").count() == 0
 
 
 def test_rank_filter_keeps_ties_and_plans_a_group_limit(spark):
