@@ -37,8 +37,9 @@ SELECT customer_id, s::DOUBLE AS total_sales FROM t ORDER BY total_sales DESC NU
 def customer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer_id group ranked by total sales (ties share, gaps follow).
 
-    Totals are materialized once, then ranked with the distributed
-    ``global_rank`` (a single-task window would not scale with customers).
+    Totals are materialized once, then ranked with ``global_rank``: in one
+    task only when a bounded count shows at most a million groups, otherwise
+    by value buckets, since customers grow with the data.
     """
     totals = materialize(customer_totals(retail_lines(spark, data_dir)))
     ranked = global_rank(totals, "total_sales", "sales_rank")

@@ -202,8 +202,9 @@ PREVIEW_TAIL_SQL = (f"SELECT * FROM (SELECT {LINE_COLUMNS_SQL} FROM {DISTINCT_LI
 def lines_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose sales exceed the exact mean sales of all lines.
 
-    The mean is a scalar subquery over the same de-duplicated lines (its
-    shuffle output is reused); the comparison ``sales * n > sum`` is exact.
+    The mean is a scalar subquery over the same de-duplicated lines (Spark
+    reuses the de-duplication exchange when the two plans match); the
+    comparison ``sales * n > sum`` is exact.
     """
     base = distinct_lines(retail_lines(spark, data_dir), ["order_id", "customer_id", "sales"])
     stats = base.agg(F.sum(exact("sales")).alias("_s"), F.count("sales").alias("_n"))
