@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from shopledger.functions.missing import missing_text_to_null, nan_to_null
 from shopledger.operators import cleaning
 from shopledger.operators.cleaning import clean_catalog, cleaning_report
 from shopledger.session import scratch_path
+from shopledger.sources import files
 from shopledger.sources.csv import read_csv, write_csv
 from shopledger.sources.tables import catalog_listings
 
@@ -24,27 +27,40 @@ CLEANED_CATALOG_SCHEMA = (
 
 
 def export_clean_catalog(raw: DataFrame, path: str, mode: str = "errorifexists",
-                         report: bool = False):
+                         report: bool = False, report_path: str | None = None):
     """Clean the export and write it as a headed CSV folder.
 
     Returns the cleaned frame, or (frame, CleaningReport) with ``report``:
     missing values per column before and after, and duplicate rows removed.
+    With ``report_path`` the report is also written there as JSON (one
+    entry per column, so it stays small whatever the row count).
     """
     cleaned = clean_catalog(raw)
     write_csv(cleaned, path, mode=mode)
-    if report:
-        return cleaned, cleaning_report(raw, cleaned)
-    return cleaned
+    if not (report or report_path):
+        return cleaned
+    result = cleaning_report(raw, cleaned)
+    if report_path:
+        before = {r.column_name: r.missing_count for r in result.missing_before.collect()}
+        after = {r.column_name: r.missing_count for r in result.missing_after.collect()}
+        files.write_text(report_path, json.dumps({
+            "missing_before": before, "missing_after": after,
+            "duplicates_removed": result.duplicates_removed, "rows_out": result.rows_out,
+        }, sort_keys=True))
+    return (cleaned, result) if report else cleaned
 
 
 def catalog_cleaning(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Clean the listing export, write the CSV, and return the rows read back from it.
+    """Clean the listing export, write the CSV and its cleaning report (missing
+    values per column before and after, duplicate rows removed, as JSON next
+    to the export), and return the rows read back from the CSV.
 
     Reading the written CSV back (missing tokens -> null, declared types)
     returns exactly the cleaned rows, which also checks the export.
     """
     target = path or scratch_path(spark, "catalog-clean-csv")
-    export_clean_catalog(catalog_listings(spark, data_dir), target)
+    export_clean_catalog(catalog_listings(spark, data_dir), target,
+                         report_path=f"{target.rstrip('/')}_report.json")
     return read_csv(spark, target, schema=CLEANED_CATALOG_SCHEMA)
 
 

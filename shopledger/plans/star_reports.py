@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -16,6 +18,7 @@ from shopledger.operators.star import (STAR_KEYS, STAR_TEXT_LIMITS, build_star,
                                        order_lines_fact, products_dimension, typed_dates)
 from shopledger.plans.sql_fragments import DISTINCT_LINES, ORDER_DATE, SHIP_DATE
 from shopledger.session import scratch_path
+from shopledger.sources import files
 from shopledger.sources.storage import last_commit, read_versioned, save_table
 from shopledger.sources.tables import LINE_COLUMNS, retail_lines
 
@@ -189,7 +192,8 @@ def write_validation(lines: DataFrame, root: str, mode: str = "overwrite") -> Va
 
     The de-duplicated, checked lines are materialized once (checkpoint) and
     both tables are written from that copy, so the feed is scanned and
-    shuffled once; the counts come from the written tables' footers.
+    shuffled once; the counts come from the written tables' footers and are
+    also kept as a small JSON report under ``root``.
     """
     spark = lines.sparkSession
     clean, quarantined = validate_lines(lines, LINE_COLUMNS, materialized=True)
@@ -206,8 +210,13 @@ def write_validation(lines: DataFrame, root: str, mode: str = "overwrite") -> Va
         delivered = delivered_job.result()
     n_clean = spark.read.parquet(clean_version).count()
     n_bad = spark.read.parquet(bad_version).count()
-    return ValidationResult(clean_table, quarantine_table, delivered - n_clean - n_bad,
-                            n_clean, n_bad)
+    result = ValidationResult(clean_table, quarantine_table, delivered - n_clean - n_bad,
+                              n_clean, n_bad)
+    files.write_text(f"{root.rstrip('/')}/_report-{uuid.uuid4().hex[:12]}.json", json.dumps({
+        "repeats_dropped": result.repeats_dropped, "clean_lines": n_clean,
+        "quarantined_lines": n_bad, "clean_version": clean_version,
+        "quarantine_version": bad_version}, sort_keys=True))
+    return result
 
 
 def sales_line_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -61,8 +61,13 @@ def test_optional_discount_required_videos(spark, tiny):
 
 
 def test_export_round_trip(spark, tiny):
+    import json
     target = os.path.join(tempfile.mkdtemp(prefix="sl-out-"), "clean")
-    cleaned, report = export_clean_catalog(tiny, target, report=True)
+    cleaned, report = export_clean_catalog(tiny, target, report=True,
+                                           report_path=target + "_report.json")
+    with open(target + "_report.json") as fh:
+        saved = json.load(fh)
+    assert saved["duplicates_removed"] == 1 and saved["missing_before"]["videos"] == 2
     back = read_csv(spark, target)
     assert sorted(map(tuple, back.collect()), key=repr) == \
            sorted(map(tuple, cleaned.collect()), key=repr)

@@ -54,8 +54,13 @@ def test_star_build_rerun_leaves_no_duplicates(spark, odd_dir):
 
 
 def test_validation_counts_add_up(spark, odd_dir):
+    import glob
+    import json
     lines = retail_lines(spark, odd_dir)
-    result = star_reports.write_validation(lines, _root())
+    root = _root()
+    result = star_reports.write_validation(lines, root)
+    with open(glob.glob(os.path.join(root, "_report-*.json"))[0]) as fh:
+        assert json.load(fh)["quarantined_lines"] == result.quarantined_lines
     distinct = lines.select("row_id").distinct().count()
     assert result.clean_lines + result.quarantined_lines == distinct
     assert result.repeats_dropped == lines.count() - distinct
