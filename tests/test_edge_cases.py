@@ -130,6 +130,7 @@ def test_repeat_counted_once_in_raw_count(spark, tiny_dir):
 
 
 def test_null_customer_and_null_sales(spark):
+    # Made-up lines: one without a customer id, one without sales.
     rows = tiny_lines([{"row_id": 10, "order_id": "O8", "order_date": "2016-03-01",
                         "customer_id": None, "customer_name": "Dee Null", "sales": 900.0},
                        {"row_id": 11, "order_id": "O9", "order_date": "2016-03-02",

@@ -21,6 +21,7 @@ from shopledger.streaming.upsert import read_dimension, upsert_customers
 
 
 def _rows():
+    # Made-up order lines for the test (see fixtures).
     rows = tiny_lines()
     late = full_line({"row_id": 10, "order_id": "O10", "order_date": "11/20/2016",
                       "customer_id": "C1", "customer_name": "Ann Lee", "sales": 55.5,
