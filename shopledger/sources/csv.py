@@ -39,9 +39,10 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
     """Read a headed CSV file or folder.
 
     With ``schema`` (a DDL string) values are cast to it after missing
-    tokens are nulled; a value that does not fit its type becomes null.  Without it, each column gets the narrowest type in
-    (bigint, double, boolean, string) that every non-missing value fits;
-    the types are found in a single aggregate pass over the data.
+    tokens are nulled; a value that does not fit its type becomes null.
+    Without it, each column gets the narrowest type in (bigint, double,
+    boolean, string) that every non-missing value fits; the types are found
+    in a single aggregate pass over the data.
     ``multiline=False`` lets Spark split large files across tasks when no
     value contains a line break.
     """
@@ -55,6 +56,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
         typed = spark.createDataFrame([], schema)
         return texts.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name)
                               for f in typed.schema.fields])
+    if not texts.columns:
+        return texts
     checks = [F.count(F.col(f"`{c}`")).alias(f"{c}\u0001present") for c in texts.columns]
     for c in texts.columns:
         col = F.col(f"`{c}`")
@@ -62,8 +65,6 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
             # Count values that are present but do not fit type t.
             fits = col.rlike(shape) & col.try_cast(t).isNotNull()
             checks.append(F.count_if(col.isNotNull() & ~fits).alias(f"{c}\u0001{t}"))
-    if not texts.columns:
-        return texts
     misfits = texts.agg(*checks).first().asDict()
     out = []
     for c in texts.columns:
