@@ -39,7 +39,11 @@ def sf_small() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
+    """The table copy with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip(f"no table copy with nulls and repeats at {path}")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -14,7 +14,10 @@ from shopledger.plans.sql_fragments import DISTINCT_LINES
 
 @pytest.fixture(params=["sf0.01", "odd"])
 def sf_mid(request):
-    return os.path.join(data_root(), request.param)
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no tables at {path}")
+    return path
 
 
 def test_distinct_customers_within_five_percent(spark, sf_mid):
