@@ -66,3 +66,21 @@ def catalog_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, STORE_GEOGRAPHY, data_dir)
+
+
+def register_views(spark: SparkSession, data_dir: str,
+                   names=(RETAIL_LINES, CATALOG_LISTINGS, STORE_GEOGRAPHY)) -> list[str]:
+    """Register the raw tables as temporary views for ``spark.sql``.
+
+    Also registers ``distinct_lines``: the order lines with re-delivered
+    copies removed, which is what most questions about sales should read.
+    Returns the view names.
+    """
+    registered = []
+    for name in names:
+        read_table(spark, name, data_dir).createOrReplaceTempView(name)
+        registered.append(name)
+    if RETAIL_LINES in names:
+        spark.table(RETAIL_LINES).distinct().createOrReplaceTempView("distinct_lines")
+        registered.append("distinct_lines")
+    return registered

@@ -178,3 +178,15 @@ def test_names_from_a_stored_dimension_equal_the_fused_names(spark, tiny_dir):
     joined = with_names(customer_totals(lines, include_null_id=False), customer_names(lines))
     assert fused.exceptAll(joined.select(*fused.columns)).count() == 0
     assert fused.count() == joined.count() == 5
+
+
+def test_views_for_spark_sql(spark, tiny_dir):
+    from shopledger.sources.tables import register_views
+
+    assert "distinct_lines" in register_views(spark, tiny_dir, names=("retail_lines",))
+    by_sql = {r.category: float(r.total_sales) for r in spark.sql(
+        "SELECT category, round(sum(CAST(sales AS DECIMAL(18,4))), 2) AS total_sales "
+        "FROM distinct_lines GROUP BY category").collect()}
+    by_report = {r.category: r.total_sales
+                 for r in sales_reports.sales_by_category(spark, tiny_dir).collect()}
+    assert by_sql == by_report
