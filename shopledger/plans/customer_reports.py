@@ -142,8 +142,12 @@ HAVING count(DISTINCT order_id) = 1"""
 
 
 def customers_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer_id groups (null id included) whose total exceeds the mean group total."""
-    totals = customer_totals(retail_lines(spark, data_dir))
+    """Customer_id groups (null id included) whose total exceeds the mean group total.
+
+    The totals feed both the mean and the filter, so they are materialized
+    once instead of being recomputed by the scalar subquery.
+    """
+    totals = materialize(customer_totals(retail_lines(spark, data_dir)))
     return (above_average(totals, "total_sales")
             .select("customer_id", as_double("total_sales").alias("total_sales"))
             .orderBy(F.desc("total_sales"), F.asc_nulls_first("customer_id")))
@@ -158,9 +162,10 @@ def named_customers_above_average(spark: SparkSession, data_dir: str) -> DataFra
     """Named customers whose total exceeds the mean group total.
 
     The mean is taken over all customer_id groups, the null-id group
-    included, before restricting the output to real customers.
+    included, before restricting the output to real customers.  The totals
+    are materialized once, since both the mean and the filter read them.
     """
-    totals = customer_totals(retail_lines(spark, data_dir), names=True)
+    totals = materialize(customer_totals(retail_lines(spark, data_dir), names=True))
     return (above_average(totals, "total_sales").where(F.col("customer_id").isNotNull())
             .select("customer_id", "customer_name",
                     as_double("total_sales").alias("total_sales"))

@@ -11,11 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopledger.functions.dates import parse_text_date
 from shopledger.functions.money import exact
 from shopledger.operators.filters import predicate
 from shopledger.operators.lines import distinct_lines
 from shopledger.operators.ranking import top_rows
-from shopledger.functions.dates import parse_text_date
 from shopledger.plans.sql_fragments import (DISTINCT_LINES, LINE_COLUMNS_SQL, ORDER_DATE,
                                             SHIP_DATE)
 from shopledger.sources.tables import LINE_COLUMNS, retail_lines
@@ -202,9 +202,10 @@ PREVIEW_TAIL_SQL = (f"SELECT * FROM (SELECT {LINE_COLUMNS_SQL} FROM {DISTINCT_LI
 def lines_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose sales exceed the exact mean sales of all lines.
 
-    The mean is a scalar subquery over the same de-duplicated lines (Spark
-    reuses the de-duplication exchange when the two plans match); the
-    comparison ``sales * n > sum`` is exact.
+    The mean is a scalar subquery over the same de-duplicated lines.  Those
+    are as large as the result itself, so recomputing them for the subquery
+    costs about what writing them out once would; they are not materialized.
+    The comparison ``sales * n > sum`` is exact.
     """
     base = distinct_lines(retail_lines(spark, data_dir), ["order_id", "customer_id", "sales"])
     stats = base.agg(F.sum(exact("sales")).alias("_s"), F.count("sales").alias("_n"))
