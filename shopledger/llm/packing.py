@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # A space that does not open a word; such texts are not cut at their spaces.
 ODD_SPACE = re.compile(r" (?:\s|$)")
 
-# Chunks whose ids a worker remembers; only speed depends on it.
-REMEMBERED_CHUNKS = 300_000
+# Chunks whose ids a worker remembers, the first ones it meets; only speed depends on it.
+REMEMBERED_CHUNKS = 500_000
 
 # Pieces of one length that are numbered together in one task.
 NUMBERED_TOGETHER = 250_000
@@ -57,12 +58,12 @@ class TokenIds(dict):
                                           special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= REMEMBERED_CHUNKS:
-            self.clear()
-        ids = self[chunk] = self.encode(" " + chunk)
+        ids = self.encode(" " + chunk)
+        if len(self) < REMEMBERED_CHUNKS:
+            self[chunk] = ids
         return ids
 
     def of_text(self, text: str) -> bytes:
