@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import language_id, packing, quality_classifier, quality_rules, simhash
+from shopledger.llm import (decontamination, html_text, language_id, line_dedup, packing,
+                            quality_classifier, quality_rules, simhash, substring_dedup,
+                            suffix_dedup)
 from shopledger.llm.samples import remainder
 from shopledger.sources.tables import read_table
 
@@ -55,3 +57,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.score_quality(docs, network).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = read_table(spark, "pages", data_dir)
+    return html_text.extract_text(pages, html_text.learn_blocks(pages)).withColumn("n_chars", F.length("text"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without lines that repeat an earlier line of the corpus."""
+    docs = read_table(spark, "documents", data_dir).select("doc_id", "text")
+    return line_dedup.dedup_lines(docs).select(
+        "doc_id", "text", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed_lines"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and the place."""
+    docs, benchmark = (read_table(spark, name, data_dir) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_matches(docs, benchmark)
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, and those left without passages of 50 words from earlier documents."""
+    rest = substring_dedup.remove_passages(read_table(spark, "documents", data_dir))
+    return rest.select("doc_id", F.col("n_units").alias("n_words"), "n_removed",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes, and those left without strings of 200 bytes that occur twice or more."""
+    rest = suffix_dedup.remove_repeats(read_table(spark, "documents", data_dir))
+    return rest.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
