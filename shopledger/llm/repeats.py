@@ -94,6 +94,31 @@ def document_runs(docs: DataFrame, values_of: Values, gram: int, window: int) ->
         cut, f"doc_id {kind}, start int, windows int, anchor long, content long")
 
 
+def string_windows(strings: DataFrame, window: int) -> DataFrame:
+    """``doc_id, start, times, hash`` of every window in ``strings`` (``doc_id, start, times, string``).
+
+    ``start`` is where a string or a window begins in its text.
+    """
+    kind = strings.schema["doc_id"].dataType.simpleString()
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                hashes = [np.concatenate([window_hashes(values[i:i + HASHED_TOGETHER + window - 1], window)
+                                          for i in range(0, len(values) - window + 1, HASHED_TOGETHER)])
+                          for values in (np.frombuffer(text, np.uint8) for text in part["string"].to_pylist())]
+                own = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(found) for found in hashes])
+                start = part["start"].to_numpy()[own] + np.concatenate([np.arange(len(found)) for found in hashes])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(own)), pa.array(start.astype(np.int32)),
+                     part["times"].take(pa.array(own)), pa.array(np.concatenate(hashes).view(np.int64))],
+                    ["doc_id", "start", "times", "hash"])
+
+    return strings.select("doc_id", "start", "times", "string").mapInArrow(
+        unfold, f"doc_id {kind}, start int, times long, hash long")
+
+
 def single_windows(docs: DataFrame, runs: DataFrame, values_of: Values, window: int) -> DataFrame:
     """``doc_id, start, times, hash`` of every window in ``runs`` (``doc_id, start, windows, times``)."""
     kind = docs.schema["doc_id"].dataType.simpleString()

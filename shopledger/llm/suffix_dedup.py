@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.repeats import document_runs, remaining, single_windows
+from shopledger.llm.repeats import document_runs, remaining, string_windows
 from shopledger.llm.storage import stored
 
 # Bytes of suffixes that a task sorts at once.
@@ -56,8 +56,8 @@ def front_coded(ordered: list[bytes]) -> tuple[list[int], list[bytes]]:
     return shared, [text[n:] for text, n in zip(ordered, shared)]
 
 
-def merged(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int, bool]]:
-    """Merge front-coded sorted runs: ``(run, entry, equal to the string before)`` in order.
+def merged(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int, bytes, bool]]:
+    """Merge front-coded sorted runs: ``(run, entry, string, equal to the one before)`` in order.
 
     The inner nodes of the loser tree keep the loser of their last match.  Every string
     still in the tree has a known common prefix with the last one out.  The longer one
@@ -87,7 +87,7 @@ def merged(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int
     winner, last = winners[1], None
     while not ended[winner]:
         equal = last is not None and known[winner] == len(current[winner]) == last
-        yield winner, at[winner], equal
+        yield winner, at[winner], current[winner], equal
         last = len(current[winner])
         at[winner] += 1
         shared, tails = runs[winner]
@@ -171,8 +171,8 @@ def repeated_windows(docs: DataFrame, window: int = 200, gram: int = 32) -> Data
     kind = docs.schema["doc_id"].dataType.simpleString()
     runs = stored(document_runs(docs, _values, gram, window), "byte-runs")
     shared = runs.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1")
-    candidates = stored(runs.join(shared, "anchor", "left_semi"), "shared-runs")
-    buckets = 1 + candidates.count() // MERGED_TOGETHER
+    candidates = runs.join(shared, "anchor", "left_semi")
+    buckets = 1 + runs.count() // MERGED_TOGETHER
     suffixes = stored(sorted_suffixes(docs, candidates, window, buckets), "sorted-suffixes")
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
@@ -180,28 +180,27 @@ def repeated_windows(docs: DataFrame, window: int = 200, gram: int = 32) -> Data
                   for row in group.to_dict("records")]
         found: list[list] = []
         first = 0
-        for run, entry, equal in merged([(list(shared), list(tails)) for shared, tails
+        for run, entry, string, equal in merged([(list(shared), list(tails)) for shared, tails
                                          in zip(group["shared"], group["tails"])]):
             if equal:
                 found[first][4] += places[run][entry][4]
             else:
                 first = len(found)
-            found.append([*places[run][entry], first])
+            found.append([*places[run][entry], first, None if equal else string])
         total = [found[place[5]][4] for place in found]
-        return pd.DataFrame([(*place[:4], times, place[5] == at)
-                             for at, (place, times) in enumerate(zip(found, total))],
-                            columns=["doc_id", "start", "windows", "anchor", "times", "first"])
+        return pd.DataFrame([(*place[:4], times, place[6]) for place, times in zip(found, total)],
+                            columns=["doc_id", "start", "windows", "anchor", "times", "string"])
 
     strings = stored(suffixes.where("bucket >= 0").groupBy("bucket").applyInPandas(
-        merge, f"doc_id {kind}, start int, windows int, anchor long, times long, first boolean"), "merged-suffixes")
+        merge, f"doc_id {kind}, start int, windows int, anchor long, times long, string binary"), "merged-suffixes")
     known = suffixes.where("bucket < 0").select(F.explode(F.arrays_zip("doc_id", "start", "windows")).alias("place"))
     whole = strings.where("times > 1").select("doc_id", "start", "windows").union(known.select("place.*"))
 
-    firsts = strings.where("first")
+    # Each string once, if another string has the same anchor and so may share a part of it.
+    firsts = strings.where("string is not null")
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("strings")).where("strings > 1")
-    ends = firsts.join(mixed, "anchor", "left_semi")
-    windows = stored(single_windows(docs, ends, _values, window), "byte-windows")
-    repeated = windows.groupBy("hash").agg(F.sum("times").alias("total")).where("total > 1").select("hash")
+    windows = string_windows(firsts.join(mixed, "anchor", "left_semi"), window)
+    repeated = windows.groupBy("hash").agg(F.sum("times").alias("total")).where("total > 1")
     partly = windows.where("times = 1").join(repeated, "hash", "left_semi").select(
         "doc_id", "start", F.lit(1).alias("windows"))
     return whole.union(partly)
