@@ -77,7 +77,8 @@ def close_rows(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
     padded = np.zeros(words * BITS, np.uint64)
     padded[:len(right)] = right
     bits = np.unpackbits(padded.view(np.uint8), bitorder="little").reshape(words, BITS, BITS)
-    planes = np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view(np.uint64)[..., 0]
+    planes = np.packbits(np.ascontiguousarray(bits.transpose(2, 0, 1)), axis=2,
+                         bitorder="little").view(np.uint64)[..., 0]
     full = np.full(words, ~np.uint64(0))
     if len(right) % BITS:
         full[-1] = np.uint64((1 << len(right) % BITS) - 1)
