@@ -14,7 +14,8 @@ import argparse
 import sys
 
 from shopledger.plans.registry import REPORTS
-from shopledger.session import build_session
+from shopledger.session import build_session, shuffle_partitions_for
+from shopledger.sources.files import total_bytes
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.report not in REPORTS or not args.data_dir:
         parser.error("give a known report name and a data folder (see 'list')")
     spark = build_session()
+    spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions_for(total_bytes(args.data_dir)))
     result = REPORTS[args.report](spark, args.data_dir)
     if args.out:
         if args.format == "csv":

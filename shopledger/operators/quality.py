@@ -13,22 +13,6 @@ from pyspark.sql import functions as F
 from shopledger.functions.dates import parse_text_date
 from shopledger.operators.lines import distinct_lines
 
-# Largest number of rows a lookup table may have to be broadcast to every
-# task; larger lookups are joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The row count of a Parquet table comes from file footers, so the check
-    is cheap; a lookup that outgrows the limit silently falls back to a
-    shuffle join instead of exhausting executor memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def repeated_keys(lines: DataFrame, key: str = "order_id",
                   alias: str = "number_of_records") -> DataFrame:
     """Keys carried by more than one distinct line, with their line counts.
@@ -120,13 +104,11 @@ def address_problems(lines: DataFrame, geography: DataFrame) -> DataFrame:
     ``problems`` lists ``unknown_postal_code`` when the code is not in the
     geography (alone), otherwise ``city``, ``state``, ``region`` for each
     column that is null on the line or differs exactly from the geography.
-    The geography is broadcast when it is small (checked), so the lines are
-    never shuffled for the join; only problem lines reach the final
-    de-duplication.
+    Spark broadcasts a small geography by its size in bytes; only problem lines
+    reach the final de-duplication.
     """
     geo = geography.select(F.col("postal_code").alias("_g_postal"), F.col("city").alias("_g_city"),
                            F.col("state").alias("_g_state"), F.col("region").alias("_g_region"))
-    geo = broadcast_if_small(geo)
     base = lines.where(F.col("postal_code").isNotNull()).select(
         "row_id", "postal_code", "city", "state", "region")
     joined = base.join(geo, base["postal_code"] == geo["_g_postal"], "left")

@@ -4,8 +4,8 @@ Three shapes recur in the reports:
 
 * ``global_rank`` -- "1 + the number of groups with a strictly greater
   value" over a table whose size grows with the data (one row per customer).
-  A window with no partition key runs in a single task, so beyond a checked
-  size the rank is built from value-range buckets instead (see the function).
+  A window with no partition key runs in a single task, so the rank is built
+  from value-range buckets instead (see the function).
 * ``rank_filter`` / ``top_rows`` -- "rank <= k" (per partition or global).
   Written as a rank window plus a filter, Spark inserts a partial
   ``WindowGroupLimit`` before the shuffle, so each map task forwards only
@@ -23,25 +23,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default number of value buckets for global_rank.  Every bucket's rows are
-# ranked in one task, so the number of buckets bounds the work per task.
-DEFAULT_RANK_BUCKETS = 256
-# Inputs with at most this many rows are ranked by a plain window in one
-# task; the row count is checked first, so that task's size is bounded.
-SINGLE_TASK_RANK_ROWS = 1_000_000
+# Rows per value bucket in global_rank.  Every bucket is ranked in one task.
+RANK_BUCKET_ROWS = 500_000
 
 
 def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True,
-                buckets: int = DEFAULT_RANK_BUCKETS, relative_error: float | None = None,
-                single_task_rows: int = SINGLE_TASK_RANK_ROWS) -> DataFrame:
+                buckets: int | None = None, relative_error: float | None = None) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows with a strictly better ``value``.
 
     Equal values share a rank and leave a gap (SQL ``RANK``); null values
     rank after every non-null value.  Exact for any numeric or decimal type.
 
-    When ``df`` has at most ``single_task_rows`` rows (checked with a
-    bounded count) a plain ``RANK()`` window ranks it in one task.  Larger
-    inputs are ranked without ever gathering them in one task:
+    The rows are never gathered in one task; ``buckets`` defaults to one for
+    every ``RANK_BUCKET_ROWS`` rows:
 
     1. Collapse rows to distinct values with their multiplicity, so a value
        shared by very many rows is one row from here on.
@@ -59,9 +53,8 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: b
     ``approxQuantile`` runs a job over ``df``; materialize ``df`` first
     (``checkpoint``) when it is expensive to compute.
     """
-    if single_task_rows and df.limit(single_task_rows + 1).count() <= single_task_rows:
-        whole = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-        return df.withColumn(rank_col, F.rank().over(Window.orderBy(whole)).cast("bigint"))
+    if buckets is None:
+        buckets = 1 + df.count() // RANK_BUCKET_ROWS
     from pyspark.ml.feature import Bucketizer
 
     order = F.desc(value) if descending else F.asc(value)
@@ -138,14 +131,6 @@ def _filled(df: DataFrame, c: str) -> Column:
 
 # Average number of rows per id block in sequence_number.
 BLOCK_ROWS = 1 << 20
-# A partition value with at most this many rows may be numbered in one task.
-SINGLE_TASK_SEQUENCE_ROWS = 1_000_000
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """Row count of the largest ``key`` group (a partial-then-final count)."""
-    top = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
 
 
 def id_block_size(df: DataFrame, id_col: str, rows_per_block: int = BLOCK_ROWS) -> int:
@@ -162,9 +147,7 @@ def id_block_size(df: DataFrame, id_col: str, rows_per_block: int = BLOCK_ROWS)
 
 
 def sequence_number(df: DataFrame, partition_by: str, order_by: str, id_col: str,
-                    out: str = "sequence", block: int | None = None,
-                    largest: int | None = None,
-                    single_task_rows: int = SINGLE_TASK_SEQUENCE_ROWS) -> DataFrame:
+                    out: str = "sequence", block: int | None = None) -> DataFrame:
     """Number rows 1..n within ``partition_by``, ordered by ``order_by`` (nulls
     first) then ``id_col``, without putting a whole partition in one task.
 
@@ -181,16 +164,8 @@ def sequence_number(df: DataFrame, partition_by: str, order_by: str, id_col: str
     is non-null and the final join is a plain equi-join on the very columns
     the numbering window is partitioned by: the large side is not shuffled
     again, only the one-row-per-sub-group offsets are.
-
-    ``largest`` is an upper bound on the size of the biggest partition value
-    (for example a count over the raw input, where repeats only inflate it).
-    When it is at most ``single_task_rows``, no task can receive more than
-    that, and a plain ``row_number`` window is used instead.
     """
     p, o = partition_by, order_by
-    if largest is not None and largest <= single_task_rows:
-        plain = Window.partitionBy(p).orderBy(F.asc_nulls_first(o), F.asc(id_col))
-        return df.withColumn(out, F.row_number().over(plain).cast("bigint"))
     if block is None:
         block = id_block_size(df, id_col)
     keyed = df.withColumns({

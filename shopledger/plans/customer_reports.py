@@ -10,8 +10,8 @@ from shopledger.functions.money import as_double, exact_sum, half_away_round
 from shopledger.operators.aggregates import above_average
 from shopledger.operators.customers import customer_totals
 from shopledger.operators.lines import distinct_lines
-from shopledger.operators.ranking import (SINGLE_TASK_SEQUENCE_ROWS, global_rank, id_block_size,
-                                          largest_group, rank_filter, sequence_number)
+from shopledger.operators.ranking import (global_rank, id_block_size,
+                                          rank_filter, sequence_number)
 from shopledger.plans.sql_fragments import DISTINCT_LINES, ORDER_DATE, exact_sum as sql_sum
 from shopledger.session import materialize
 from shopledger.sources.tables import retail_lines
@@ -258,20 +258,16 @@ GROUP BY customer_id"""
 def order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each customer's lines 1..n by order date (nulls first), then row_id.
 
-    Uses ``sequence_number``.  A count over the raw customer_id column (an
-    upper bound, since repeats only add to it) decides the plan: when no
-    customer has more than a million lines, one window per customer; else
-    the hot account is numbered in many (date, row-id block) pieces in
-    parallel, then shifted into place, with the block width taken from one
+    Every customer is numbered in (date, row-id block) pieces that are then shifted
+    into place, so a hot account is spread over tasks.  The block width comes from one
     pass over the raw row_id column.
     """
     lines = retail_lines(spark, data_dir)
-    largest = largest_group(lines, "customer_id")
-    block = None if largest <= SINGLE_TASK_SEQUENCE_ROWS else id_block_size(lines, "row_id")
+    block = id_block_size(lines, "row_id")
     base = distinct_lines(lines, ["customer_id", "order_id", "order_date", "sales"])
     dated = base.withColumn("order_date", parse_text_date("order_date"))
     numbered = sequence_number(dated, "customer_id", "order_date", "row_id", "order_number",
-                               block=block, largest=largest)
+                               block=block)
     return numbered.select("row_id", "customer_id", "order_id", "order_date", "sales",
                            "order_number")
 

@@ -19,7 +19,7 @@ from shopledger.operators.star import (STAR_KEYS, STAR_TEXT_LIMITS, build_star,
 from shopledger.plans.sql_fragments import DISTINCT_LINES, ORDER_DATE, SHIP_DATE
 from shopledger.session import scratch_path
 from shopledger.sources import files
-from shopledger.sources.storage import last_commit, read_versioned, save_table
+from shopledger.sources.storage import check_writable, last_commit, read_versioned, save_table
 from shopledger.sources.tables import LINE_COLUMNS, retail_lines
 
 SALES_NAMESPACE = "retail"
@@ -150,6 +150,8 @@ def load_sales_table(lines: DataFrame, root: str, name: str = SALES_TABLE,
     stored in the commit record (under ``audit``) and returned.
     """
     table = f"{root.rstrip('/')}/{namespace}/{name}"
+    if not check_writable(lines.sparkSession, table, mode, name, namespace):
+        return LoadResult(table, None, {})
     # The count runs as its own job while the table is written; the commit
     # waits for it, so the record and the data are published together.
     with ThreadPoolExecutor(max_workers=1) as pool:
@@ -163,9 +165,13 @@ def load_sales_table(lines: DataFrame, root: str, name: str = SALES_TABLE,
 
 def sales_table_load(spark: SparkSession, data_dir: str, root: str | None = None,
                      mode: str = "error") -> DataFrame:
-    """Load the feed into a typed table and return the stored table."""
+    """Load the feed into a typed table and return the stored table.
+
+    Without a ``root`` the run gets a folder and a namespace of its own.
+    """
     target = root or scratch_path(spark, "warehouse")
-    result = load_sales_table(retail_lines(spark, data_dir), target, mode=mode)
+    namespace = SALES_NAMESPACE if root else f"{SALES_NAMESPACE}_{uuid.uuid4().hex[:12]}"
+    result = load_sales_table(retail_lines(spark, data_dir), target, namespace=namespace, mode=mode)
     return spark.read.parquet(result.version) if result.version else read_versioned(
         spark, result.table)
 

@@ -34,13 +34,12 @@ DEFAULT_CONF = {
 # Shuffles carry only the projected columns, so partitions end up smaller;
 # adaptive execution then coalesces them towards its advisory size.
 INPUT_BYTES_PER_PARTITION = 256 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def shuffle_partitions_for(input_bytes: int, floor: int = 8) -> int:
     """Initial shuffle partitions for ``input_bytes`` of Parquet input."""
     wanted = -(-int(input_bytes) // INPUT_BYTES_PER_PARTITION)
-    return max(floor, min(MAX_SHUFFLE_PARTITIONS, wanted))
+    return max(floor, wanted)
 
 
 def build_session(master: str | None = None, app_name: str = "shopledger",

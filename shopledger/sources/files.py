@@ -1,53 +1,66 @@
-"""Small metadata files (commit records, batch markers) on any filesystem.
+"""Small metadata files (commit records, batch markers) on any file system of the session.
 
-Table data is always written by Spark.  The few bytes that publish a write
--- a commit record naming a version folder -- are written directly through
-``pyarrow.fs``, which reaches local disks, HDFS and object stores alike,
-instead of launching a Spark job per record.
+Table data is written by Spark.  The few bytes that publish a write go through the same
+Hadoop file systems, so a path means the same place to both: a local folder, HDFS or an
+object store.  A file appears under its name only when it is complete.
 """
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
+import uuid
 
-from pyarrow import fs as pafs
+from pyspark.sql import SparkSession
 
 
-def _resolve(uri: str) -> tuple[pafs.FileSystem, str]:
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        path = parsed.path if parsed.scheme else uri
-        return pafs.LocalFileSystem(), os.path.abspath(path)
-    return pafs.FileSystem.from_uri(uri)
+def _resolve(uri: str):
+    """The Hadoop file system behind ``uri``, the path, and the JVM."""
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
 def exists(uri: str) -> bool:
-    filesystem, path = _resolve(uri)
-    return filesystem.get_file_info(path).type != pafs.FileType.NotFound
+    """Whether a complete file is there; an empty one is what a stopped write leaves."""
+    filesystem, path, _ = _resolve(uri)
+    return filesystem.exists(path) and filesystem.getFileStatus(path).getLen() > 0
 
 
 def write_text(uri: str, text: str) -> None:
-    """Write a small text file; refuses to replace an existing one."""
-    filesystem, path = _resolve(uri)
-    if filesystem.get_file_info(path).type != pafs.FileType.NotFound:
+    """Write a small text file in one step; refuses to replace a complete one."""
+    if exists(uri):
         raise FileExistsError(uri)
-    parent = path.rsplit("/", 1)[0]
-    filesystem.create_dir(parent, recursive=True)
-    with filesystem.open_output_stream(path) as out:
-        out.write(text.encode("utf-8"))
+    filesystem, path, jvm = _resolve(uri)
+    partial = jvm.org.apache.hadoop.fs.Path(path.getParent(), f".{path.getName()}-{uuid.uuid4().hex}")
+    out = filesystem.create(partial, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not filesystem.rename(partial, path):
+        # Some stores do not rename over an empty leftover; overwriting it loses nothing.
+        out = filesystem.create(path, True)
+        out.write(bytearray(text, "utf-8"))
+        out.close()
 
 
 def read_text(uri: str) -> str:
-    filesystem, path = _resolve(uri)
-    with filesystem.open_input_stream(path) as src:
-        return src.read().decode("utf-8")
+    filesystem, path, jvm = _resolve(uri)
+    source = filesystem.open(path)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
 
 
 def list_names(uri: str) -> list[str]:
-    """Names of the entries directly inside a folder (empty if it does not exist)."""
-    filesystem, path = _resolve(uri)
-    if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
+    """Names of the complete files directly inside a folder (empty if it does not exist)."""
+    filesystem, path, _ = _resolve(uri)
+    if not filesystem.exists(path):
         return []
-    infos = filesystem.get_file_info(pafs.FileSelector(path, recursive=False))
-    return sorted(i.base_name for i in infos)
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(path)
+                  if status.getLen() > 0 and not status.getPath().getName().startswith("."))
+
+
+def total_bytes(uri: str) -> int:
+    """The size of a file or of everything in a folder."""
+    filesystem, path, _ = _resolve(uri)
+    return int(filesystem.getContentSummary(path).getLength())

@@ -22,6 +22,7 @@ One writer per table is assumed; concurrent writers need an external lock.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,13 +104,8 @@ def save_table(df: DataFrame, table: str, mode: str = "error", name: str | None
     spark = df.sparkSession
     if not known:
         previous = last_commit(spark, table)
-    if previous is not None:
-        if mode in ("error", "errorifexists"):
-            raise TableExistsError(f"table {table} already exists; pass mode='overwrite'")
-        if mode == "ignore":
-            return None
-    if name:
-        _check_replaceable(spark, name, namespace)
+    if not check_writable(spark, table, mode, name, namespace, previous):
+        return None
     version = new_version_path(table)
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -128,11 +124,32 @@ def save_table(df: DataFrame, table: str, mode: str = "error", name: str | None
     return version
 
 
-def _check_replaceable(spark: SparkSession, name: str, namespace: str | None) -> bool:
+def check_writable(spark: SparkSession, table: str, mode: str, name: str | None = None,
+                   namespace: str | None = None, previous: dict | None = None) -> bool:
+    """Whether a write may go ahead; False if it is to be skipped (mode ``ignore``).
+
+    Raises if the table exists in mode ``error``, and in every mode if the catalog has
+    an entry of that name that does not point into this table's folder.
+    """
+    if name:
+        _check_replaceable(spark, name, namespace, table)
+    if (previous or last_commit(spark, table)) is None:
+        return True
+    if mode in ("error", "errorifexists"):
+        raise TableExistsError(f"table {table} already exists; pass mode='overwrite'")
+    return mode != "ignore"
+
+
+def _plain(location: str) -> str:
+    """A local location without its scheme; others as they are."""
+    return re.sub("^file:/+", "/", location.rstrip("/"))
+
+
+def _check_replaceable(spark: SparkSession, name: str, namespace: str | None, table: str) -> bool:
     """Whether ``namespace.name`` exists; raises if it may not be replaced.
 
-    Only an entry that points at external files is replaced: dropping a
-    managed table would delete data this library did not write.
+    Only an entry for an earlier version of the table in the folder ``table`` is
+    replaced.  Managed tables and other folders' tables belong to someone else.
     """
     lookup = f"{namespace}.{name}" if namespace else name
     if namespace and not spark.catalog.databaseExists(namespace):
@@ -141,6 +158,9 @@ def _check_replaceable(spark: SparkSession, name: str, namespace: str | None) ->
         return False
     if spark.catalog.getTable(lookup).tableType != "EXTERNAL":
         raise TableExistsError(f"{lookup} exists and is not an external table")
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {lookup}").where("col_name = 'Location'").first()
+    if not described or not _plain(described["data_type"]).startswith(_plain(table) + "/"):
+        raise TableExistsError(f"{lookup} exists and is not a version of {table}")
     return True
 
 
@@ -159,7 +179,7 @@ def register_table(spark: SparkSession, location: str, name: str,
         qualified = f"`{namespace}`.`{name}`"
     else:
         qualified = f"`{name}`"
-    if _check_replaceable(spark, name, namespace):
+    if _check_replaceable(spark, name, namespace, location.rstrip("/").rsplit("/", 1)[0]):
         spark.sql(f"DROP TABLE {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
     return qualified

@@ -45,35 +45,22 @@ def _start(writer, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def distinct_stream(lines: DataFrame, late_horizon_days: int | None = None) -> DataFrame:
-    """Each line once, however late its copies arrive.
-
-    Without a horizon the seen ids are kept forever (exact for any arrival
-    order); with one, state is bounded as described in the module notes.
-    """
-    if late_horizon_days is None:
-        return lines.dropDuplicates(["row_id"])
-    arrival = F.col("loaded_at").cast("timestamp")
-    event = F.coalesce(F.least(parse_text_date("order_date").cast("timestamp"), arrival), arrival)
-    return (lines.withColumn("_event_time", event)
-            .withWatermark("_event_time", f"{int(late_horizon_days)} days")
-            .dropDuplicatesWithinWatermark(["row_id"])
-            .drop("_event_time"))
-
-
-def ingest_distinct_lines(lines: DataFrame, sink: str, checkpoint: str, once: bool = True,
-                          late_horizon_days: int | None = None) -> StreamingQuery:
+def distinct_stream(lines: DataFrame) -> DataFrame:
+    """Each line once, however late its copies arrive; the seen ids are kept as state."""
+    return lines.dropDuplicates(["row_id"])
+
+
+def ingest_distinct_lines(lines: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append every new distinct line to the Parquet folder ``sink``."""
-    writer = (distinct_stream(lines, late_horizon_days).writeStream.format("parquet").outputMode("append")
+    writer = (distinct_stream(lines).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
     return _start(writer, once)
 
 
-def monthly_sales_job(lines: DataFrame, sink: str, checkpoint: str, once: bool = True,
-                      late_horizon_days: int | None = None) -> StreamingQuery:
-    """Running exact sales per (year, month) of order date.  Without a horizon a
+def monthly_sales_job(lines: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Running exact sales per (year, month) of order date.  A
     line updates its month however late it arrives."""
-    monthly = (distinct_stream(lines, late_horizon_days).withColumns(order_month_columns())
+    monthly = (distinct_stream(lines).withColumns(order_month_columns())
                .groupBy("order_year", "order_month")
                .agg(F.sum(F.col("sales").cast(MEASURE_TYPE)).alias("sales_sum")))
     writer = (monthly.writeStream.outputMode("update").foreachBatch(UpdateSink(sink).write_batch)
@@ -81,10 +68,9 @@ def monthly_sales_job(lines: DataFrame, sink: str, checkpoint: str, once: bool =
     return _start(writer, once)
 
 
-def customer_totals_job(lines: DataFrame, sink: str, checkpoint: str, once: bool = True,
-                        late_horizon_days: int | None = None) -> StreamingQuery:
+def customer_totals_job(lines: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Running line count, exact sales and latest arrival per customer_id."""
-    totals = (distinct_stream(lines, late_horizon_days).where(F.col("customer_id").isNotNull())
+    totals = (distinct_stream(lines).where(F.col("customer_id").isNotNull())
               .groupBy("customer_id")
               .agg(F.count(F.lit(1)).alias("line_count"),
                    F.sum(F.col("sales").cast(MEASURE_TYPE)).alias("sales_sum"),

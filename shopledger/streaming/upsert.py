@@ -17,7 +17,8 @@ last merged day in one commit record (``sources.storage``); the table is
 the per-key maximum over the listed versions.  A commit therefore costs in
 proportion to its batch, not to the whole dimension.  Every
 ``compact_every`` commits the versions are folded into one merged version,
-so reads stay cheap.  A restart resumes at the next day, a crash mid-write
+so reads stay cheap.  A restart resumes at the last merged instant, so lines that arrive
+later on the same day are merged too; a crash mid-write
 publishes nothing, and replaying a batch adds a version that changes no
 maximum.  Each day's lines are selected with a range filter on
 ``loaded_at`` that Parquet statistics can prune, since the feed is stored
@@ -35,12 +36,31 @@ from shopledger.operators.star import CUSTOMER_ATTRIBUTES, customers_dimension
 from shopledger.sources.storage import commit, last_commit, new_version_path
 
 
-def pending_days(lines: DataFrame, after: dt.date | None) -> list[dt.date]:
-    """Calendar days of ``loaded_at`` not merged yet, in order (one small list)."""
-    days = lines.select(F.to_date("loaded_at").alias("d")).where(F.col("d").isNotNull())
-    if after is not None:
-        days = days.where(F.col("d") > F.lit(after))
-    return [r["d"] for r in days.distinct().orderBy("d").collect()]
+def _instant(text: str):
+    """A ``timestamp_ntz`` literal (no time zone involved)."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def pending_lines(lines: DataFrame, state: dict | None) -> DataFrame:
+    """Lines that arrived at or after the last merged instant.
+
+    Lines of that very instant are merged again, since more of them may have arrived;
+    the maximum makes that harmless.
+    """
+    if state is None:
+        return lines
+    return lines.where(F.col("loaded_at") >= _instant(state["last_instant"]))
+
+
+def pending_days(lines: DataFrame, state: dict | None) -> list[dt.date]:
+    """Calendar days with lines not merged yet, in order (one small list).
+
+    The last merged day is pending only if more of its lines have arrived since.
+    """
+    found = pending_lines(lines, state).groupBy(F.to_date("loaded_at").alias("d")).agg(
+        F.count("*").alias("n")).where("d is not null").orderBy("d").collect()
+    merged = (state["last_batch"], state["lines_at_last_instant"]) if state else None
+    return [row["d"] for row in found if (row["d"].isoformat(), row["n"]) != merged]
 
 
 def merge_dimension(current: DataFrame | None, batch: DataFrame, key: str = "customer_id",
@@ -50,11 +70,6 @@ def merge_dimension(current: DataFrame | None, batch: DataFrame, key: str = "cus
     return rows.groupBy(key).agg(*[F.max(a).alias(a) for a in attributes])
 
 
-def _day_start(d: dt.date):
-    """Midnight of a day as a ``timestamp_ntz`` literal (no time zone involved)."""
-    return F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
-
-
 def _versions(state: dict | None) -> list[str]:
     if not state:
         return []
@@ -83,15 +98,19 @@ def upsert_customers(lines: DataFrame, table: str, days_per_commit: int = 1,
     spark = lines.sparkSession
     state = last_commit(spark, table)
     last = dt.date.fromisoformat(state["last_batch"]) if state else None
-    days = pending_days(lines, last)
+    pending = pending_lines(lines, state)
+    days = pending_days(lines, state)
     commits = 0
     step = max(1, days_per_commit)
     for start in range(0, len(days), step):
         if max_commits is not None and commits >= max_commits:
             break
         group = days[start:start + step]
-        lo, hi = _day_start(group[0]), _day_start(group[-1] + dt.timedelta(days=1))
-        batch_lines = lines.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
+        lo, hi = (_instant(f"{day.isoformat()} 00:00:00")
+                  for day in (group[0], group[-1] + dt.timedelta(days=1)))
+        batch_lines = pending.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
+        # Taken before the merge: a line that arrives meanwhile is seen as new next time.
+        newest = batch_lines.groupBy("loaded_at").count().orderBy(F.desc("loaded_at")).first()
         version = new_version_path(table)
         customers_dimension(batch_lines).write.mode("errorifexists").parquet(version)
         versions = _versions(state) + [version]
@@ -101,7 +120,9 @@ def upsert_customers(lines: DataFrame, table: str, days_per_commit: int = 1,
                 "errorifexists").parquet(version)
             versions = [version]
         record = {"versions": versions, "last_batch": group[-1].isoformat(),
-                  "first_batch": group[0].isoformat()}
+                  "first_batch": group[0].isoformat(),
+                  "last_instant": newest["loaded_at"].isoformat(sep=" "),
+                  "lines_at_last_instant": newest["count"]}
         record["seq"] = commit(spark, table, record, previous=state, known=True)
         state = record
         last = group[-1]

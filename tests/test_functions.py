@@ -65,9 +65,9 @@ def test_missing_tokens(spark):
 
 
 def test_shuffle_partitions_grow_with_input():
-    from shopledger.session import MAX_SHUFFLE_PARTITIONS, shuffle_partitions_for
+    from shopledger.session import shuffle_partitions_for
     assert shuffle_partitions_for(10 * 1024 * 1024) == 8
-    assert shuffle_partitions_for(100 * 1024 ** 4) == MAX_SHUFFLE_PARTITIONS
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 100 * 4 * 1024
     assert shuffle_partitions_for(1024 ** 4) == 4096
 
 

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopledger.operators.ranking import (global_rank, id_block_size, largest_group, rank_filter,
-                                          sequence_number, top_rows)
+from shopledger.operators.ranking import (global_rank, id_block_size, rank_filter, sequence_number,
+                                          top_rows)
 
 
 def _values(seed: int, n: int):
@@ -36,26 +36,16 @@ def test_global_rank_matches_window_rank(spark, seed, buckets, descending):
         "v", F.col("v").cast("decimal(18,4)"))
     order = F.desc_nulls_last("v") if descending else F.asc_nulls_last("v")
     expected = df.withColumn("want", F.rank().over(Window.orderBy(order)))
-    got = global_rank(expected, "v", "got", descending=descending, buckets=buckets,
-                      single_task_rows=0)
+    got = global_rank(expected, "v", "got", descending=descending, buckets=buckets)
     assert got.count() == 400
     assert got.where("got != want").count() == 0
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10_000])
-def test_global_rank_empty_and_all_null(spark, single_task_rows):
+def test_global_rank_empty_and_all_null(spark):
     empty = spark.createDataFrame([], "id long, v decimal(18,4)")
-    assert global_rank(empty, "v", single_task_rows=single_task_rows).count() == 0
+    assert global_rank(empty, "v").count() == 0
     nulls = spark.createDataFrame([(1, None), (2, None)], "id long, v decimal(18,4)")
-    got = global_rank(nulls, "v", single_task_rows=single_task_rows).collect()
-    assert {r["rank"] for r in got} == {1}
-
-
-def test_small_inputs_take_the_single_task_path(spark):
-    df = spark.createDataFrame(_values(9, 300), "id long, v double")
-    small = global_rank(df, "v", "r", single_task_rows=300)
-    split = global_rank(df, "v", "r", single_task_rows=299, buckets=8)
-    assert small.exceptAll(split.select(*small.columns)).count() == 0
+    assert {r["rank"] for r in global_rank(nulls, "v").collect()} == {1}
 
 
 def test_sequence_number_matches_row_number(spark):
@@ -71,11 +61,6 @@ def test_sequence_number_matches_row_number(spark):
     got = sequence_number(expected, "k", "d", "id", "got", block=16)
     assert got.count() == expected.count()
     assert got.where("got != want").count() == 0
-    plain = sequence_number(expected, "k", "d", "id", "got",
-                            largest=largest_group(expected, "k"), single_task_rows=10_000)
-    assert plain.where("got != want").count() == 0
-    split = sequence_number(expected, "k", "d", "id", "got", largest=10**9, block=16)
-    assert split.where("got != want").count() == 0
 
 
 def test_rank_filter_keeps_ties_and_plans_a_group_limit(spark):

@@ -68,3 +68,21 @@ def test_registration_never_drops_a_managed_table(spark):
         save_table(spark.range(9), t, name="kept", namespace="store_guard")
     assert spark.table("store_guard.kept").count() == 3
     assert last_commit(spark, t) is None  # refused before anything was written
+
+
+def test_an_empty_commit_record_is_ignored(spark, tmp_path):
+    table = str(tmp_path / "t")
+    save_table(spark.range(3), table)
+    (tmp_path / "t" / "_commits" / "000000002.json").touch()  # as a stop mid-write leaves it
+    assert read_versioned(spark, table).count() == 3
+    save_table(spark.range(5), table, mode="overwrite")
+    assert read_versioned(spark, table).count() == 5
+
+
+def test_another_folders_catalog_entry_survives_every_mode(spark, tmp_path):
+    save_table(spark.range(3), str(tmp_path / "mine"), name="owned_elsewhere")
+    for mode in ("error", "overwrite", "ignore"):
+        with pytest.raises(TableExistsError):
+            save_table(spark.range(5), str(tmp_path / "yours"), mode=mode, name="owned_elsewhere")
+    assert spark.table("owned_elsewhere").count() == 3
+    spark.sql("DROP TABLE owned_elsewhere")

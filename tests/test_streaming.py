@@ -133,26 +133,27 @@ def test_update_sink_compaction_keeps_the_latest_rows(spark, work):
     assert got == {"a": 5, "b": 7, "c": 3}
 
 
-def test_bounded_state_gives_the_same_totals(spark, work, sf_small):
-    exact, bounded = UpdateSink(os.path.join(work, "exact")), UpdateSink(os.path.join(work, "bounded"))
-    feed = os.path.join(sf_small, "retail_lines.parquet")
-    monthly_sales_job(line_stream(spark, feed), exact.path,
-                      os.path.join(work, "ck-e")).awaitTermination()
-    monthly_sales_job(line_stream(spark, feed), bounded.path, os.path.join(work, "ck-b"),
-                      late_horizon_days=600).awaitTermination()
-    keys = ["order_year", "order_month"]
-    a = exact.read_latest(spark, keys, MONTHLY_SCHEMA)
-    b = bounded.read_latest(spark, keys, MONTHLY_SCHEMA)
-    assert a.count() == b.count() and a.exceptAll(b).count() == 0
-
-
-def test_bounded_state_drops_late_repeats(spark, work):
-    feed, sink = os.path.join(work, "feed"), os.path.join(work, "sink")
-    deliveries = _rows()
-    _deliver(spark, feed, deliveries[0])
-    _deliver(spark, feed, deliveries[1])
-    _deliver(spark, feed, deliveries[2])
-    ingest_distinct_lines(line_stream(spark, feed, max_files_per_trigger=1), sink,
-                          os.path.join(work, "ck"), late_horizon_days=30).awaitTermination()
-    out = spark.read.parquet(sink)
-    assert out.count() == out.select("row_id").distinct().count()
+def test_lines_arriving_later_on_a_merged_day_are_merged(spark, work):
+    # Order lines made up for the test.
+    def feed(*rows):
+        return spark.createDataFrame([(i, c, c) for i, c, _ in rows], "row_id long, customer_id string, customer_name string") \
+            .join(spark.createDataFrame([(i, t) for i, _, t in rows], "row_id long, t string"), "row_id") \
+            .selectExpr("*", "cast(t as timestamp_ntz) loaded_at", *(f"cast(null as {k}) {c}" for c, k in (
+                ("segment", "string"), ("country", "string"), ("city", "string"), ("state", "string"),
+                ("postal_code", "int"), ("region", "string"))))
+
+    table = os.path.join(work, "dimension")
+    first, second, third = (1, "C1", "2016-01-05 09:00:00"), (2, "C2", "2016-01-05 15:00:00"), (3, "C3", "2016-01-05 15:00:00")
+    upsert_customers(feed(first), table)
+    upsert_customers(feed(first, second), table)
+    upsert_customers(feed(first, second, third), table)
+    assert {r.customer_id for r in read_dimension(spark, table).collect()} == {"C1", "C2", "C3"}
+    assert upsert_customers(feed(first, second, third), table)["commits"] == 0
+
+
+def test_an_empty_marker_does_not_hide_a_batch(spark, work):
+    sink = UpdateSink(os.path.join(work, "sink"))
+    os.makedirs(os.path.join(work, "sink", "_batches"))
+    open(os.path.join(work, "sink", "_batches", "0.json"), "w").close()  # as a stop mid-write leaves it
+    sink.write_batch(spark.createDataFrame([("a", 1)], "k string, v long"), 0)
+    assert [tuple(r) for r in sink.read_latest(spark, ["k"], "k string, v long").collect()] == [("a", 1)]
