@@ -176,8 +176,9 @@ def learn_blocks(pages: DataFrame, sample_pages: int = 600) -> BoostedTrees:
     names are judged by their text, links, depth and siblings.
     """
     marked = F.lower("html").rlike("<(article|main)[\\s>]")
-    sample = (pages.select("page_id", "html").where(marked).orderBy(F.xxhash64("page_id"), "page_id")
-              .limit(sample_pages).collect())
+    # Ids are picked first, so that no task hands over pages that are not in the sample.
+    picked = pages.where(marked).select("page_id").dropna().orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages)
+    sample = pages.select("page_id", "html").join(F.broadcast(picked), "page_id").collect()
     features, labels = [np.array([[1, 1, 0, 0, *[0] * 8], [0, 0, 1, 1, *[0] * 8]], float)], [np.array([0.0, 1.0])]
     for row in sample:
         blocks, _ = parse_page(row["html"])
