@@ -67,22 +67,16 @@ def line_checks() -> list[tuple[str, Column]]:
     ]
 
 
-def validate_lines(lines: DataFrame, columns: list[str],
-                   materialized: bool = False) -> tuple[DataFrame, DataFrame]:
+def validate_lines(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split distinct lines into (clean, quarantined).
 
-    Quarantined lines carry ``reasons``, the codes of every failed check.
-    Both outputs come from one de-duplicated pass over ``columns``; with
-    ``materialized`` that pass is checkpointed, so writing both outputs
-    does not repeat the de-duplication shuffle.
+    Quarantined lines carry ``reasons``, the codes of every failed check.  Copies of
+    a line pass or fail alike, so each output checks the delivered rows first and
+    de-duplicates only its own.
     """
-    checked = (distinct_lines(lines, columns)
-               .withColumn("reasons", reasons_column(line_checks())))
-    if materialized:
-        from shopledger.session import materialize
-        checked = materialize(checked)
-    clean = checked.where(F.size("reasons") == 0).drop("reasons")
-    quarantined = checked.where(F.size("reasons") > 0)
+    checked = lines.withColumn("reasons", reasons_column(line_checks()))
+    clean = distinct_lines(checked, columns, where=F.size("reasons") == 0)
+    quarantined = distinct_lines(checked, [*columns, "reasons"], where=F.size("reasons") > 0)
     return clean, quarantined
 
 

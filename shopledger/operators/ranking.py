@@ -110,13 +110,16 @@ def rank_filter(df: DataFrame, k: int, order_by: list[Column], partition_by: lis
 def top_rows(df: DataFrame, k: int, order_by: list[Column], key: str = "row_id") -> DataFrame:
     """The first k distinct rows by ``order_by`` then ``key``, in that order.
 
-    ``df`` may contain identical copies of a row (same ``key``).  Copies share
-    a dense rank, so the k best keys survive the pre-shuffle limit with all
-    their copies; copies are then removed from the small result only.
+    ``df`` may contain identical copies of a row (same ``key``).  The k best keys are
+    found from the key and the ordering columns alone, with a limit before the shuffle;
+    only their rows are then read in full, and copies removed from that small result.
     """
     order = list(order_by) + [F.asc(key)]
-    best = rank_filter(df, k, order, rank_col="_dense", function="dense_rank")
-    return best.drop("_dense").distinct().orderBy(*order).limit(k)
+    best = rank_filter(df, k, order, rank_col="_dense", function="dense_rank").select(
+        F.col(key).alias("_key")).distinct()
+    # At most k keys.
+    rows = df.join(F.broadcast(best), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    return rows.distinct().orderBy(*order).limit(k)
 
 
 def _filled(df: DataFrame, c: str) -> Column:

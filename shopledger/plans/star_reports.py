@@ -196,18 +196,17 @@ class ValidationResult:
 def write_validation(lines: DataFrame, root: str, mode: str = "overwrite") -> ValidationResult:
     """Validate the feed; write clean lines and quarantined lines (with reasons).
 
-    The de-duplicated, checked lines are materialized once (checkpoint) and
-    both tables are written from that copy, so the feed is scanned and
-    shuffled once; the counts come from the written tables' footers and are
-    also kept as a small JSON report under ``root``.
+    Each table is written straight from the feed and shuffles only its own lines;
+    the counts come from the written tables' footers and are also kept as a small
+    JSON report under ``root``.
     """
     spark = lines.sparkSession
-    clean, quarantined = validate_lines(lines, LINE_COLUMNS, materialized=True)
+    clean, quarantined = validate_lines(lines, LINE_COLUMNS)
     clean_table = f"{root.rstrip('/')}/clean_lines"
     quarantine_table = f"{root.rstrip('/')}/quarantined_lines"
     bad_rows = quarantined.select("row_id", "order_id", "reasons", *[
         c for c in LINE_COLUMNS if c not in ("row_id", "order_id")])
-    # Both writes read the same checkpoint and are independent jobs.
+    # Independent jobs.
     with ThreadPoolExecutor(max_workers=3) as pool:
         clean_job = pool.submit(save_table, clean, clean_table, mode)
         bad_job = pool.submit(save_table, bad_rows, quarantine_table, mode)

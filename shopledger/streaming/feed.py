@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.sources.tables import LINE_SCHEMA_DDL
 
+# Size of the files that one micro-batch takes: seconds to minutes of work for a cluster.
+BYTES_PER_TRIGGER = 64 << 30
+
 _GLOB_CHARS = re.compile(r"[*?\[\]{}]")
 
 
@@ -32,9 +35,16 @@ def stream_path(path: str) -> str:
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                schema: str = LINE_SCHEMA_DDL) -> DataFrame:
-    """Streaming DataFrame of delivered lines under ``path``."""
+                schema: str = LINE_SCHEMA_DDL, max_bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """Streaming DataFrame of delivered lines under ``path``.
+
+    A micro-batch takes new files up to ``max_files_per_trigger`` if given, else up to
+    ``max_bytes_per_trigger``; the others follow in the next ones.  So a long backlog is
+    worked off in steps, and a failure repeats one step only.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(stream_path(path))

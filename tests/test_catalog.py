@@ -11,6 +11,7 @@ from fixtures import CATALOG_TINY_CSV, write_text
 from shopledger.operators import cleaning, profiling
 from shopledger.operators.cleaning import MissingColumnError, clean_catalog
 from shopledger.plans.catalog_reports import export_clean_catalog
+from shopledger.plans import profiling_reports
 from shopledger.sources.csv import read_csv
 
 
@@ -33,8 +34,9 @@ def test_missing_tokens_are_null(tiny):
     assert all(v == 1 for k, v in got.items() if k not in ("title", "videos"))
 
 
-def test_high_rated_excludes_boundary_and_missing(tiny):
-    assert tiny.where("rating > 4.5").count() == 2
+def test_high_rated_excludes_boundary_and_missing(spark, tiny, tmp_path):
+    tiny.write.parquet(str(tmp_path / "catalog_listings.parquet"))
+    assert profiling_reports.high_rated_count(spark, str(tmp_path)).first()[0] == 2
 
 
 def test_duplicates_appear_only_after_filling(spark, tiny):

@@ -64,3 +64,10 @@ def test_scorecard_aggregates_partially(spark, sf_small):
 
 def test_small_lookup_is_broadcast(spark, sf_small):
     assert "BroadcastHashJoin" in plan(quality_reports.address_conformance(spark, sf_small))
+
+
+@pytest.mark.parametrize("fn, columns", [
+    (line_queries.top_sales_lines, "row_id:bigint,sales:double"),
+    (line_queries.preview_head, "row_id:bigint"), (line_queries.preview_tail, "row_id:bigint")])
+def test_top_lines_are_chosen_by_key_before_they_are_read(spark, sf_small, fn, columns):
+    assert f"ReadSchema: struct<{columns}>" in plan(fn(spark, sf_small))

@@ -58,6 +58,16 @@ def test_line_ingest_exactly_once_across_restart(spark, work):
     assert out.exceptAll(_distinct(spark)).count() == 0
 
 
+def test_backlog_is_taken_in_several_batches(spark, work):
+    feed, sink = os.path.join(work, "feed"), os.path.join(work, "sink")
+    for rows in _rows():
+        _deliver(spark, feed, rows)
+    query = ingest_distinct_lines(line_stream(spark, feed, max_bytes_per_trigger=1), sink, os.path.join(work, "ckpt"))
+    query.awaitTermination()
+    assert len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) == 3
+    assert spark.read.parquet(sink).count() == 10
+
+
 def test_monthly_and_customer_totals_across_restart(spark, work):
     feed = os.path.join(work, "feed")
     deliveries = _rows()
