@@ -21,6 +21,9 @@ TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is not text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "svg", "textarea", "iframe", "title", "select"}
+# Elements whose content is no markup: only their own end tag ends them.
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE)
+           for tag in ("script", "style", "textarea", "title", "iframe")}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -88,14 +91,17 @@ def parse_page(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
         end_text()
         del open_tags[depth:]
 
-    for match in MARKUP.finditer(html):
+    while match := MARKUP.search(html, at):
         if not hidden and match.start() > at:
             pieces.append(html[at:match.start()])
             linked += (match.start() - at) * bool(links)
         at = match.end()
         ending, tag, attributes = match.groups()
         tag = (tag or "").lower()
-        if hidden:
+        if tag in RAW_END and not ending and not attributes.endswith("/"):
+            end = RAW_END[tag].search(html, at)
+            at = end.end() if end else len(html)
+        elif hidden:
             hidden = "" if ending and tag == hidden else hidden
         elif tag in HIDDEN:
             hidden = "" if ending or attributes.endswith("/") else tag
