@@ -38,8 +38,9 @@ class TokenIds(dict):
 
     The vocabulary is a ``tokenizers`` JSON file.  A word with its leading space
     is always split from what stands before it, so the ids of a text are those
-    of its space-separated chunks, and frequent chunks are looked up.  Strings
-    that look like special tokens are ordinary text.
+    of its space-separated chunks, and frequent chunks are looked up.  The file's
+    added tokens have their own ids wherever they occur, and the text between them
+    is encoded on its own.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -47,13 +48,19 @@ class TokenIds(dict):
 
         super().__init__()
         with open(tokenizer_file, encoding="utf-8") as source:
-            vocabulary = json.load(source)["model"]["vocab"]
+            contents = json.load(source)
+        vocabulary = contents["model"]["vocab"]
+        self.added = {token["content"]: np.array([token["id"]], "<u4").tobytes()
+                      for token in contents.get("added_tokens", [])}
+        # Longer tokens first, as one may begin with another; without any, nothing matches.
+        tokens = map(re.escape, sorted(self.added, key=len, reverse=True))
+        self.added_token = re.compile(f"({'|'.join(tokens) or '(?!)'})")
         # Printable bytes stand for themselves, the others for code points from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items()
-                 if all(c in byte_of for c in token) and token != "<|endoftext|>"}
+                 if all(c in byte_of for c in token) and token not in self.added}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                           special_tokens={})
 
@@ -67,6 +74,11 @@ class TokenIds(dict):
         return ids
 
     def of_text(self, text: str) -> bytes:
+        # Every other part is an added token.
+        return b"".join(self.added[part] if at % 2 else self.between_added(part)
+                        for at, part in enumerate(self.added_token.split(text)))
+
+    def between_added(self, text: str) -> bytes:
         if ODD_SPACE.search(text):
             return self.encode(text)
         first, *rest = text.split(" ")
