@@ -9,7 +9,7 @@ from html import unescape
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopledger.llm.boosting import BoostedTrees, fit_trees
@@ -44,6 +44,13 @@ TEXT_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "t
 FEATURES = ("frame words", "frame words above", "text words", "text words above", "characters", "link share",
             "characters per element", "depth", "siblings", "place among siblings", "characters of siblings",
             "sentence marks")
+# Elements that belong to the sentences beside them.
+PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
+
+# With fewer marked pages, others are learned too; with fewer blocks, each counts several times.
+LEAST_MARKED = 20
+LEAST_BLOCKS = 200
+
 MONOTONE = [-1, -1, 1, 1, 0, -1, 0, 0, 0, 0, 0, 0]
 
 
@@ -173,32 +180,62 @@ def chosen_texts(blocks: list[Block], texts: list[tuple[int, str]], chance: np.n
     return [text for at, text in texts if kept[at]]
 
 
+def _in_article(blocks: list[Block], features: np.ndarray) -> np.ndarray:
+    """Which blocks stand inside an ``article`` or ``main`` element."""
+    inside = np.zeros(len(blocks), bool)
+    for at, block in enumerate(blocks):
+        inside[at] = block.tag in ("article", "main") or block.parent >= 0 and inside[block.parent]
+    return inside
+
+
+def _like_text(blocks: list[Block], features: np.ndarray) -> np.ndarray:
+    """Which blocks of a page without such elements are named as text or read like it.
+
+    Links are neither.  Sentences read like text, and so do the headings and paragraphs
+    beside them.
+    """
+    prose = [block.characters >= 80 and block.marks > 0 and 3 * block.linked < block.characters for block in blocks]
+    beside = {block.parent for block, long in zip(blocks, prose) if long}
+    named = features[:, 2] + features[:, 3] > [block.tag == "body" for block in blocks]
+    return np.array([2 * block.linked < block.characters
+                     and (long or name or block.parent in beside and block.tag in PARAGRAPHS)
+                     for block, long, name in zip(blocks, prose, named)])
+
+
 def learn_blocks(pages: DataFrame, sample_pages: int = 600) -> BoostedTrees:
     """Trees fitted to the blocks of at most ``sample_pages`` pages that mark their article.
 
     Blocks inside an ``article`` or ``main`` element and in no part that names itself as
-    frame are main text, the page's other blocks are not.  Each page is learned twice,
-    once without the words in its tags and attributes, so that pages without telling
-    names are judged by their text, links, depth and siblings.
+    frame are main text, the page's other blocks are not.  If hardly any page has such an
+    element, pages without one are learned too, by the names and the text of their blocks.
+    Each page is learned twice, once without the words in its tags and attributes, so that
+    pages without telling names are judged by their text, links, depth and siblings.
     """
     marked = F.lower("html").rlike("<(article|main)[\\s>]")
-    # Ids are picked first, so that no task hands over pages that are not in the sample.
-    picked = pages.where(marked).select("page_id").dropna().orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages)
-    sample = pages.select("page_id", "html").join(F.broadcast(picked), "page_id").collect()
+
+    def sample(wanted: Column) -> list[Row]:
+        # Ids are picked first, so that no task hands over pages that are not in the sample.
+        picked = pages.where(wanted).select("page_id").dropna().orderBy(F.xxhash64("page_id"), "page_id").limit(
+            sample_pages)
+        return pages.select("page_id", "html").join(F.broadcast(picked), "page_id").dropna().collect()
+
+    learned = [(row["html"], _in_article) for row in sample(marked)]
+    if len(learned) < LEAST_MARKED:
+        learned += [(row["html"], _like_text) for row in sample(~marked & (F.length("html") > 0))]
     features, labels = [np.array([[1, 1, 0, 0, *[0] * 8], [0, 0, 1, 1, *[0] * 8]], float)], [np.array([0.0, 1.0])]
-    for row in sample:
-        blocks, _ = parse_page(row["html"])
+    for html, is_text in learned:
+        blocks, _ = parse_page(html)
         own = block_features(blocks)
-        inside = np.zeros(len(blocks), bool)
-        for at, block in enumerate(blocks):
-            inside[at] = block.tag in ("article", "main") or block.parent >= 0 and inside[block.parent]
-        main = inside & (own[:, 0] + own[:, 1] == 0)
+        main = is_text(blocks, own) & (own[:, 0] + own[:, 1] == 0)
         with_text = np.array([block.characters > 0 for block in blocks])
         unnamed = own.copy()
         unnamed[:, :4] = 0
         features += [own[with_text], unnamed[with_text]]
         labels += [main[with_text].astype(float)] * 2
-    return fit_trees(np.concatenate(features), np.concatenate(labels), MONOTONE, trees=30, bins=32)
+    # A few blocks are repeated until there are enough of them to be split.
+    times = -(-LEAST_BLOCKS // sum(map(len, labels)))
+    return fit_trees(np.tile(np.concatenate(features), (times, 1)), np.tile(np.concatenate(labels), times), MONOTONE,
+                     trees=30, bins=32)
 
 
 def extract_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
