@@ -1,10 +1,8 @@
-"""Removal of passages that an earlier document has, by relative Lempel-Ziv parsing.
+"""Removal of passages that an earlier document has, by hashes of runs of words.
 
-The corpus is its own reference, indexed in blocks: one block for every anchor, spread
-over the cluster by hash.  A document is parsed greedily into factors that occur in the
-blocks of its anchors.  Whole runs are looked up first; at the ends of a factor, where a
-run agrees with the reference in part only, single windows are.  Factors that earlier
-documents have in at least a window's length are the duplicate spans.
+The corpus is its own reference, spread over the cluster by hash.  Whole runs of windows
+between anchors are looked up first; where runs of the same anchor differ, single windows
+are.  Windows that an earlier document has are the duplicate spans.
 """
 
 from __future__ import annotations
