@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import (decontamination, html_text, language_id, line_dedup, packing,
-                            quality_classifier, quality_rules, simhash, substring_dedup,
-                            suffix_dedup)
+from shopledger.llm import (clustering, decontamination, exact_dedup, html_text, language_id, line_dedup,
+                            packing, quality_classifier, quality_rules, simhash, substring_dedup, suffix_dedup)
 from shopledger.llm.samples import remainder
+from shopledger.llm.storage import stored
 from shopledger.sources.tables import read_table
 
 # Texts with a lower quality score are rejected.
@@ -90,3 +91,23 @@ def byte_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = suffix_dedup.remove_repeats(read_table(spark, "documents", data_dir))
     return rest.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's cluster of 16, its squared distance, and the sums and digest of its cluster."""
+    found, centroids = clustering.cluster_vectors(read_table(spark, "embeddings", data_dir))
+    found = stored(found, "assigned-vectors")
+    digests = spark.createDataFrame(
+        [(at, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+         for at, centroid in enumerate(centroids.tolist())], "cluster int, centroid_sha256 string")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.coalesce(F.sum("cluster_inertia"), F.lit(0)).alias("inertia"))
+    # One row for each of the 16 clusters.
+    about = F.broadcast(sums.join(digests, "cluster").join(F.broadcast(total)))
+    return found.join(about, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that are equal but for A-Z in capitals, and the one that stays."""
+    return exact_dedup.exact_groups(read_table(spark, "documents", data_dir))
