@@ -16,13 +16,13 @@ Other columns pass through unchanged and keep their order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopledger.functions.missing import normalize_missing
-from shopledger.operators.profiling import missing_counts
 
 # Defaults for missing text values, per column.
 TEXT_DEFAULTS = {
@@ -66,9 +66,8 @@ def with_amount(df: DataFrame, quantity: int = DEFAULT_QUANTITY, price: str = "i
     return out.withColumn(name, F.col(price) * F.col("quantity"))
 
 
-def prepare(df: DataFrame) -> DataFrame:
-    """Steps 1-4: normalize missing values, fill, drop."""
-    normalized = normalize_missing(df)
+def _fill_and_drop(normalized: DataFrame) -> DataFrame:
+    """Steps 2-4."""
     filled = fill_missing(normalized, OPTIONAL_NUMERIC_DEFAULTS, optional=True)
     filled = fill_missing(filled, TEXT_DEFAULTS)
     return drop_columns(filled, DROPPED_COLUMNS)
@@ -76,21 +75,34 @@ def prepare(df: DataFrame) -> DataFrame:
 
 def clean_catalog(df: DataFrame, quantity: int = DEFAULT_QUANTITY) -> DataFrame:
     """The whole cleaning as one lazy plan (one shuffle, for the de-duplication)."""
-    return with_amount(prepare(df).distinct(), quantity)
+    return with_amount(_fill_and_drop(normalize_missing(df)).distinct(), quantity)
 
 
 @dataclass
 class CleaningReport:
-    missing_before: DataFrame
-    missing_after: DataFrame
+    missing_before: dict[str, int]
+    missing_after: dict[str, int]
     duplicates_removed: int
     rows_out: int
 
 
-def cleaning_report(raw: DataFrame, cleaned: DataFrame) -> CleaningReport:
-    """Missing values per column before and after, and duplicate rows removed."""
-    before = missing_counts(normalize_missing(raw), alias="missing_count")
-    after = missing_counts(cleaned, alias="missing_count")
-    prepared_rows = prepare(raw).count()
-    rows_out = cleaned.count()
-    return CleaningReport(before, after, prepared_rows - rows_out, rows_out)
+def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df``, and its number of rows and missing values once it has been written."""
+    seen = Observation()
+    missing = [F.count_if(F.col(f"`{name}`").isNull()).alias(f"missing_{name}") for name in df.columns]
+    return df.observe(seen, F.count("*").alias("rows"), *missing), seen
+
+
+def clean_with_report(df: DataFrame, write: Callable[[DataFrame], None],
+                      quantity: int = DEFAULT_QUANTITY) -> tuple[DataFrame, CleaningReport]:
+    """Clean ``df``, hand the result to ``write``, and report what that one pass has seen.
+
+    The report has the missing values per column before and after, and the duplicates removed.
+    """
+    normalized, before = _observed(normalize_missing(df))
+    cleaned, after = _observed(with_amount(_fill_and_drop(normalized).distinct(), quantity))
+    write(cleaned)
+    missing = [{name.removeprefix("missing_"): n for name, n in seen.get.items() if name != "rows"}
+               for seen in (before, after)]
+    rows_out = after.get["rows"]
+    return cleaned, CleaningReport(*missing, before.get["rows"] - rows_out, rows_out)

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from shopledger.functions.dates import parse_text_date
 from shopledger.operators.lines import distinct_lines
 
+
+class AuditError(RuntimeError):
+    """Raised when a table breaks its constraints; it is not stored."""
+
+
 def repeated_keys(lines: DataFrame, key: str = "order_id",
                   alias: str = "number_of_records") -> DataFrame:
     """Keys carried by more than one distinct line, with their line counts.

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions.missing import missing_text_to_null, nan_to_null
+from shopledger.functions.money import as_double, exact_sum, rounded_mean
 from shopledger.operators import cleaning
-from shopledger.operators.cleaning import clean_catalog, cleaning_report
+from shopledger.operators.cleaning import CleaningReport, clean_catalog, clean_with_report
+from shopledger.plans.sql_fragments import rounded_mean as sql_mean
 from shopledger.session import scratch_path
 from shopledger.sources import files
 from shopledger.sources.csv import read_csv, write_csv
@@ -27,27 +30,17 @@ CLEANED_CATALOG_SCHEMA = (
 
 
 def export_clean_catalog(raw: DataFrame, path: str, mode: str = "errorifexists",
-                         report: bool = False, report_path: str | None = None):
-    """Clean the export and write it as a headed CSV folder.
+                         report_path: str | None = None) -> CleaningReport:
+    """Clean the export and write it as a headed CSV folder, in one pass over ``raw``.
 
-    Returns the cleaned frame, or (frame, CleaningReport) with ``report``:
-    missing values per column before and after, and duplicate rows removed.
-    With ``report_path`` the report is also written there as JSON (one
-    entry per column, so it stays small whatever the row count).
+    Returns the missing values per column before and after, and the duplicate rows removed.
+    With ``report_path`` the report is also written there as JSON (one entry per column, so it
+    stays small whatever the row count).
     """
-    cleaned = clean_catalog(raw)
-    write_csv(cleaned, path, mode=mode)
-    if not (report or report_path):
-        return cleaned
-    result = cleaning_report(raw, cleaned)
+    _, report = clean_with_report(raw, lambda cleaned: write_csv(cleaned, path, mode=mode))
     if report_path:
-        before = {r.column_name: r.missing_count for r in result.missing_before.collect()}
-        after = {r.column_name: r.missing_count for r in result.missing_after.collect()}
-        files.write_text(report_path, json.dumps({
-            "missing_before": before, "missing_after": after,
-            "duplicates_removed": result.duplicates_removed, "rows_out": result.rows_out,
-        }, sort_keys=True))
-    return (cleaned, result) if report else cleaned
+        files.write_text(report_path, json.dumps(asdict(report), sort_keys=True))
+    return report
 
 
 def catalog_cleaning(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -176,3 +169,22 @@ def csv_scan(spark: SparkSession, data_dir: str, path: str | None = None) -> Dat
     target = path or scratch_path(spark, "listings-csv")
     write_csv(catalog_listings(spark, data_dir), target)
     return read_csv(spark, target)
+
+
+def catalog_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per top-level category of the cleaned listings: how many, and their mean prices and discount."""
+    cleaned = clean_catalog(catalog_listings(spark, data_dir))
+    means = {"initial_price": "average_initial_price", "final_price": "average_final_price",
+             "discount": "average_discount"}
+    parts = [column for name in means for column in (exact_sum(name).alias(f"sum_{name}"), F.count(name).alias(f"n_{name}"))]
+    grouped = cleaned.groupBy(F.substring_index("categories", " > ", 1).alias("top_category")).agg(
+        F.count("*").alias("listing_count"), *parts)
+    return grouped.select("top_category", "listing_count", *(
+        as_double(rounded_mean(f"sum_{name}", f"n_{name}")).alias(mean) for name, mean in means.items()))
+
+
+CATALOG_PRICE_SUMMARY_SQL = f"""
+SELECT split_part(categories, ' > ', 1) AS top_category, count(*) AS listing_count,
+       {sql_mean('initial_price')} AS average_initial_price, {sql_mean('final_price')} AS average_final_price,
+       {sql_mean('discount')} AS average_discount
+FROM ({CLEAN_CATALOG_PLAN_SQL}) GROUP BY 1"""

@@ -6,7 +6,7 @@ Used by the command line (``python -m shopledger``) and by timing scripts.
 from __future__ import annotations
 
 from shopledger.plans import (approx_reports, catalog_reports, customer_reports, line_queries,
-                              profiling_reports, quality_reports, sales_reports, star_reports,
+                              loyalty_reports, profiling_reports, quality_reports, sales_reports, star_reports,
                               streaming_reports)
 
 REPORTS = {
@@ -97,4 +97,11 @@ REPORTS = {
     "drop_duplicate_rows": catalog_reports.drop_duplicate_rows,
     "clean_catalog": catalog_reports.clean_catalog_plan,
     "csv_scan": catalog_reports.csv_scan,
+    "sales_table_append": star_reports.sales_table_append,
+    "customer_sales_insights": star_reports.customer_sales_insights,
+    "products_bought_together": loyalty_reports.products_bought_together,
+    "customer_cohort_retention": loyalty_reports.customer_cohort_retention,
+    "customer_rfm_scores": loyalty_reports.customer_rfm_scores,
+    "ship_delay_by_mode": sales_reports.ship_delay_by_mode,
+    "catalog_price_summary": catalog_reports.catalog_price_summary,
 }

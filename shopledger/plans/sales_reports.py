@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.dates import parse_text_date
 from shopledger.functions.money import as_double, half_away_round
+from shopledger.functions.money import rounded_mean as exact_mean
 from shopledger.operators.aggregates import (count_above, finish_mean, integer_total_by,
                                              mean_by, mean_parts, monthly_totals,
                                              rounded_total, sum_above, top_groups, total_by)
 from shopledger.operators.lines import distinct_lines
-from shopledger.plans.sql_fragments import (DISTINCT_LINES, ORDER_DATE, exact_sum,
+from shopledger.plans.sql_fragments import (DISTINCT_LINES, ORDER_DATE, SHIP_DATE, exact_sum,
                                             rounded_mean, rounded_sum)
 from shopledger.sources.tables import retail_lines
 
@@ -23,6 +24,7 @@ from shopledger.sources.tables import retail_lines
 CATEGORY_SALES_THRESHOLD = 650000
 REGION_LINE_THRESHOLD = 1100
 LATE_AFTER_DAYS = 30
+SHIPPED_LATE_AFTER_DAYS = 5
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,3 +269,29 @@ SELECT year(d)::INTEGER AS order_year, month(d)::INTEGER AS order_month,
        max(datediff('day', d, CAST(loaded_at AS DATE)))::INTEGER AS max_delay_days
 FROM (SELECT *, {ORDER_DATE} AS d FROM {DISTINCT_LINES}) WHERE d IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2"""
+
+
+def ship_delay_by_mode(spark: SparkSession, data_dir: str, late_after_days: int = SHIPPED_LATE_AFTER_DAYS) -> DataFrame:
+    """Per ship mode and order month: the days from order to shipping, and the lines shipped late.
+
+    Lines without a valid order or ship date are left out.
+    """
+    base = distinct_lines(retail_lines(spark, data_dir), ["ship_mode", "order_date", "ship_date"])
+    ordered = parse_text_date("order_date")
+    delays = base.select("ship_mode", ordered.alias("ordered"),
+                         F.datediff(parse_text_date("ship_date"), ordered).alias("delay")).where("delay is not null")
+    grouped = delays.groupBy("ship_mode", F.year("ordered").alias("order_year"), F.month("ordered").alias("order_month"))
+    found = grouped.agg(F.count("*").alias("line_count"), F.sum("delay").cast("decimal(28,4)").alias("days"),
+                        F.max("delay").alias("max_delay_days"),
+                        F.count_if(F.col("delay") > late_after_days).alias("late_line_count"))
+    return found.select("ship_mode", "order_year", "order_month", "line_count",
+                        as_double(exact_mean("days", "line_count")).alias("average_delay_days"),
+                        "max_delay_days", "late_line_count")
+
+
+SHIP_DELAY_BY_MODE_SQL = f"""
+SELECT ship_mode, year(d)::INTEGER AS order_year, month(d)::INTEGER AS order_month, count(*) AS line_count,
+       {rounded_mean("datediff('day', d, s)")} AS average_delay_days, max(datediff('day', d, s))::INTEGER AS max_delay_days,
+       count(*) FILTER (WHERE datediff('day', d, s) > {SHIPPED_LATE_AFTER_DAYS}) AS late_line_count
+FROM (SELECT *, {ORDER_DATE} AS d, {SHIP_DATE} AS s FROM {DISTINCT_LINES})
+WHERE d IS NOT NULL AND s IS NOT NULL GROUP BY 1, 2, 3"""

@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
-import json
+import logging
+import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions.dates import parse_text_date
+from shopledger.functions.money import as_double, exact_sum
 from shopledger.operators.lines import distinct_lines
-from shopledger.operators.quality import validate_lines
+from shopledger.operators.loads import append_delivery
+from shopledger.operators.quality import AuditError, validate_lines
+from shopledger.operators.ranking import global_rank
 from shopledger.operators.star import (STAR_KEYS, STAR_TEXT_LIMITS, build_star,
                                        customers_dimension, key_and_length_audit,
-                                       order_lines_fact, products_dimension, typed_dates)
+                                       order_lines_fact, products_dimension)
 from shopledger.plans.sql_fragments import DISTINCT_LINES, ORDER_DATE, SHIP_DATE
-from shopledger.session import scratch_path
-from shopledger.sources import files
-from shopledger.sources.storage import check_writable, last_commit, read_versioned, save_table
+from shopledger.plans.sql_fragments import exact_sum as sql_sum
+from shopledger.session import materialize, scratch_path
 from shopledger.sources.tables import LINE_COLUMNS, retail_lines
+from shopledger.sources.warehouse import TableExistsError, create_namespace
+
+logger = logging.getLogger(__name__)
 
-SALES_NAMESPACE = "retail"
 SALES_TABLE = "sales"
 
+# The property of a namespace that names its last complete star build.
+CURRENT_BUILD = "current_build"
+
+# Tasks that write the lines of one bucket.
+WRITERS_PER_BUCKET = 8
+
+
+def _own_name(purpose: str) -> str:
+    return f"{purpose}_{uuid.uuid4().hex[:12]}"
+
 
 def customers_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers dimension built from the flat lines."""
@@ -60,57 +75,56 @@ SELECT row_id, order_id, {ORDER_DATE} AS order_date, {SHIP_DATE} AS ship_date, s
 FROM {DISTINCT_LINES}"""
 
 
-def _star_audit(table_name: str):
-    key, limits = STAR_KEYS[table_name], STAR_TEXT_LIMITS[table_name]
-
-    def audit(written: DataFrame):
-        details = key_and_length_audit(written, key, limits)
-        fatal = details[f"null_{key}"] > 0 or details[f"duplicate_{key}"] > 0
-        return fatal, details
-    return audit
-
+def store_star(lines: DataFrame, namespace: str, root: str, buckets: int | None = None) -> str:
+    """Store customers, products and order_lines for ``namespace`` under ``root``; returns the build's own namespace.
 
-def write_star(lines: DataFrame, root: str, mode: str = "overwrite",
-               namespace: str | None = None) -> dict[str, str]:
-    """Write customers, products and order_lines under ``root``.
+    All three are audited before any is written: null or repeated keys and over-long text stop
+    the build.  Each build has a namespace of its own, and one statement then makes it the
+    current one, so readers see all tables of a build or none, and a build that was stopped or
+    repeated leaves no row twice.
 
-    Each table is written as a new version and audited (null keys, duplicate
-    keys, over-long text) before it is published; a table failing its key
-    audit is never published.  A rerun publishes fresh versions, so a
-    restart after a stop can never leave duplicate rows.
+    Customers and order lines are bucketed by customer_id, so that joining them and grouping by
+    customer needs no shuffle.  The lines of one customer are written by several tasks.
     """
-    def write_one(item):
-        name, df = item
-        table = f"{root.rstrip('/')}/{name}"
-        save_table(df, table, mode=mode, name=name if namespace else None,
-                   namespace=namespace, audit=_star_audit(name))
-        return name, table
-
-    # The three tables are independent Spark jobs; submitting them together
-    # lets the scheduler interleave their tasks.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        return dict(pool.map(write_one, build_star(lines).items()))
-
-
-def table_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """One row per stored table: table_name and row_count.
-
-    The count is the one the pre-publication audit took of the committed
-    version (kept in its commit record), so no table is read again.
-    """
-    counts = []
+    spark = lines.sparkSession
+    tables = {name: materialize(table) for name, table in build_star(lines).items()}
     for name, table in tables.items():
-        record = last_commit(spark, table)
-        rows = (record or {}).get("audit", {}).get("rows")
-        counts.append((name, rows if rows is not None else read_versioned(spark, table).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def star_schema_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Split the flat lines into the star schema, write it, report row counts."""
-    target = root or scratch_path(spark, "star")
-    tables = write_star(retail_lines(spark, data_dir), target, namespace=None)
-    return table_counts(spark, tables)
+        found = key_and_length_audit(table, STAR_KEYS[name], STAR_TEXT_LIMITS[name])
+        if problems := {check: n for check, n in found.items() if check != "rows" and n}:
+            raise AuditError(f"{name} is not fit to be stored: {problems}")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    build = _own_name(namespace)
+    create_namespace(spark, build, root)
+    tables["products"].write.saveAsTable(f"{build}.products")
+    for name in ("customers", "order_lines"):
+        dealt = tables[name].repartition(F.pmod(F.hash("customer_id"), F.lit(buckets)),
+                                         F.pmod(F.hash(STAR_KEYS[name]), F.lit(WRITERS_PER_BUCKET)))
+        dealt.write.bucketBy(buckets, "customer_id").saveAsTable(f"{build}.{name}")
+    create_namespace(spark, namespace, root)
+    spark.sql(f"ALTER DATABASE `{namespace}` SET DBPROPERTIES ('{CURRENT_BUILD}' = '{build}')")
+    return build
+
+
+def current_star(spark: SparkSession, namespace: str) -> str | None:
+    """The namespace that holds the tables of the last complete build, or None."""
+    if not spark.catalog.databaseExists(namespace):
+        return None
+    described = spark.sql(f"DESCRIBE DATABASE EXTENDED `{namespace}`").where("info_name = 'Properties'").first()
+    found = re.search(rf"\({CURRENT_BUILD},(\w+)\)", described["info_value"]) if described else None
+    return found and found[1]
+
+
+def table_counts(spark: SparkSession, build: str) -> DataFrame:
+    """One row per stored table of a build: table_name and row_count."""
+    return reduce(DataFrame.union, [
+        spark.table(f"{build}.{name}").agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in STAR_KEYS])
+
+
+def star_schema_build(spark: SparkSession, data_dir: str, namespace: str = "star",
+                      root: str | None = None) -> DataFrame:
+    """Split the flat lines into the star schema, store it, report row counts."""
+    return table_counts(spark, store_star(retail_lines(spark, data_dir), namespace, root or scratch_path(spark, "star")))
 
 
 STAR_SCHEMA_BUILD_SQL = f"""
@@ -119,9 +133,44 @@ UNION ALL SELECT 'products', count(DISTINCT product_id)::BIGINT FROM retail_line
 UNION ALL SELECT 'order_lines', count(*)::BIGINT FROM {DISTINCT_LINES}"""
 
 
-def typed_sales(lines: DataFrame) -> DataFrame:
-    """Distinct lines with all 22 columns, order and ship dates as real dates."""
-    return typed_dates(distinct_lines(lines, LINE_COLUMNS)).select(*LINE_COLUMNS)
+def customer_insights(spark: SparkSession, build: str) -> DataFrame:
+    """Each customer's name, total, rank, orders and largest sale, from the stored tables of ``build`` alone.
+
+    The tables are bucketed by customer_id, so the lines are neither shuffled to be grouped nor
+    to be joined.  One task reads a customer's lines, and sums them up as it reads.  If a single
+    customer has too many for that, set ``spark.sql.sources.bucketing.enabled`` to false: the same
+    report then sums parts of the buckets and exchanges the sums.
+    """
+    lines, customers = spark.table(f"{build}.order_lines"), spark.table(f"{build}.customers")
+    totals = lines.groupBy("customer_id").agg(
+        exact_sum("sales").alias("total"), F.count_distinct("order_id").alias("total_orders"),
+        F.max("sales").alias("highest_order_value"))
+    named = materialize(totals.join(customers.select("customer_id", "customer_name"), "customer_id", "left"))
+    # Lines without a customer form one more total in the mean.
+    total, n = named.agg(F.sum("total"), F.count("total")).first()
+    above = F.coalesce(F.col("total") * n > F.lit(total), F.lit(False))
+    ranked = global_rank(named.where("customer_id is not null"), "total", "sales_rank")
+    return ranked.select("customer_id", "customer_name", as_double("total").alias("total_sales"), "sales_rank",
+                         "total_orders", "highest_order_value", above.alias("above_average"))
+
+
+def customer_sales_insights(spark: SparkSession, data_dir: str, namespace: str | None = None,
+                            root: str | None = None) -> DataFrame:
+    """Answer the customer questions from the stored star schema, which is built if ``namespace`` has none."""
+    namespace = namespace or _own_name("star")
+    build = current_star(spark, namespace) or store_star(
+        retail_lines(spark, data_dir), namespace, root or scratch_path(spark, "star"))
+    return customer_insights(spark, build)
+
+
+CUSTOMER_SALES_INSIGHTS_SQL = f"""
+WITH t AS (SELECT customer_id, max(customer_name) AS customer_name, {sql_sum('sales')} AS s,
+                  count(DISTINCT order_id) AS total_orders, max(sales) AS highest_order_value
+           FROM {DISTINCT_LINES} GROUP BY customer_id)
+SELECT customer_id, customer_name, s::DOUBLE AS total_sales, rank() OVER (ORDER BY s DESC NULLS LAST) AS sales_rank,
+       total_orders, highest_order_value,
+       coalesce(s * (SELECT count(s) FROM t) > (SELECT sum(s) FROM t), false) AS above_average
+FROM t WHERE customer_id IS NOT NULL"""
 
 
 def unparsed_date_counts(lines: DataFrame) -> dict[str, int]:
@@ -134,46 +183,29 @@ def unparsed_date_counts(lines: DataFrame) -> dict[str, int]:
     return {c: int(row[c]) for c in cols}
 
 
-@dataclass
-class LoadResult:
-    table: str
-    version: str | None
-    unparsed_dates: dict[str, int]
+def load_sales_table(lines: DataFrame, namespace: str, root: str, mode: str = "error") -> dict[str, int]:
+    """Load the raw feed as the typed table ``namespace.sales``; returns the number of dates that are none.
 
+    An existing table is an error, unless ``mode`` is ``append``: then the lines that it does not
+    hold yet are added, so a load that was stopped can be completed.
+    """
+    if mode not in ("error", "append"):
+        raise ValueError("mode must be 'error' or 'append'")
+    folder = create_namespace(lines.sparkSession, namespace, root)
+    table = f"{namespace}.{SALES_TABLE}"
+    if mode == "error" and lines.sparkSession.catalog.tableExists(table):
+        raise TableExistsError(f"{table} exists; mode='append' adds the lines that it lacks")
+    append_delivery(lines, table, f"{folder}/{SALES_TABLE}")
+    return unparsed_date_counts(lines)
 
-def load_sales_table(lines: DataFrame, root: str, name: str = SALES_TABLE,
-                     namespace: str = SALES_NAMESPACE, mode: str = "error") -> LoadResult:
-    """Load the raw feed as the typed sales table ``namespace.name`` under ``root``.
 
-    ``mode='error'`` refuses to touch an existing table; ``overwrite``
-    publishes a new version atomically.  The unparsed-date counts are
-    stored in the commit record (under ``audit``) and returned.
-    """
-    table = f"{root.rstrip('/')}/{namespace}/{name}"
-    if not check_writable(lines.sparkSession, table, mode, name, namespace):
-        return LoadResult(table, None, {})
-    # The count runs as its own job while the table is written; the commit
-    # waits for it, so the record and the data are published together.
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        counting = pool.submit(unparsed_date_counts, lines)
-        version = save_table(typed_sales(lines), table, mode=mode, name=name,
-                             namespace=namespace,
-                             audit=lambda written: (False, {"unparsed_dates": counting.result()}))
-        unparsed = counting.result()
-    return LoadResult(table, version, unparsed)
-
-
-def sales_table_load(spark: SparkSession, data_dir: str, root: str | None = None,
+def sales_table_load(spark: SparkSession, data_dir: str, namespace: str | None = None, root: str | None = None,
                      mode: str = "error") -> DataFrame:
-    """Load the feed into a typed table and return the stored table.
-
-    Without a ``root`` the run gets a folder and a namespace of its own.
-    """
-    target = root or scratch_path(spark, "warehouse")
-    namespace = SALES_NAMESPACE if root else f"{SALES_NAMESPACE}_{uuid.uuid4().hex[:12]}"
-    result = load_sales_table(retail_lines(spark, data_dir), target, namespace=namespace, mode=mode)
-    return spark.read.parquet(result.version) if result.version else read_versioned(
-        spark, result.table)
+    """Load the feed into a typed table, log the dates that could not be parsed, and return the stored table."""
+    namespace = namespace or _own_name("retail")
+    unparsed = load_sales_table(retail_lines(spark, data_dir), namespace, root or scratch_path(spark, "sales"), mode)
+    logger.info("%s: dates that could not be parsed: %s", namespace, unparsed)
+    return spark.table(f"{namespace}.{SALES_TABLE}")
 
 
 SALES_TABLE_LOAD_SQL = f"""
@@ -184,6 +216,31 @@ SELECT row_id, order_id, {ORDER_DATE} AS order_date, {SHIP_DATE} AS ship_date, s
 FROM {DISTINCT_LINES}"""
 
 
+def sales_table_append(spark: SparkSession, data_dir: str, namespace: str | None = None,
+                       root: str | None = None) -> DataFrame:
+    """Add the feed to the stored table ``namespace.sales``, one year of arrivals at a time.
+
+    Returns what each delivery brought and added.
+    """
+    lines = retail_lines(spark, data_dir)
+    namespace = namespace or _own_name("retail")
+    folder = create_namespace(spark, namespace, root or scratch_path(spark, "sales"))
+    years = [row[0] for row in lines.select(F.year("loaded_at").alias("year")).distinct().orderBy("year").collect()]
+    added = []
+    for year in years:
+        begin, end = (F.lit(f"{y:04}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
+        delivery = lines.where((F.col("loaded_at") >= begin) & (F.col("loaded_at") < end))
+        found = append_delivery(delivery, f"{namespace}.{SALES_TABLE}", f"{folder}/{SALES_TABLE}")
+        added.append((year, found.received_rows, found.appended_lines, found.table_lines))
+    return spark.createDataFrame(added, "load_year int, received_rows long, appended_lines long, table_lines long")
+
+
+SALES_TABLE_APPEND_SQL = f"""
+SELECT year(loaded_at)::INTEGER AS load_year, count(*) AS received_rows, count(DISTINCT row_id) AS appended_lines,
+       (sum(count(DISTINCT row_id)) OVER (ORDER BY year(loaded_at)))::BIGINT AS table_lines
+FROM retail_lines GROUP BY year(loaded_at)"""
+
+
 @dataclass
 class ValidationResult:
     clean_table: str
@@ -193,42 +250,26 @@ class ValidationResult:
     quarantined_lines: int
 
 
-def write_validation(lines: DataFrame, root: str, mode: str = "overwrite") -> ValidationResult:
-    """Validate the feed; write clean lines and quarantined lines (with reasons).
+def write_validation(lines: DataFrame, root: str) -> ValidationResult:
+    """Validate the feed; write clean lines and quarantined lines (with reasons) under ``root``.
 
-    Each table is written straight from the feed and shuffles only its own lines;
-    the counts come from the written tables' footers and are also kept as a small
-    JSON report under ``root``.
+    The delivered rows are counted while the clean lines are written.
     """
     spark = lines.sparkSession
-    clean, quarantined = validate_lines(lines, LINE_COLUMNS)
-    clean_table = f"{root.rstrip('/')}/clean_lines"
-    quarantine_table = f"{root.rstrip('/')}/quarantined_lines"
-    bad_rows = quarantined.select("row_id", "order_id", "reasons", *[
-        c for c in LINE_COLUMNS if c not in ("row_id", "order_id")])
-    # Independent jobs.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        clean_job = pool.submit(save_table, clean, clean_table, mode)
-        bad_job = pool.submit(save_table, bad_rows, quarantine_table, mode)
-        delivered_job = pool.submit(lines.count)
-        clean_version, bad_version = clean_job.result(), bad_job.result()
-        delivered = delivered_job.result()
-    n_clean = spark.read.parquet(clean_version).count()
-    n_bad = spark.read.parquet(bad_version).count()
-    result = ValidationResult(clean_table, quarantine_table, delivered - n_clean - n_bad,
-                              n_clean, n_bad)
-    files.write_text(f"{root.rstrip('/')}/_report-{uuid.uuid4().hex[:12]}.json", json.dumps({
-        "repeats_dropped": result.repeats_dropped, "clean_lines": n_clean,
-        "quarantined_lines": n_bad, "clean_version": clean_version,
-        "quarantine_version": bad_version}, sort_keys=True))
-    return result
+    clean_table, quarantine_table = (f"{root.rstrip('/')}/{name}" for name in ("clean_lines", "quarantined_lines"))
+    delivered = Observation()
+    clean, quarantined = validate_lines(lines.observe(delivered, F.count("*").alias("rows")), LINE_COLUMNS)
+    clean.write.parquet(clean_table)
+    quarantined.select("row_id", "order_id", "reasons", *LINE_COLUMNS[2:]).write.parquet(quarantine_table)
+    n_clean, n_bad = (spark.read.parquet(table).count() for table in (clean_table, quarantine_table))
+    return ValidationResult(clean_table, quarantine_table, delivered.get["rows"] - n_clean - n_bad, n_clean, n_bad)
 
 
 def sales_line_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate and quarantine the feed; returns the quarantined lines' reasons."""
-    target = root or scratch_path(spark, "validation")
-    result = write_validation(retail_lines(spark, data_dir), target)
-    return read_versioned(spark, result.quarantine_table).select("row_id", "order_id", "reasons")
+    result = write_validation(retail_lines(spark, data_dir), root or scratch_path(spark, "validation"))
+    logger.info("validation: %s", result)
+    return spark.read.parquet(result.quarantine_table).select("row_id", "order_id", "reasons")
 
 
 SALES_LINE_VALIDATION_SQL = f"""

@@ -18,14 +18,9 @@ from shopledger.sources.tables import LINE_COLUMNS, retail_lines, table_path
 from shopledger.streaming.feed import line_stream
 from shopledger.streaming.ingest import (CUSTOMER_SCHEMA, MONTHLY_SCHEMA, customer_totals_job,
                                          ingest_distinct_lines, monthly_sales_job)
-from shopledger.streaming.update_sink import UpdateSink
+from shopledger.streaming.update_sink import latest_rows
 from shopledger.streaming.upsert import read_dimension, upsert_customers
 
-# Days merged per commit by the one-shot upsert run; the result is the same
-# for any value because the merge is a maximum.
-UPSERT_DAYS_PER_COMMIT = 366
-
-
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_stream(spark, table_path(data_dir, "retail_lines"))
 
@@ -46,8 +41,7 @@ def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-monthly")
     monthly_sales_job(_feed(spark, data_dir), f"{work}/sink",
                       f"{work}/checkpoint").awaitTermination()
-    latest = UpdateSink(f"{work}/sink").read_latest(spark, ["order_year", "order_month"],
-                                                    MONTHLY_SCHEMA)
+    latest = latest_rows(spark, f"{work}/sink", ["order_year", "order_month"], MONTHLY_SCHEMA)
     return latest.select("order_year", "order_month",
                          as_double(half_away_round("sales_sum")).alias("monthly_sales"))
 
@@ -63,7 +57,7 @@ def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-customers")
     customer_totals_job(_feed(spark, data_dir), f"{work}/sink",
                         f"{work}/checkpoint").awaitTermination()
-    latest = UpdateSink(f"{work}/sink").read_latest(spark, ["customer_id"], CUSTOMER_SCHEMA)
+    latest = latest_rows(spark, f"{work}/sink", ["customer_id"], CUSTOMER_SCHEMA)
     return latest.select("customer_id", "line_count",
                          as_double("sales_sum").alias("total_sales"), "last_loaded_at")
 
@@ -74,14 +68,11 @@ SELECT customer_id, count(*)::BIGINT AS line_count,
 FROM {DISTINCT_LINES} WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 
-def customers_dimension_upsert(spark: SparkSession, data_dir: str,
-                               days_per_commit: int = UPSERT_DAYS_PER_COMMIT) -> DataFrame:
+def customers_dimension_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the feed day by day into a stored customers table; return the table."""
-    table = scratch_path(spark, "customers-dim")
-    upsert_customers(retail_lines(spark, data_dir), table, days_per_commit=days_per_commit)
-    return read_dimension(spark, table).select(
-        "customer_id", "customer_name", "segment", "country", "city", "state", "postal_code",
-        "region")
+    table = table or scratch_path(spark, "customers-dim")
+    upsert_customers(retail_lines(spark, data_dir), table)
+    return read_dimension(spark, table)
 
 
 CUSTOMERS_DIMENSION_UPSERT_SQL = """

@@ -42,24 +42,6 @@ def write_text(uri: str, text: str) -> None:
         out.close()
 
 
-def read_text(uri: str) -> str:
-    filesystem, path, jvm = _resolve(uri)
-    source = filesystem.open(path)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
-    finally:
-        source.close()
-
-
-def list_names(uri: str) -> list[str]:
-    """Names of the complete files directly inside a folder (empty if it does not exist)."""
-    filesystem, path, _ = _resolve(uri)
-    if not filesystem.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path)
-                  if status.getLen() > 0 and not status.getPath().getName().startswith("."))
-
-
 def total_bytes(uri: str) -> int:
     """The size of a file or of everything in a folder."""
     filesystem, path, _ = _resolve(uri)

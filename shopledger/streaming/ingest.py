@@ -11,7 +11,7 @@ no line is lost or counted twice.
 * ``ingest_distinct_lines`` appends each new line once to a Parquet sink;
   Spark's file sink commits every batch atomically (exactly once).
 * ``monthly_sales_job`` and ``customer_totals_job`` keep running totals in
-  state and write each batch's changed groups to an ``UpdateSink``.
+  state and write each batch's changed groups to ``update_sink``.
 
 Bounded state (``late_horizon_days``): instead of remembering every row_id
 forever, a watermark on each line's event time -- its order date, or its
@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopledger.functions.dates import parse_text_date
 from shopledger.functions.money import MEASURE_TYPE
 from shopledger.operators.aggregates import order_month_columns
-from shopledger.streaming.update_sink import UpdateSink
+from shopledger.streaming.update_sink import batch_writer
 
 MONTHLY_SCHEMA = "order_year int, order_month int, sales_sum decimal(28,4)"
 CUSTOMER_SCHEMA = ("customer_id string, line_count bigint, sales_sum decimal(28,4), "
@@ -63,7 +63,7 @@ def monthly_sales_job(lines: DataFrame, sink: str, checkpoint: str, once: bool =
     monthly = (distinct_stream(lines).withColumns(order_month_columns())
                .groupBy("order_year", "order_month")
                .agg(F.sum(F.col("sales").cast(MEASURE_TYPE)).alias("sales_sum")))
-    writer = (monthly.writeStream.outputMode("update").foreachBatch(UpdateSink(sink).write_batch)
+    writer = (monthly.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
               .option("checkpointLocation", checkpoint))
     return _start(writer, once)
 
@@ -75,6 +75,6 @@ def customer_totals_job(lines: DataFrame, sink: str, checkpoint: str, once: bool
               .agg(F.count(F.lit(1)).alias("line_count"),
                    F.sum(F.col("sales").cast(MEASURE_TYPE)).alias("sales_sum"),
                    F.max("loaded_at").alias("last_loaded_at")))
-    writer = (totals.writeStream.outputMode("update").foreachBatch(UpdateSink(sink).write_batch)
+    writer = (totals.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
               .option("checkpointLocation", checkpoint))
     return _start(writer, once)

@@ -1,115 +1,28 @@
-"""An idempotent sink for update-mode streaming aggregates.
+"""A table of running totals, fed by a stream in update mode.
 
-Update mode emits, per micro-batch, the groups whose aggregate changed.
-Each batch is written to its own attempt folder and then recorded by a
-commit marker keyed by the batch id::
-
-    <sink>/data/batch_id=<n>/attempt=<id>/...   the rows of one attempt
-    <sink>/_batches/<n>.json                     marker naming the attempt
-
-A batch whose marker exists is skipped when Spark replays it after a
-restart; an attempt without a marker (a crash mid-write) is ignored by
-readers.  The current table is, per key, the row of the newest committed
-batch -- a grouped aggregate, so reading scales with the sink.  Nothing is
-ever deleted or overwritten.
-
-``compact`` folds everything committed so far into a base snapshot::
-
-    <sink>/base/v-<id>/...          newest row per key up to some batch
-    <sink>/_base/<seq>.json         record naming the snapshot and that batch
-
-after which readers combine the newest snapshot with later batches only.
+Every micro-batch brings the groups whose totals changed, and the newest batch of a group has
+its current totals.  A replay after a restart adds the same rows to the same batch, which
+changes no result, so nothing ever needs to be deleted.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.sources import files
-
-
-class UpdateSink:
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    @property
-    def _markers(self) -> str:
-        return f"{self.path}/_batches"
-
-    def committed(self, spark: SparkSession) -> DataFrame | None:
-        """(batch_id, attempt) of every committed batch, or None before the first."""
-        if not files.list_names(self._markers):
-            return None
-        return spark.read.schema("attempt string, batch_id long").json(self._markers)
-
-    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return files.exists(f"{self._markers}/{batch_id}.json")
-
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` function: write once per batch id."""
-        spark = df.sparkSession
-        if self.is_committed(spark, batch_id):
-            return
-        attempt = uuid.uuid4().hex[:16]
-        df.write.mode("errorifexists").parquet(
-            f"{self.path}/data/batch_id={batch_id}/attempt={attempt}")
-        files.write_text(f"{self._markers}/{batch_id}.json",
-                         json.dumps({"attempt": attempt, "batch_id": batch_id}))
-
-    def _base(self) -> dict | None:
-        names = [n for n in files.list_names(f"{self.path}/_base") if n.endswith(".json")]
-        if not names:
-            return None
-        record = json.loads(files.read_text(f"{self.path}/_base/{names[-1]}"))
-        record["seq"] = int(names[-1].split(".")[0])
-        return record
-
-    def read_latest(self, spark: SparkSession, keys: list[str], schema: str) -> DataFrame:
-        """Per key, the values from the newest committed batch.
 
-        ``schema`` is the DDL of the rows written (keys and values).
-        """
-        markers = self.committed(spark)
-        if markers is None:
-            return spark.createDataFrame([], schema)
-        data = (spark.read.schema(f"{schema}, batch_id long, attempt string")
-                .parquet(f"{self.path}/data"))
-        rows = data.join(markers, ["batch_id", "attempt"], "left_semi").drop("attempt")
-        base = self._base()
-        if base is not None:
-            snapshot = spark.read.schema(schema).parquet(base["version"]).withColumn(
-                "batch_id", F.lit(base["through"]).cast("long"))
-            rows = rows.where(F.col("batch_id") > base["through"]).unionByName(snapshot)
-        values = [c for c in spark.createDataFrame([], schema).columns if c not in keys]
-        latest = rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that stores each batch under ``path``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    return write
 
-    def compact(self, spark: SparkSession, keys: list[str], schema: str) -> int | None:
-        """Fold all committed batches into a new base snapshot.
 
-        Returns the last batch id covered, or None when nothing is committed.
-        Safe to run while the stream is stopped; batches committed later are
-        read on top of the snapshot.
-        """
-        markers = self.committed(spark)
-        if markers is None:
-            return None
-        through = markers.agg(F.max("batch_id")).first()[0]
-        latest = self.read_latest(spark, keys, schema)
-        # Only batches up to `through` may enter the snapshot.
-        data = (spark.read.schema(f"{schema}, batch_id long, attempt string")
-                .parquet(f"{self.path}/data"))
-        if data.where(F.col("batch_id") > through).limit(1).count():
-            raise RuntimeError("stop the stream before compacting its sink")
-        version = f"{self.path}/base/v-{uuid.uuid4().hex[:16]}"
-        latest.write.mode("errorifexists").parquet(version)
-        previous = self._base()
-        seq = 1 if previous is None else previous["seq"] + 1
-        files.write_text(f"{self.path}/_base/{seq:09d}.json",
-                         json.dumps({"version": version, "through": through}))
-        return through
+def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """Per key, the values of the newest batch.  ``schema`` is the DDL of the rows written."""
+    rows = spark.read.schema(f"{schema}, batch_id long").parquet(path)
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*keys, "latest.*")

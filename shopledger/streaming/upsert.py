@@ -1,130 +1,57 @@
 """Day-by-day maintenance of the customers dimension.
 
-The feed is taken in batches by calendar date of ``loaded_at``, in date
-order.  Each batch merges into a stored customers table keyed by
-customer_id: new customers are inserted, and for known ones every attribute
-becomes the maximum of the stored and the new value (nulls ignored).
-Because that merge is a maximum, it is associative and idempotent:
-
-* replaying a batch changes nothing;
-* merging several consecutive days in one commit gives exactly the table
-  that merging them one by one would (``days_per_commit``);
-* after all batches the table equals the one-shot dimension.
-
-Storage is merge-on-read.  A commit writes only the batch's own customer
-rows as a new version folder and records the list of live versions and the
-last merged day in one commit record (``sources.storage``); the table is
-the per-key maximum over the listed versions.  A commit therefore costs in
-proportion to its batch, not to the whole dimension.  Every
-``compact_every`` commits the versions are folded into one merged version,
-so reads stay cheap.  A restart resumes at the last merged instant, so lines that arrive
-later on the same day are merged too; a crash mid-write
-publishes nothing, and replaying a batch adds a version that changes no
-maximum.  Each day's lines are selected with a range filter on
-``loaded_at`` that Parquet statistics can prune, since the feed is stored
-in arrival order.
+The feed is taken in batches by calendar date of ``loaded_at``.  Each day's lines become one
+row per customer in a partition of their own, and a customer's attributes are the maxima over
+all days (nulls ignored).  Since a maximum of maxima is the maximum, the table always equals
+the dimension built from all merged days at once, and merging a day again changes nothing.
+A day costs what its lines cost, whatever the table holds.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.operators.star import CUSTOMER_ATTRIBUTES, customers_dimension
-from shopledger.sources.storage import commit, last_commit, new_version_path
-
-
-def _instant(text: str):
-    """A ``timestamp_ntz`` literal (no time zone involved)."""
-    return F.lit(text).cast("timestamp_ntz")
-
-
-def pending_lines(lines: DataFrame, state: dict | None) -> DataFrame:
-    """Lines that arrived at or after the last merged instant.
-
-    Lines of that very instant are merged again, since more of them may have arrived;
-    the maximum makes that harmless.
-    """
-    if state is None:
-        return lines
-    return lines.where(F.col("loaded_at") >= _instant(state["last_instant"]))
-
-
-def pending_days(lines: DataFrame, state: dict | None) -> list[dt.date]:
-    """Calendar days with lines not merged yet, in order (one small list).
-
-    The last merged day is pending only if more of its lines have arrived since.
-    """
-    found = pending_lines(lines, state).groupBy(F.to_date("loaded_at").alias("d")).agg(
-        F.count("*").alias("n")).where("d is not null").orderBy("d").collect()
-    merged = (state["last_batch"], state["lines_at_last_instant"]) if state else None
-    return [row["d"] for row in found if (row["d"].isoformat(), row["n"]) != merged]
-
+from shopledger.operators.star import CUSTOMER_ATTRIBUTES, build_dimension
 
-def merge_dimension(current: DataFrame | None, batch: DataFrame, key: str = "customer_id",
-                    attributes=CUSTOMER_ATTRIBUTES) -> DataFrame:
-    """Stored rows + batch rows -> one row per key with per-attribute maxima."""
-    rows = batch if current is None else current.unionByName(batch)
-    return rows.groupBy(key).agg(*[F.max(a).alias(a) for a in attributes])
+DAY = "loaded_date"
 
 
-def _versions(state: dict | None) -> list[str]:
-    if not state:
-        return []
-    return list(state.get("versions") or [state["version"]])
+def last_merged_day(spark: SparkSession, table: str) -> dt.date | None:
+    """The last day that is merged completely, or None before the first."""
+    try:
+        return spark.read.parquet(f"{table}/merged").agg(F.max(DAY)).first()[0]
+    except AnalysisException:  # nothing merged yet
+        return None
 
 
-def read_dimension(spark, table: str, key: str = "customer_id",
-                   attributes=CUSTOMER_ATTRIBUTES) -> DataFrame:
-    """The stored dimension: per key, the maximum over all live versions."""
-    versions = _versions(last_commit(spark, table))
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {table}")
-    rows = spark.read.parquet(*versions)
-    if len(versions) == 1:
-        return rows.select(key, *attributes)
-    return merge_dimension(None, rows, key, attributes)
+def read_dimension(spark: SparkSession, table: str) -> DataFrame:
+    """One row per customer with the maximum of each attribute over all merged days."""
+    return build_dimension(spark.read.parquet(f"{table}/days"), "customer_id", CUSTOMER_ATTRIBUTES)
 
 
-def upsert_customers(lines: DataFrame, table: str, days_per_commit: int = 1,
-                     max_commits: int | None = None, compact_every: int = 8) -> dict:
-    """Merge every pending day of ``lines`` into the customers table at ``table``.
+def upsert_customers(lines: DataFrame, table: str, until: dt.date | None = None) -> None:
+    """Merge every day of ``lines`` that is not merged yet, up to ``until`` if given.
 
-    Returns a summary: commits made and the last merged day.  Stops after
-    ``max_commits`` commits when given (the next call resumes).
+    The last merged day is merged again, because more of its lines may have arrived.  All
+    pending days are written by one job, each to a partition of its own; the last of them is
+    recorded after that, so a stop in between only means that they are merged again.
     """
     spark = lines.sparkSession
-    state = last_commit(spark, table)
-    last = dt.date.fromisoformat(state["last_batch"]) if state else None
-    pending = pending_lines(lines, state)
-    days = pending_days(lines, state)
-    commits = 0
-    step = max(1, days_per_commit)
-    for start in range(0, len(days), step):
-        if max_commits is not None and commits >= max_commits:
-            break
-        group = days[start:start + step]
-        lo, hi = (_instant(f"{day.isoformat()} 00:00:00")
-                  for day in (group[0], group[-1] + dt.timedelta(days=1)))
-        batch_lines = pending.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
-        # Taken before the merge: a line that arrives meanwhile is seen as new next time.
-        newest = batch_lines.groupBy("loaded_at").count().orderBy(F.desc("loaded_at")).first()
-        version = new_version_path(table)
-        customers_dimension(batch_lines).write.mode("errorifexists").parquet(version)
-        versions = _versions(state) + [version]
-        if len(versions) > compact_every:
-            version = new_version_path(table)
-            merge_dimension(None, spark.read.parquet(*versions)).write.mode(
-                "errorifexists").parquet(version)
-            versions = [version]
-        record = {"versions": versions, "last_batch": group[-1].isoformat(),
-                  "first_batch": group[0].isoformat(),
-                  "last_instant": newest["loaded_at"].isoformat(sep=" "),
-                  "lines_at_last_instant": newest["count"]}
-        record["seq"] = commit(spark, table, record, previous=state, known=True)
-        state = record
-        last = group[-1]
-        commits += 1
-    return {"commits": commits, "last_batch": last.isoformat() if last else None}
+    last = last_merged_day(spark, table)
+    pending = lines
+    if last:
+        pending = pending.where(F.col("loaded_at") >= F.lit(str(last)).cast("timestamp_ntz"))
+    if until:
+        pending = pending.where(F.col("loaded_at") < F.lit(str(until + dt.timedelta(days=1))).cast("timestamp_ntz"))
+    pending = pending.withColumn(DAY, F.to_date("loaded_at"))
+    newest = pending.agg(F.max(DAY)).first()[0]
+    if newest is None:
+        return
+    merged = pending.where("customer_id is not null").groupBy(DAY, "customer_id").agg(
+        *(F.max(name).alias(name) for name in CUSTOMER_ATTRIBUTES))
+    merged.repartition(DAY).write.mode("append").partitionBy(DAY).parquet(f"{table}/days")
+    spark.createDataFrame([(newest,)], f"{DAY} date").write.mode("append").parquet(f"{table}/merged")

@@ -41,7 +41,7 @@ def test_high_rated_excludes_boundary_and_missing(spark, tiny, tmp_path):
 
 def test_duplicates_appear_only_after_filling(spark, tiny):
     assert profiling.duplicate_count(tiny).first()[0] == 0
-    assert profiling.duplicate_count(cleaning.prepare(tiny)).first()[0] == 1
+    assert clean_catalog(tiny).count() == tiny.count() - 1
 
 
 def test_clean_catalog(tiny):
@@ -65,17 +65,15 @@ def test_optional_discount_required_videos(spark, tiny):
 def test_export_round_trip(spark, tiny):
     import json
     target = os.path.join(tempfile.mkdtemp(prefix="sl-out-"), "clean")
-    cleaned, report = export_clean_catalog(tiny, target, report=True,
-                                           report_path=target + "_report.json")
+    report = export_clean_catalog(tiny, target, report_path=target + "_report.json")
     with open(target + "_report.json") as fh:
         saved = json.load(fh)
     assert saved["duplicates_removed"] == 1 and saved["missing_before"]["videos"] == 2
     back = read_csv(spark, target)
     assert sorted(map(tuple, back.collect()), key=repr) == \
-           sorted(map(tuple, cleaned.collect()), key=repr)
+           sorted(map(tuple, clean_catalog(tiny).collect()), key=repr)
     assert report.duplicates_removed == 1 and report.rows_out == 3
-    after = {r.column_name: r.missing_count for r in report.missing_after.collect()}
-    assert after["seller_name"] == 0 and after["discount"] == 0
+    assert report.missing_after["seller_name"] == 0 and report.missing_after["discount"] == 0
 
 
 def test_csv_scan_round_trips_the_export(spark, sf_small):

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from fixtures import full_line, tiny_lines
 from shopledger.operators.star import customers_dimension
-from shopledger.sources.storage import last_commit
 from shopledger.sources.tables import LINE_SCHEMA_DDL
 from shopledger.streaming.feed import line_stream
 from shopledger.streaming.ingest import (CUSTOMER_SCHEMA, MONTHLY_SCHEMA, customer_totals_job,
                                          ingest_distinct_lines, monthly_sales_job)
-from shopledger.streaming.update_sink import UpdateSink
-from shopledger.streaming.upsert import read_dimension, upsert_customers
+from shopledger.streaming.update_sink import batch_writer, latest_rows
+from shopledger.streaming.upsert import last_merged_day, read_dimension, upsert_customers
 
 
 def _rows():
@@ -72,35 +71,33 @@ def test_monthly_and_customer_totals_across_restart(spark, work):
     feed = os.path.join(work, "feed")
     deliveries = _rows()
     _deliver(spark, feed, deliveries[0])
-    monthly = UpdateSink(os.path.join(work, "monthly"))
-    totals = UpdateSink(os.path.join(work, "totals"))
+    monthly, totals = (os.path.join(work, name) for name in ("monthly", "totals"))
     for step in range(2):
         if step == 1:
             _deliver(spark, feed, deliveries[1])
             _deliver(spark, feed, deliveries[2])
-        monthly_sales_job(line_stream(spark, feed, max_files_per_trigger=1), monthly.path,
+        monthly_sales_job(line_stream(spark, feed, max_files_per_trigger=1), monthly,
                           os.path.join(work, "ck-m")).awaitTermination()
-        customer_totals_job(line_stream(spark, feed, max_files_per_trigger=1), totals.path,
+        customer_totals_job(line_stream(spark, feed, max_files_per_trigger=1), totals,
                             os.path.join(work, "ck-c")).awaitTermination()
     months = {(r.order_year, r.order_month): float(r.sales_sum) for r in
-              monthly.read_latest(spark, ["order_year", "order_month"], MONTHLY_SCHEMA).collect()}
+              latest_rows(spark, monthly, ["order_year", "order_month"], MONTHLY_SCHEMA).collect()}
     assert months[(2016, 11)] == 1255.5 and months[(2017, 6)] == 2500.0
     assert sum(months.values()) == 5055.5
     got = {r.customer_id: (r.line_count, float(r.sales_sum)) for r in
-           totals.read_latest(spark, ["customer_id"], CUSTOMER_SCHEMA).collect()}
+           latest_rows(spark, totals, ["customer_id"], CUSTOMER_SCHEMA).collect()}
     assert got == {"C1": (4, 2055.5), "C2": (2, 2000.0), "C3": (1, 500.0), "C4": (1, 500.0),
                    "C5": (2, 0.0)}
 
 
-def test_update_sink_ignores_replayed_batch(spark, work):
-    sink = UpdateSink(os.path.join(work, "s"))
-    batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    sink.write_batch(batch, 0)
-    sink.write_batch(batch, 0)  # replay after a restart
-    sink.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
-    got = {r.k: r.v for r in sink.read_latest(spark, ["k"], "k string, v int").collect()}
-    assert got == {"a": 5, "b": 2}
-    assert spark.read.parquet(os.path.join(sink.path, "data")).count() == 3
+def test_a_replayed_batch_changes_nothing(spark, work):
+    write, schema = batch_writer(work), "k string, v int"
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    write(batch.where("k = 'a'"), 0)  # as a stop in the middle of a write may leave it
+    write(batch, 0)
+    write(spark.createDataFrame([("a", 5)], schema), 1)
+    write(batch, 0)  # replayed after a restart
+    assert {r.k: r.v for r in latest_rows(spark, work, ["k"], schema).collect()} == {"a": 5, "b": 2}
 
 
 def test_upsert_resumes_and_matches_one_shot(spark, work):
@@ -110,60 +107,32 @@ def test_upsert_resumes_and_matches_one_shot(spark, work):
         "loaded_at", F.col("loaded_at") + F.make_dt_interval(F.col("row_id") % 4))
     days = sorted(r.d for r in lines.select(F.to_date("loaded_at").alias("d")).distinct().collect())
     table = os.path.join(work, "customers")
-    first = upsert_customers(lines, table, max_commits=2)
-    assert first["commits"] == 2 and last_commit(spark, table)["last_batch"] == str(days[1])
-    resumed = upsert_customers(lines, table)
-    assert resumed["commits"] == len(days) - 2
-    assert last_commit(spark, table)["last_batch"] == str(days[-1])
-    again = upsert_customers(lines, table)  # nothing pending: no change
-    assert again["commits"] == 0
-    want = customers_dimension(lines)
-    got = read_dimension(spark, table)
+    upsert_customers(lines, table, until=days[1])
+    assert last_merged_day(spark, table) == days[1]
+    partitions = {r[0] for r in spark.read.parquet(f"{table}/days").select("loaded_date").distinct().collect()}
+    assert partitions == set(days[:2])  # one for each merged day
+    upsert_customers(lines, table)
+    upsert_customers(lines, table)  # merges the last day again, which changes nothing
+    assert last_merged_day(spark, table) == days[-1]
+    want, got = customers_dimension(lines), read_dimension(spark, table)
     assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
-    grouped = os.path.join(work, "customers-grouped")
-    upsert_customers(lines, grouped, days_per_commit=30)
-    assert read_dimension(spark, grouped).exceptAll(got).count() == 0
-    compacted = os.path.join(work, "customers-compacted")
-    upsert_customers(lines, compacted, compact_every=2)
-    assert len(last_commit(spark, compacted)["versions"]) <= 2
-    assert read_dimension(spark, compacted).exceptAll(got).count() == 0
-
-
-def test_update_sink_compaction_keeps_the_latest_rows(spark, work):
-    sink = UpdateSink(os.path.join(work, "s"))
-    schema = "k string, v int"
-    sink.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
-    sink.write_batch(spark.createDataFrame([("a", 5)], schema), 1)
-    assert sink.compact(spark, ["k"], schema) == 1
-    sink.write_batch(spark.createDataFrame([("b", 7), ("c", 3)], schema), 2)
-    got = {r.k: r.v for r in sink.read_latest(spark, ["k"], schema).collect()}
-    assert got == {"a": 5, "b": 7, "c": 3}
-    assert sink.compact(spark, ["k"], schema) == 2
-    got = {r.k: r.v for r in sink.read_latest(spark, ["k"], schema).collect()}
-    assert got == {"a": 5, "b": 7, "c": 3}
 
 
-def test_lines_arriving_later_on_a_merged_day_are_merged(spark, work):
-    # Order lines made up for the test.
-    def feed(*rows):
-        return spark.createDataFrame([(i, c, c) for i, c, _ in rows], "row_id long, customer_id string, customer_name string") \
-            .join(spark.createDataFrame([(i, t) for i, _, t in rows], "row_id long, t string"), "row_id") \
-            .selectExpr("*", "cast(t as timestamp_ntz) loaded_at", *(f"cast(null as {k}) {c}" for c, k in (
-                ("segment", "string"), ("country", "string"), ("city", "string"), ("state", "string"),
-                ("postal_code", "int"), ("region", "string"))))
+def test_a_stopped_merge_is_taken_up_again(spark, work):
+    lines = spark.createDataFrame([r for part in _rows() for r in part], LINE_SCHEMA_DDL)
+    table = os.path.join(work, "customers")
+    # As a stop before the record leaves it: some rows of a later day, and no day recorded.
+    customers_dimension(lines.where("customer_id = 'C2'")).withColumn("loaded_date", F.lit(dt.date(2018, 6, 1))).write.partitionBy(
+        "loaded_date").parquet(f"{table}/days")
+    upsert_customers(lines, table)
+    assert read_dimension(spark, table).exceptAll(customers_dimension(lines)).count() == 0
+    assert read_dimension(spark, table).count() == customers_dimension(lines).count()
 
+
+def test_lines_arriving_later_on_a_merged_day_are_merged(spark, work):
+    lines = spark.createDataFrame(tiny_lines(), LINE_SCHEMA_DDL)  # all of one day
     table = os.path.join(work, "dimension")
-    first, second, third = (1, "C1", "2016-01-05 09:00:00"), (2, "C2", "2016-01-05 15:00:00"), (3, "C3", "2016-01-05 15:00:00")
-    upsert_customers(feed(first), table)
-    upsert_customers(feed(first, second), table)
-    upsert_customers(feed(first, second, third), table)
-    assert {r.customer_id for r in read_dimension(spark, table).collect()} == {"C1", "C2", "C3"}
-    assert upsert_customers(feed(first, second, third), table)["commits"] == 0
-
-
-def test_an_empty_marker_does_not_hide_a_batch(spark, work):
-    sink = UpdateSink(os.path.join(work, "sink"))
-    os.makedirs(os.path.join(work, "sink", "_batches"))
-    open(os.path.join(work, "sink", "_batches", "0.json"), "w").close()  # as a stop mid-write leaves it
-    sink.write_batch(spark.createDataFrame([("a", 1)], "k string, v long"), 0)
-    assert [tuple(r) for r in sink.read_latest(spark, ["k"], "k string, v long").collect()] == [("a", 1)]
+    upsert_customers(lines.where("customer_id = 'C1'"), table)
+    upsert_customers(lines, table)
+    upsert_customers(lines.limit(0), table)
+    assert {r.customer_id for r in read_dimension(spark, table).collect()} == {"C1", "C2", "C3", "C4", "C5"}
