@@ -15,12 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
+WORD_CHARACTER = re.compile(r"[^\W\d_]")
 
 # Bytes coded at once; memory, not the result, depends on it.
 CODED_TOGETHER = 1 << 20
 
 
+def has_letter(text: str) -> bool:
+    """Whether there is a Unicode letter; numerals such as fractions are none."""
+    return any(match[0].isalpha() for match in WORD_CHARACTER.finditer(text))
+
+
 @dataclass
 class ContextTrees:
     """Code lengths of every symbol after every context, one column for each language.
@@ -142,7 +147,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = shared.value
         for batch in batches:
-            texts = [text if text and LETTER.search(text) else None
+            texts = [text if text and has_letter(text) else None
                      for text in batch["text"].to_pylist()]
             languages, scores = ["und"] * len(texts), np.zeros(len(texts))
             known = [at for at, text in enumerate(texts) if text]
