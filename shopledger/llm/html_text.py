@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shopledger.llm.boosting import BoostedTrees, fit_trees
 
-MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>)""",
-                    re.DOTALL)
+# A quote opens a value only right after "=".  A tag that never ends takes the rest of the page.
+MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)"""
+                    r"""((?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z))""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -115,7 +116,7 @@ def parse_page(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
         elif tag == "a":
             links = max(0, links - 1) if ending else 1
         elif tag in VOID:
-            pieces.append(" ")
+            pieces.append(" " if tag in ("br", "hr") else "")
         elif not tag or tag in INLINE:
             continue
         elif ending:
