@@ -13,6 +13,7 @@ from shopledger.operators import profiling
 from shopledger.operators.aggregates import monthly_totals, order_month_columns
 from shopledger.operators.lines import distinct_lines
 from shopledger.operators.quality import validate_lines
+from shopledger.operators.loads import typed_sales
 from shopledger.plans import customer_reports, sales_reports, star_reports
 from shopledger.sources.tables import LINE_COLUMNS, catalog_listings, retail_lines
 
@@ -42,7 +43,7 @@ def test_category_months_add_up_to_months(spark, odd_dir):
 
 def test_typed_load_keeps_lines_and_sums(spark, odd_dir):
     lines = retail_lines(spark, odd_dir)
-    typed = star_reports.typed_sales(lines)
+    typed = typed_sales(lines)
     assert typed.count() == lines.select("row_id").distinct().count()
     for c in ("sales", "profit"):
         assert _exact_total(typed, c) == _exact_total(distinct_lines(lines, [c]), c)
