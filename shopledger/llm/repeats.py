@@ -50,27 +50,30 @@ def window_hashes(values: np.ndarray, window: int) -> np.ndarray:
 
 
 def anchored_runs(values: np.ndarray, gram: int, window: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``start, windows, anchor, content`` of the runs of windows that share an anchor.
+    """``start, windows, before, anchor, content`` of the runs of windows that share an anchor.
 
-    ``content`` is a hash of all that the run's windows cover.
+    ``before`` counts the numbers between ``start`` and the anchor; ``content`` is a hash of
+    all that the run's windows cover.
     """
     for part in range(0, len(values) - window + 1, HASHED_TOGETHER):
         own = values[part:part + HASHED_TOGETHER + window - 1]
         n, grams = len(own) - window + 1, window_hashes(own, gram)
-        least, width, reach = grams, window - gram + 1, 1
+        # The low bits hold the place, so that the least value is the leftmost least gram.
+        low_bits = np.uint64((1 << len(grams).bit_length()) - 1)
+        least = grams & ~low_bits | np.arange(len(grams), dtype=np.uint64)
+        width, reach = window - gram + 1, 1
         while 2 * reach <= width:
             least = np.minimum(least[:-reach], least[reach:])
             reach *= 2
-        least = np.minimum(least[:n], least[width - reach:][:n])
-        # The leftmost least gram changes with its value, and after the window that it begins.
-        changed = (least[1:] != least[:-1]) | (grams[:n - 1] == least[:-1])
-        starts = np.concatenate([[0], np.flatnonzero(changed) + 1])
+        places = (np.minimum(least[:n], least[width - reach:][:n]) & low_bits).astype(np.int64)
+        starts = np.concatenate([[0], np.flatnonzero(np.diff(places)) + 1])
         ends = np.concatenate([starts[1:], [n]])
-        yield part + starts, ends - starts, least[starts], span_hashes(own, starts, ends - 1 + window)
+        anchors = places[starts]
+        yield part + starts, ends - starts, anchors - starts, grams[anchors], span_hashes(own, starts, ends - 1 + window)
 
 
 def document_runs(docs: DataFrame, values_of: Values, gram: int, window: int) -> DataFrame:
-    """``doc_id, start, windows, anchor, content`` for the runs of every whole text."""
+    """``doc_id, start, windows, before, anchor, content`` for the runs of every whole text."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,40 +86,15 @@ def document_runs(docs: DataFrame, values_of: Values, gram: int, window: int) ->
                         owners.append(np.full(len(runs[0]), row))
                         found.append(runs)
                 if found:
-                    start, windows, anchor, content = map(np.concatenate, zip(*found))
+                    start, windows, before, anchor, content = map(np.concatenate, zip(*found))
                     yield pa.RecordBatch.from_arrays(
                         [part["doc_id"].take(pa.array(np.concatenate(owners))), pa.array(start.astype(np.int32)),
-                         pa.array(windows.astype(np.int32)), pa.array(anchor.view(np.int64)),
-                         pa.array(content.view(np.int64))],
-                        ["doc_id", "start", "windows", "anchor", "content"])
+                         pa.array(windows.astype(np.int32)), pa.array(before.astype(np.int32)),
+                         pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
+                        ["doc_id", "start", "windows", "before", "anchor", "content"])
 
     return docs.select("doc_id", "text").dropna().mapInArrow(
-        cut, f"doc_id {kind}, start int, windows int, anchor long, content long")
-
-
-def string_windows(strings: DataFrame, window: int) -> DataFrame:
-    """``doc_id, start, times, hash`` of every window in ``strings`` (``doc_id, start, times, string``).
-
-    ``start`` is where a string or a window begins in its text.
-    """
-    kind = strings.schema["doc_id"].dataType.simpleString()
-
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                hashes = [np.concatenate([window_hashes(values[i:i + HASHED_TOGETHER + window - 1], window)
-                                          for i in range(0, len(values) - window + 1, HASHED_TOGETHER)])
-                          for values in (np.frombuffer(text, np.uint8) for text in part["string"].to_pylist())]
-                own = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(found) for found in hashes])
-                start = part["start"].to_numpy()[own] + np.concatenate([np.arange(len(found)) for found in hashes])
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(own)), pa.array(start.astype(np.int32)),
-                     part["times"].take(pa.array(own)), pa.array(np.concatenate(hashes).view(np.int64))],
-                    ["doc_id", "start", "times", "hash"])
-
-    return strings.select("doc_id", "start", "times", "string").mapInArrow(
-        unfold, f"doc_id {kind}, start int, times long, hash long")
+        cut, f"doc_id {kind}, start int, windows int, before int, anchor long, content long")
 
 
 def single_windows(docs: DataFrame, runs: DataFrame, values_of: Values, window: int) -> DataFrame:

@@ -1,16 +1,20 @@
 """Removal of byte strings that occur more than once, by a distributed sort of text suffixes.
 
-Only suffixes that start a run of windows with a shared anchor can begin a repeat.  Each
-task sorts its suffixes and front-codes them: an entry holds the length of the prefix it
-shares with the entry before, and the rest.  Front-coded runs are exchanged and combined
-by loser trees, which compare two suffixes only beyond the prefix that both are known to
-share with the last one out.  Where suffixes agree in part only, at the ends of a repeat,
-single windows are compared.
+All windows of a text are cut into runs by their anchor, and equal windows have equal anchors.
+A run is sorted as the suffix that begins at its anchor, followed by what stands before the
+anchor.  Each task sorts its suffixes and front-codes them: an entry holds the length of the
+prefix it shares with the entry before, and the rest.  Front-coded runs are exchanged and
+combined by loser trees, which compare two suffixes only beyond the prefix that both are known
+to share with the last one out.  The merge thereby knows the common prefix of all neighbours,
+which tells how far behind an anchor suffixes agree; where they also agree far enough before
+it, a window is repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -18,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.repeats import document_runs, remaining, string_windows
+from shopledger.llm.repeats import FACTOR, document_runs, remaining, window_hashes
 from shopledger.llm.storage import stored
 
 # Bytes of suffixes that a task sorts at once.
 SORTED_TOGETHER = 32 << 20
 
-# Suffixes that one task merges.
+# Suffixes that one task merges.  Of anchors with more, single windows are merged by their hash.
 MERGED_TOGETHER = 50_000
 
 
@@ -56,8 +60,11 @@ def front_coded(ordered: list[bytes]) -> tuple[list[int], list[bytes]]:
     return shared, [text[n:] for text, n in zip(ordered, shared)]
 
 
-def merged(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int, bytes, bool]]:
-    """Merge front-coded sorted runs: ``(run, entry, string, equal to the one before)`` in order.
+def merged(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int, bytes, int, bool]]:
+    """Merge front-coded sorted runs into one order.
+
+    Yields ``run, entry, string, shared, equal``: the length of the prefix that the string
+    shares with the one before, and whether they are equal.
 
     The inner nodes of the loser tree keep the loser of their last match.  Every string
     still in the tree has a known common prefix with the last one out.  The longer one
@@ -87,7 +94,7 @@ def merged(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int
     winner, last = winners[1], None
     while not ended[winner]:
         equal = last is not None and known[winner] == len(current[winner]) == last
-        yield winner, at[winner], current[winner], equal
+        yield winner, at[winner], current[winner], known[winner], equal
         last = len(current[winner])
         at[winner] += 1
         shared, tails = runs[winner]
@@ -102,108 +109,142 @@ def merged(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int
             node //= 2
 
 
+def repeated_parts(strings: list[bytes], shared: np.ndarray, before: np.ndarray, windows: np.ndarray,
+                   window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that several of the sorted, different ``strings`` have, as ``string, first, count``.
+
+    A string holds the text from its anchor on, the ``before`` bytes that precede the anchor and
+    that number as one byte.  ``shared`` is its common prefix with the string before it.
+    Windows are counted from the string's first.
+    """
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    ends = np.cumsum([len(string) for string in strings]) - 1
+    hashes = np.zeros(len(strings), np.uint64)
+    repeated = np.zeros((len(strings), before.max(initial=0) + 3), bool)
+    behind = np.append(shared[1:], 0)
+    for reach in range(before.max(initial=-1) + 1):
+        # Windows that begin ``reach`` bytes before the anchor; the hash covers those bytes.
+        if reach:
+            hashes = (hashes ^ data[ends - np.minimum(reach, ends)]) * np.uint64(FACTOR)
+            hashes ^= hashes >> np.uint64(32)
+        rest = window - reach
+        own = np.flatnonzero((before >= reach) & (before - windows < reach) & (np.maximum(shared, behind) >= rest))
+        # Neighbours with a long enough common prefix form a block.
+        blocks = np.cumsum(shared < rest)[own].astype(np.uint64)
+        _, key, times = np.unique(hashes[own] ^ blocks * np.uint64(0x9E3779B97F4A7C15),
+                                  return_inverse=True, return_counts=True)
+        own = own[times[key] > 1]
+        repeated[own, before[own] - reach + 1] = True
+    edges = np.diff(repeated.astype(np.int8), axis=1)
+    string, first = np.nonzero(edges == 1)
+    return string, first, np.nonzero(edges == -1)[1] - first
+
+
 def sorted_suffixes(docs: DataFrame, runs: DataFrame, window: int, buckets: int) -> DataFrame:
     """Front-coded sorted suffixes of ``runs``, one row for each task and bucket.
 
-    A suffix ends with its run's last window.  Equal suffixes of a task are one entry with
-    the first one's place and their number, so a string that very many documents have
-    reaches the merge once a task.  The other places follow in rows of bucket -1.
+    Equal suffixes of a task are one entry with the first one's place and their number, so a
+    string that very many documents have reaches the merge once a task.  The other places are
+    known to be repeated and follow in rows without suffixes.  Runs without a bucket are of
+    crowded anchors; each of their windows is an entry, in the bucket of its hash.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     wanted = runs.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "windows", "anchor", "content")).alias("runs"))
-    names = ["bucket", "shared", "tails", "doc_id", "start", "windows", "anchor", "times"]
+        F.sort_array(F.collect_list(F.struct("start", "windows", "before", "bucket"))).alias("runs"))
+    names = ["bucket", "shared", "tails", "doc_id", "start", "windows", "before", "times"]
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes: dict[tuple[int, bytes], list[tuple]] = {}
         size = 0
 
         def entries(id_type: pa.DataType) -> pa.RecordBatch:
-            rows, known, bucket = [], [], None
-            texts: list[bytes] = []
-            places: list[tuple] = []
-
-            def end_bucket() -> None:
-                if texts:
-                    rows.append((bucket, *front_coded(texts), *map(list, zip(*places))))
-                texts.clear()
-                places.clear()
-
-            for (own_bucket, text), found in sorted(suffixes.items()):
-                if own_bucket != bucket:
-                    end_bucket()
-                    bucket = own_bucket
-                texts.append(text)
-                places.append((*found[0], len(found)))
-                known += [(*place, len(found)) for place in found[1:]]
-            end_bucket()
+            known = [(*place, len(found)) for found in suffixes.values() for place in found[1:]]
+            single: dict[tuple[int, bytes], list] = {}
+            for (bucket, text), found in suffixes.items():
+                if bucket < 0:
+                    doc_id, start, _, before = found[0]
+                    # The windows in the order of the text.
+                    data = text[-1 - before:-1] + text[:-1 - before]
+                    for at, value in enumerate(window_hashes(np.frombuffer(data, np.uint8), window).tolist()):
+                        key = value % buckets, value.to_bytes(8)
+                        if key in single:
+                            single[key][4] += len(found)
+                            known.append((doc_id, start + at, 1, -1, 2))
+                        else:
+                            single[key] = [doc_id, start + at, 1, -1, len(found)]
+            ordered = sorted([*((key, (*found[0], len(found))) for key, found in suffixes.items() if key[0] >= 0),
+                              *single.items()], key=itemgetter(0))
+            rows = [(bucket, *front_coded([key[1] for key, _ in own]), *map(list, zip(*(place for _, place in own))))
+                    for bucket, own in ((bucket, list(own)) for bucket, own
+                                        in groupby(ordered, key=lambda entry: entry[0][0]))]
             if known:
-                rows.append((-1, [], [], *map(list, zip(*known))))
+                rows.append((hash(known[0][:2]) % buckets, [], [], *map(list, zip(*known))))
             types = [pa.int32(), pa.list_(pa.int32()), pa.list_(pa.binary()), pa.list_(id_type), pa.list_(pa.int32()),
-                     pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                     pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64())]
             return pa.RecordBatch.from_arrays([pa.array(column, type_) for column, type_ in zip(zip(*rows), types)],
                                               names)
 
         for batch in batches:
+            id_type = batch["doc_id"].type
             for doc_id, text, runs in zip(*(column.to_pylist() for column in batch.columns)):
-                data = text.encode()
-                for run in runs:
-                    start, windows = run["start"], run["windows"]
-                    suffix = data[start:start + windows + window - 1]
-                    suffixes.setdefault((run["content"] % buckets, suffix), []).append(
-                        (doc_id, start, windows, run["anchor"]))
+                data = (text or "").encode()
+                for run in runs or ():
+                    start, windows, before, bucket = run.values()
+                    anchor = start + before
+                    suffix = data[anchor:start + windows + window - 1] + data[start:anchor] + bytes([before])
+                    suffixes.setdefault((bucket, suffix), []).append((doc_id, start, windows, before))
                     size += len(suffix)
                 if size >= SORTED_TOGETHER:
-                    yield entries(batch["doc_id"].type)
+                    yield entries(id_type)
                     suffixes.clear()
                     size = 0
-            id_type = batch["doc_id"].type
         if suffixes:
             yield entries(id_type)
 
-    return docs.select("doc_id", "text").dropna().join(wanted, "doc_id").mapInArrow(
+    # The same rows and columns as in ``remaining``, so that Spark shuffles the texts once for both.
+    return docs.select("doc_id", F.col("text").cast("string")).join(wanted, "doc_id", "left").mapInArrow(
         sort, f"bucket int, shared array<int>, tails array<binary>, doc_id array<{kind}>, start array<int>, "
-              "windows array<int>, anchor array<long>, times array<long>")
+              "windows array<int>, before array<int>, times array<long>")
 
 
 def repeated_windows(docs: DataFrame, window: int = 200, gram: int = 32) -> DataFrame:
     """``doc_id, start, windows``: runs of ``window``-byte strings that occur anywhere else."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    runs = stored(document_runs(docs, _values, gram, window), "byte-runs")
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1")
-    candidates = runs.join(shared, "anchor", "left_semi")
+    runs = stored(document_runs(docs.where("doc_id is not null"), _values, gram, window), "byte-runs")
     buckets = 1 + runs.count() // MERGED_TOGETHER
-    suffixes = stored(sorted_suffixes(docs, candidates, window, buckets), "sorted-suffixes")
+    shared = runs.groupBy("anchor").agg(
+        F.count("*").alias("runs"), (F.min("content") < F.max("content")).alias("differ")).where("runs > 1")
+    crowded = F.col("differ") & (F.col("runs") > MERGED_TOGETHER)
+    candidates = runs.join(shared, "anchor").select(
+        "doc_id", "start", "windows", "before",
+        F.when(crowded, -1).otherwise(F.pmod("anchor", F.lit(buckets))).cast("int").alias("bucket"))
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
-        places = [list(zip(*(row[name] for name in ("doc_id", "start", "windows", "anchor", "times"))))
+        places = [list(zip(*(row[name] for name in ("doc_id", "start", "windows", "before", "times"))))
                   for row in group.to_dict("records")]
-        found: list[list] = []
-        first = 0
-        for run, entry, string, equal in merged([(list(shared), list(tails)) for shared, tails
-                                         in zip(group["shared"], group["tails"])]):
+        whole = [place[:3] for own, tails in zip(places, group["tails"]) if not len(tails) for place in own]
+        strings: list[bytes] = []
+        prefixes: list[int] = []
+        found: list[list[tuple]] = []
+        for run, entry, string, prefix, equal in merged([(list(shared), list(tails)) for shared, tails
+                                                         in zip(group["shared"], group["tails"])]):
             if equal:
-                found[first][4] += places[run][entry][4]
+                found[-1].append(places[run][entry])
             else:
-                first = len(found)
-            found.append([*places[run][entry], first, None if equal else string])
-        total = [found[place[5]][4] for place in found]
-        return pd.DataFrame([(*place[:4], times, place[6]) for place, times in zip(found, total)],
-                            columns=["doc_id", "start", "windows", "anchor", "times", "string"])
-
-    strings = stored(suffixes.where("bucket >= 0").groupBy("bucket").applyInPandas(
-        merge, f"doc_id {kind}, start int, windows int, anchor long, times long, string binary"), "merged-suffixes")
-    known = suffixes.where("bucket < 0").select(F.explode(F.arrays_zip("doc_id", "start", "windows")).alias("place"))
-    whole = strings.where("times > 1").select("doc_id", "start", "windows").union(known.select("place.*"))
-
-    # Each string once, if another string has the same anchor and so may share a part of it.
-    firsts = strings.where("string is not null")
-    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("strings")).where("strings > 1")
-    windows = string_windows(firsts.join(mixed, "anchor", "left_semi"), window)
-    repeated = windows.groupBy("hash").agg(F.sum("times").alias("total")).where("total > 1")
-    partly = windows.where("times = 1").join(repeated, "hash", "left_semi").select(
-        "doc_id", "start", F.lit(1).alias("windows"))
-    return whole.union(partly)
+                strings.append(string)
+                prefixes.append(prefix)
+                found.append([places[run][entry]])
+        once = np.array([len(own) == 1 and own[0][4] == 1 for own in found], bool)
+        whole += [place[:3] for own, single in zip(found, once) if not single for place in own]
+        string, first, count = repeated_parts(
+            strings, np.array(prefixes, np.int64), np.array([own[0][3] for own in found], np.int64),
+            np.array([own[0][2] for own in found], np.int64), window)
+        whole += [(found[at][0][0], found[at][0][1] + skipped, n) for at, skipped, n
+                  in zip(string.tolist(), first.tolist(), count.tolist()) if once[at]]
+        return pd.DataFrame(whole, columns=["doc_id", "start", "windows"])
+
+    return sorted_suffixes(docs, candidates, window, buckets).groupBy("bucket").applyInPandas(
+        merge, f"doc_id {kind}, start int, windows int")
 
 
 def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
@@ -215,5 +256,4 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     n_spans, kept`` (the other bytes) for every row.  Null texts are empty; rows without
     ``doc_id`` lose nothing and repeat nothing.
     """
-    known = docs.where("doc_id is not null")
-    return remaining(docs, repeated_windows(known, window), window, _bytes, bytes)
+    return remaining(docs, repeated_windows(docs, window), window, _bytes, bytes)
