@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Products of an order that one row pairs with the others.
@@ -45,3 +45,30 @@ def product_pairs(lines: DataFrame, least_orders: int = 5) -> DataFrame:
     lift = F.col("pair_orders") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return counted.join(orders["a"], "product_a").join(orders["b"], "product_b").join(total).select(
         "product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def recommendations(lines: DataFrame, best: int = 10, least_orders: int = 5) -> DataFrame:
+    """The ``best`` products for each customer among those that go with one it has bought.
+
+    ``lines`` has ``customer_id``, ``order_id`` and ``product_id``; repeats do not matter.
+    Returns ``customer_id, product_id, score, recommendation_rank``.  The score is the greatest
+    lift over the customer's products (see ``product_pairs``), and equal scores go by product.
+    """
+    bought = lines.where("customer_id is not null").select("customer_id", "product_id").distinct()
+    # Rounded lifts may tie where exact ones do not, so 33 decimals of pair_orders / (orders_a * orders_b) decide.
+    pairs = product_pairs(lines, least_orders).withColumn(
+        "chance", F.expr("cast(orders_a as decimal(19, 0)) * cast(orders_b as decimal(19, 0))")).withColumn(
+        "scaled", F.expr(f"cast(pair_orders as decimal(19, 0)) * {10 ** 18}BD"))
+    strength = F.struct(F.expr("scaled div chance").alias("high"),
+                        F.expr(f"(scaled % chance) * {10 ** 15}BD div chance").alias("low"), "lift")
+    related = pairs.select(strength.alias("strength"), F.explode(F.array(
+        F.struct(F.col("product_a").alias("owned"), F.col("product_b").alias("other")),
+        F.struct(F.col("product_b").alias("owned"), F.col("product_a").alias("other")))).alias("pair")).select(
+        "strength", "pair.*")
+    candidates = (bought.join(related, F.col("product_id") == F.col("owned"))
+                  .groupBy("customer_id", F.col("other").alias("product_id")).agg(F.max("strength").alias("strength"))
+                  .join(bought, ["customer_id", "product_id"], "left_anti"))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("strength"), "product_id")
+    return candidates.withColumn("recommendation_rank", F.row_number().over(order)).where(
+        F.col("recommendation_rank") <= best).select(
+        "customer_id", "product_id", F.col("strength.lift").alias("score"), "recommendation_rank")

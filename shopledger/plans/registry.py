@@ -5,8 +5,8 @@ Used by the command line (``python -m shopledger``) and by timing scripts.
 
 from __future__ import annotations
 
-from shopledger.plans import (approx_reports, catalog_reports, customer_reports, line_queries,
-                              loyalty_reports, profiling_reports, quality_reports, sales_reports, star_reports,
+from shopledger.plans import (account_reports, approx_reports, catalog_reports, customer_reports,
+                              line_queries, loyalty_reports, profiling_reports, quality_reports, sales_reports, star_reports,
                               streaming_reports)
 
 REPORTS = {
@@ -104,4 +104,7 @@ REPORTS = {
     "customer_rfm_scores": loyalty_reports.customer_rfm_scores,
     "ship_delay_by_mode": sales_reports.ship_delay_by_mode,
     "catalog_price_summary": catalog_reports.catalog_price_summary,
+    "customer_account_groups": account_reports.customer_account_groups,
+    "customer_address_history": account_reports.customer_address_history,
+    "product_recommendations": account_reports.product_recommendations,
 }
