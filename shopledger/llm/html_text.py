@@ -9,7 +9,7 @@ from html import unescape
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.llm.boosting import BoostedTrees, fit_trees
@@ -48,8 +48,7 @@ FEATURES = ("frame words", "frame words above", "text words", "text words above"
 # Elements that belong to the sentences beside them.
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 
-# With fewer marked pages, others are learned too; with fewer blocks, each counts several times.
-LEAST_MARKED = 20
+# With fewer blocks to learn from, each counts several times.
 LEAST_BLOCKS = 200
 
 MONOTONE = [-1, -1, 1, 1, 0, -1, 0, 0, 0, 0, 0, 0]
@@ -170,15 +169,18 @@ def chosen_texts(blocks: list[Block], texts: list[tuple[int, str]], chance: np.n
 
     A kept block gains the log-odds of being main text for each of its own characters,
     and what its best children gain.  A block that would lose goes with all it holds.
+    Text that stands beside blocks, such as a notice directly in ``body``, is a node of its
+    own: it can go without them.
     """
     odds = np.log(np.clip(chance, 1e-6, 1 - 1e-6) / np.clip(1 - chance, 1e-6, 1))
-    gain = odds * [block.characters for block in blocks]
+    own = odds * [block.characters for block in blocks]
+    gain = np.where([bool(block.children) for block in blocks], np.maximum(own, 0), own)
     for at in range(len(blocks) - 1, 0, -1):
         gain[blocks[at].parent] += max(gain[at], 0)
     kept = [gain[0] > 0]
     for at, block in enumerate(blocks[1:], 1):
         kept.append(kept[block.parent] and gain[at] > 0)
-    return [text for at, text in texts if kept[at]]
+    return [text for at, text in texts if kept[at] and own[at] > 0]
 
 
 def _in_article(blocks: list[Block], features: np.ndarray) -> np.ndarray:
@@ -204,29 +206,23 @@ def _like_text(blocks: list[Block], features: np.ndarray) -> np.ndarray:
 
 
 def learn_blocks(pages: DataFrame, sample_pages: int = 600) -> BoostedTrees:
-    """Trees fitted to the blocks of at most ``sample_pages`` pages that mark their article.
+    """Trees fitted to the blocks of at most ``sample_pages`` pages, picked by a hash of their id.
 
-    Blocks inside an ``article`` or ``main`` element and in no part that names itself as
-    frame are main text, the page's other blocks are not.  If hardly any page has such an
-    element, pages without one are learned too, by the names and the text of their blocks.
-    Each page is learned twice, once without the words in its tags and attributes, so that
-    pages without telling names are judged by their text, links, depth and siblings.
+    On a page with an ``article`` or ``main`` element, the blocks inside it and in no part that
+    names itself as frame are main text, and the others are not.  The blocks of other pages are
+    judged by their names and their text.  Each page is learned twice, once without the words
+    in its tags and attributes, so that pages without telling names are judged by their text,
+    links, depth and siblings.
     """
-    marked = F.lower("html").rlike("<(article|main)[\\s>]")
-
-    def sample(wanted: Column) -> list[Row]:
-        # Ids are picked first, so that no task hands over pages that are not in the sample.
-        picked = pages.where(wanted).select("page_id").dropna().orderBy(F.xxhash64("page_id"), "page_id").limit(
-            sample_pages)
-        return pages.select("page_id", "html").join(F.broadcast(picked), "page_id").dropna().collect()
-
-    learned = [(row["html"], _in_article) for row in sample(marked)]
-    if len(learned) < LEAST_MARKED:
-        learned += [(row["html"], _like_text) for row in sample(~marked & (F.length("html") > 0))]
+    # Ids are picked first, so that no task hands over pages that are not in the sample.
+    picked = pages.where(F.length("html") > 0).select("page_id").dropna().orderBy(
+        F.xxhash64("page_id"), "page_id").limit(sample_pages)
+    sample = pages.select("page_id", "html").join(F.broadcast(picked), "page_id").dropna().collect()
     features, labels = [np.array([[1, 1, 0, 0, *[0] * 8], [0, 0, 1, 1, *[0] * 8]], float)], [np.array([0.0, 1.0])]
-    for html, is_text in learned:
-        blocks, _ = parse_page(html)
+    for row in sample:
+        blocks, _ = parse_page(row["html"])
         own = block_features(blocks)
+        is_text = _in_article if any(block.tag in ("article", "main") for block in blocks) else _like_text
         main = is_text(blocks, own) & (own[:, 0] + own[:, 1] == 0)
         with_text = np.array([block.characters > 0 for block in blocks])
         unnamed = own.copy()
