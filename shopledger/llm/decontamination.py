@@ -27,19 +27,25 @@ class BenchmarkIndex:
     """SimHash fingerprints of benchmark items, indexed by strips of their bits.
 
     With one strip more than ``radius``, two fingerprints within the radius agree on
-    at least one strip.  Items with fewer words than a shingle have no shingles and
-    match nothing.
+    at least one strip.  An item with fewer words than a shingle is one shingle as a whole
+    and must occur as it is; one without words matches nothing.
     """
 
     def __init__(self, items: list[tuple[int, str]], shingle_words: int, similarity: float, radius: int):
         self.shingle_words, self.similarity, self.radius = shingle_words, similarity, radius
         split = [(item_id, words_of(text)) for item_id, text in items]
+        short = [(item_id, words) for item_id, words in split if 0 < len(words) < shingle_words]
         split = [(item_id, words) for item_id, words in split if len(words) >= shingle_words]
         self.ids = [item_id for item_id, _ in split]
         self.sizes = np.array([len(words) for _, words in split], int)
-        vocabulary = dict.fromkeys(word for _, words in split for word in words)
+        vocabulary = dict.fromkeys(word for _, words in [*split, *short] for word in words)
         self.numbers = {word: at for at, word in enumerate(vocabulary, 1)}
-        shingles = [self.shingles(self.numbered(words)) for _, words in split]
+        # Short items by their number of words and their hash.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item_id, words in short:
+            value = int(self.shingles(self.numbered(words), len(words))[0])
+            self.short.setdefault(len(words), {}).setdefault(value, []).append(item_id)
+        shingles = [self.shingles(self.numbered(words), shingle_words) for _, words in split]
         self.counts = [Counter(own.tolist()) for own in shingles]
         self.known = np.unique(np.concatenate([*shingles, np.zeros(0, np.uint64)]))
         # Which shingles occur in items of each size.
@@ -57,11 +63,11 @@ class BenchmarkIndex:
         """Word numbers; 0 for words that no item has."""
         return np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64, len(words))
 
-    def shingles(self, numbers: np.ndarray) -> np.ndarray:
-        """A well-mixed 64-bit hash of every run of ``shingle_words`` words."""
-        n = len(numbers) - self.shingle_words + 1
+    def shingles(self, numbers: np.ndarray, size: int) -> np.ndarray:
+        """A well-mixed 64-bit hash of every run of ``size`` words."""
+        n = len(numbers) - size + 1
         mixed = np.zeros(max(n, 0), np.uint64)
-        for at in range(self.shingle_words if n > 0 else 0):
+        for at in range(size if n > 0 else 0):
             mixed = (mixed ^ numbers[at:at + n]) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
@@ -75,9 +81,14 @@ class BenchmarkIndex:
         windows with that share of shingles from items of their size are fingerprinted.
         """
         numbers = self.numbered(words_of(text))
-        if np.count_nonzero(numbers) < self.shingle_words:
+        for size, items in self.short.items():
+            values, first = np.unique(self.shingles(numbers, size), return_index=True)
+            for at in np.flatnonzero(np.isin(values, np.fromiter(items, np.uint64, len(items)))):
+                for item_id in items[int(values[at])]:
+                    yield item_id, int(first[at]), size, 1.0
+        if not self.ids or np.count_nonzero(numbers) < self.shingle_words:
             return
-        shingles = self.shingles(numbers)
+        shingles = self.shingles(numbers, self.shingle_words)
         place = np.minimum(np.searchsorted(self.known, shingles), max(len(self.known) - 1, 0))
         hits = self.known[place] == shingles
         if not hits.any():
