@@ -6,7 +6,8 @@ Used by the command line (``python -m shopledger``) and by timing scripts.
 from __future__ import annotations
 
 from shopledger.plans import (account_reports, approx_reports, catalog_reports, customer_reports,
-                              line_queries, loyalty_reports, profiling_reports, quality_reports, sales_reports, star_reports,
+                              line_queries, loyalty_reports, product_reports, profiling_reports,
+                              quality_reports, sales_reports, star_reports,
                               streaming_reports)
 
 REPORTS = {
@@ -107,4 +108,7 @@ REPORTS = {
     "customer_account_groups": account_reports.customer_account_groups,
     "customer_address_history": account_reports.customer_address_history,
     "product_recommendations": account_reports.product_recommendations,
+    "listing_category_fill": product_reports.listing_category_fill,
+    "product_demand_forecast": product_reports.product_demand_forecast,
+    "product_listing_match": product_reports.product_listing_match,
 }

@@ -15,7 +15,8 @@ import pytest
 from conftest import duck, rows_of, sql_rows
 
 MODULES = ("sales_reports", "line_queries", "customer_reports", "profiling_reports",
-           "quality_reports", "loyalty_reports", "account_reports", "star_reports", "catalog_reports", "streaming_reports")
+           "quality_reports", "loyalty_reports", "account_reports", "product_reports", "star_reports",
+           "catalog_reports", "streaming_reports")
 
 # Reports whose output order is defined, with the columns fixing that order
 # (ties in other columns may come in any order).
