@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopledger.session import materialize
+
 # Products of an order that one row pairs with the others.
 PAIRED_TOGETHER = 500
 
@@ -47,6 +49,34 @@ def product_pairs(lines: DataFrame, least_orders: int = 5) -> DataFrame:
         "product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
+def _section(place: str) -> Column:
+    """The section of a list that holds ``place``: the first has 15 places, and each further one doubles the list."""
+    return F.greatest(F.length(F.bin(place)) - 4, F.lit(0))
+
+
+def partners_in_reach(bought: DataFrame, related: DataFrame, best: int) -> DataFrame:
+    """``customer_id, other, exact, lift``: the partners that can be among the ``best`` for a customer.
+
+    ``bought`` has distinct ``customer_id, product_id``, and ``related`` has ``owned, other, exact, lift``.
+
+    A popular product has very many partners and very many buyers, so a customer meets only the
+    beginning of its list.  Whatever stands before one of the customer's ``best`` products, in the
+    list that gives its score, is at least as good or already bought.  So that product is among
+    the first ``best`` partners and as many more as the customer has other products.
+    """
+    by_strength = Window.partitionBy("owned").orderBy(F.desc("exact"), "other")
+    partners = materialize(related.withColumn("place", F.row_number().over(by_strength))
+                           .withColumnRenamed("owned", "product_id"))
+    lists = partners.groupBy("product_id").agg(F.max("place").alias("partners"))
+    paired = bought.join(lists, "product_id")
+    reach = paired.groupBy("customer_id").agg((F.count("*") + best - 1).alias("reach"))
+    # Lists are read in sections that double in length, so few rows beyond the reach are met.
+    met = paired.join(reach, "customer_id").withColumn("reach", F.least("reach", "partners")).withColumn(
+        "section", F.explode(F.sequence(F.lit(0), _section("reach"))))
+    return met.join(partners.withColumn("section", _section("place")), ["product_id", "section"]).where(
+        "place <= reach").select("customer_id", "other", "exact", "lift")
+
+
 def recommendations(lines: DataFrame, best: int = 10, least_orders: int = 5) -> DataFrame:
     """The ``best`` products for each customer among those that go with one it has bought.
 
@@ -59,16 +89,16 @@ def recommendations(lines: DataFrame, best: int = 10, least_orders: int = 5) ->
     pairs = product_pairs(lines, least_orders).withColumn(
         "chance", F.expr("cast(orders_a as decimal(19, 0)) * cast(orders_b as decimal(19, 0))")).withColumn(
         "scaled", F.expr(f"cast(pair_orders as decimal(19, 0)) * {10 ** 18}BD"))
-    strength = F.struct(F.expr("scaled div chance").alias("high"),
-                        F.expr(f"(scaled % chance) * {10 ** 15}BD div chance").alias("low"), "lift")
-    related = pairs.select(strength.alias("strength"), F.explode(F.array(
+    exact = F.expr(f"cast(cast(scaled div chance as decimal(19, 0)) * {10 ** 15}BD"
+                   f" + (scaled % chance) * {10 ** 15}BD div chance as decimal(38, 0))")
+    related = pairs.select(exact.alias("exact"), "lift", F.explode(F.array(
         F.struct(F.col("product_a").alias("owned"), F.col("product_b").alias("other")),
         F.struct(F.col("product_b").alias("owned"), F.col("product_a").alias("other")))).alias("pair")).select(
-        "strength", "pair.*")
-    candidates = (bought.join(related, F.col("product_id") == F.col("owned"))
-                  .groupBy("customer_id", F.col("other").alias("product_id")).agg(F.max("strength").alias("strength"))
+        "exact", "lift", "pair.*")
+    candidates = (partners_in_reach(bought, related, best)
+                  .groupBy("customer_id", F.col("other").alias("product_id"))
+                  .agg(F.max("exact").alias("exact"), F.max("lift").alias("score"))
                   .join(bought, ["customer_id", "product_id"], "left_anti"))
-    order = Window.partitionBy("customer_id").orderBy(F.desc("strength"), "product_id")
+    order = Window.partitionBy("customer_id").orderBy(F.desc("exact"), "product_id")
     return candidates.withColumn("recommendation_rank", F.row_number().over(order)).where(
-        F.col("recommendation_rank") <= best).select(
-        "customer_id", "product_id", F.col("strength.lift").alias("score"), "recommendation_rank")
+        F.col("recommendation_rank") <= best).select("customer_id", "product_id", "score", "recommendation_rank")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from shopledger.operators.accounts import account_groups, address_periods
-from shopledger.operators.baskets import recommendations
+from shopledger.operators.baskets import partners_in_reach, recommendations
 
 
 def test_links_between_customers_chain(spark):
@@ -36,3 +36,16 @@ def test_recommended_products_are_new_to_the_customer(spark):
     assert [tuple(row) for row in recommendations(lines).orderBy("recommendation_rank").collect()] == [
         ("new", "P2", 5 * 8 / 30, 1), ("new", "P3", 5 * 8 / 36, 2)]
     assert [row.product_id for row in recommendations(lines, best=1).collect()] == ["P2"]
+
+
+def test_customers_meet_only_partners_that_can_be_among_the_best(spark):
+    # 300 partners of one popular product; the first customer has the 20 best ones too, the others have nothing else.
+    related = spark.range(1, 301).selectExpr(
+        "'top' AS owned", "format_string('P%03d', id) AS other", "cast(1000 - id as decimal(38, 0)) AS exact", "1D AS lift")
+    back = related.selectExpr("other AS owned", "owned AS other", "exact", "lift")
+    rows = [(f"C{n:03}", "top") for n in range(100)] + [("C000", f"P{n:03}") for n in range(1, 21)]
+    bought = spark.createDataFrame(rows, "customer_id string, product_id string")
+    met = [(row.customer_id, row.other) for row in partners_in_reach(bought, related.union(back), best=10).collect()]
+    assert {f"P{n:03}" for n in range(21, 31)} <= {other for own, other in met if own == "C000"}
+    assert sorted(other for own, other in met if own == "C001") == [f"P{n:03}" for n in range(1, 11)]
+    assert len(met) == 99 * 10 + 30 + 20
