@@ -21,8 +21,15 @@ def _word_sets(texts: DataFrame, text: str) -> DataFrame:
         "words_id", F.md5(F.array_join("words", " ")))
 
 
+def _parities() -> Column:
+    """64 bits, of which every word turns over one: sets that differ in n words differ in n bits at most."""
+    one = F.lit(1).cast("long")
+    return F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", one, F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))))
+
+
 def _keys(sets: DataFrame, side: str, least: float) -> DataFrame:
-    """``key, words_<side>, size_<side>, spare``: what two similar sets of words have in common.
+    """``key, words_<side>, size_<side>, bits_<side>, spare``: what two similar sets of words have in common.
 
     Sets of n and m words that are similar enough differ in at most ``spare`` words, a fixed
     share of n + m.  Words are dealt by hash into one group more, so at least one group is the
@@ -42,13 +49,26 @@ def _keys(sets: DataFrame, side: str, least: float) -> DataFrame:
 
     deals = F.filter(F.sequence(F.lit(0), F.lit(DEALS - 1)), lambda deal: (deal == 0) | F.forall(
         F.sequence(F.lit(0), F.greatest(deal - 1, F.lit(0))), leaves_one_empty))
-    dealt = (sets.select("words_id", "words", F.explode(spares).alias("spare"))
+    dealt = (sets.select("words_id", "words", _parities().alias("bits"), F.explode(spares).alias("spare"))
              .select("*", F.explode(deals).alias("deal"))
              .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("spare"))).alias("group"))
              .withColumn("members", F.filter("words", lambda word: group_of(word, F.col("deal")) == F.col("group"))))
     return dealt.where((F.size("members") > 0) | (F.col("deal") == DEALS - 1)).select(
         F.xxhash64("spare", "deal", "group", "members").alias("key"), "spare",
-        F.col("words_id").alias(f"words_{side}"), size.alias(f"size_{side}"))
+        F.col("words_id").alias(f"words_{side}"), size.alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}"))
+
+
+def sets_to_compare(left: DataFrame, right: DataFrame, least: float) -> DataFrame:
+    """``words_left, words_right`` (ids) of the sets of words that may be similar, among them all that are.
+
+    Most sets that share a group differ in too many words, and a few bits of each tell so where
+    they meet.  So hardly more pairs are passed on than there are similar sets.
+    """
+    share = (1 - least) / (1 + least)
+    return _keys(left, "left", least).join(_keys(right, "right", least), ["key", "spare"]).where(
+        (F.col("spare") == F.floor((F.col("size_left") + F.col("size_right")) * share + 1e-9))
+        & (F.bit_count(F.col("bits_left").bitwiseXOR(F.col("bits_right"))) <= F.col("spare"))).select(
+        "words_left", "words_right").distinct()
 
 
 def similar_texts(left: DataFrame, right: DataFrame, least: float = 0.8) -> DataFrame:
@@ -64,10 +84,7 @@ def similar_texts(left: DataFrame, right: DataFrame, least: float = 0.8) -> Data
         raise ValueError(f"least must be above 0 and at most 1, not {least}")
     texts = {"left": _word_sets(left, "text"), "right": _word_sets(right, "text")}
     sets = {side: own.select("words_id", "words").distinct() for side, own in texts.items()}
-    share = (1 - least) / (1 + least)
-    met = _keys(sets["left"], "left", least).join(_keys(sets["right"], "right", least), ["key", "spare"]).where(
-        F.col("spare") == F.floor((F.col("size_left") + F.col("size_right")) * share + 1e-9)).select(
-        "words_left", "words_right").distinct()
+    met = sets_to_compare(sets["left"], sets["right"], least)
     for side, own in sets.items():
         met = met.join(own.select(F.col("words_id").alias(f"words_{side}"), F.col("words").alias(side)), f"words_{side}")
     shared = F.size(F.array_intersect("left", "right"))

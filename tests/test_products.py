@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.dates import parse_text_date
 from shopledger.operators.categories import predict_categories
 from shopledger.operators.forecasts import demand_forecast
-from shopledger.operators.matching import similar_texts
+from shopledger.operators.matching import sets_to_compare, similar_texts
 from shopledger.plans.product_reports import listing_category_fill, product_demand_forecast
 from shopledger.sources.tables import retail_lines
 
@@ -36,6 +36,15 @@ def test_similar_texts_are_those_of_a_full_comparison(spark, least):
     assert similar_texts(df, df.limit(0), least).count() == 0
 
 
+def test_sets_that_only_share_common_words_are_not_compared(spark):
+    # Five common words, and five that differ from set to set.
+    rows = [(str(n), sorted([*"abcde", *(f"{n}-{m}" for m in range(5))])) for n in range(60)]
+    sets = spark.createDataFrame(rows, "words_id string, words array<string>")
+    met = {(row.words_left, row.words_right) for row in sets_to_compare(sets, sets, 0.8).collect()}
+    assert {(own, own) for own, _ in rows} <= met
+    assert len(met) < 2 * 60
+
+
 def test_forecast_follows_level_and_season(spark):
     # Two years of A: 10 units a month, 40 in December; B is sold in the last month for the first time.
     rows = [("A", date(year, month, 5), 40 if month == 12 else 10) for year in (2015, 2016) for month in range(1, 13)]
