@@ -5,9 +5,11 @@ and is identical in every column.  Reports count each line once.
 
 Because copies are identical, de-duplicating on *all projected columns* is
 the same as de-duplicating on ``row_id``, and it lets Spark use a plain hash
-aggregate (map-side partial de-duplication, then one shuffle) on just the
-columns a report needs, instead of carrying every column through a
-``first()`` aggregate.  Filters that look only at a line's own values give
+aggregate on just the columns a report needs, instead of carrying every
+column through a ``first()`` aggregate.  Lines are dealt by ``row_id`` first:
+few are repeated, so a task that looked for copies in its share of the input
+would hold nearly all of that share in memory and remove next to nothing.
+Filters that look only at a line's own values give
 the same answer on every copy, so callers apply them *before*
 de-duplicating: the filter is pushed into the Parquet scan and only the
 surviving lines are shuffled.
@@ -33,4 +35,4 @@ def distinct_lines(lines: DataFrame, columns: list[str] | tuple[str, ...] | None
     if columns is not None:
         cols = [KEY] + [c for c in columns if c != KEY]
         lines = lines.select(*cols)
-    return lines.distinct()
+    return lines.repartition(KEY).distinct()

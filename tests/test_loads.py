@@ -95,3 +95,12 @@ def test_tiny_feed_in_one_delivery(spark, tmp_path):
     rows = tiny_lines()
     found = append_delivery(spark.createDataFrame(rows + rows[:3], LINE_SCHEMA_DDL), "tiny_test.sales", path)
     assert (found.received_rows, found.appended_lines, found.table_lines) == (12, 9, 9)
+
+
+def test_tasks_do_not_look_for_copies_in_their_share_of_the_input(spark, odd_dir):
+    """They would hold all of it in memory, as few lines are repeated."""
+    lines = retail_lines(spark, odd_dir)
+    for distinct in (typed_sales(lines),):
+        plan = distinct._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan
+        assert "Aggregate" not in plan.rpartition("Exchange")[2]
