@@ -9,10 +9,10 @@ from conftest import duck
 from fixtures import full_line, tiny_lines
 from shopledger.operators.lines import distinct_lines
 from shopledger.operators.loads import append_delivery, typed_sales
-from shopledger.operators.quality import AuditError
+from shopledger.operators.quality import AuditError, validate_lines
 from shopledger.plans import star_reports
 from shopledger.plans.sql_fragments import DISTINCT_LINES, ORDER_DATE, SHIP_DATE
-from shopledger.sources.tables import LINE_SCHEMA_DDL, retail_lines
+from shopledger.sources.tables import LINE_COLUMNS, LINE_SCHEMA_DDL, retail_lines
 from shopledger.sources.warehouse import TableExistsError, create_namespace
 
 
@@ -100,7 +100,7 @@ def test_tiny_feed_in_one_delivery(spark, tmp_path):
 def test_tasks_do_not_look_for_copies_in_their_share_of_the_input(spark, odd_dir):
     """They would hold all of it in memory, as few lines are repeated."""
     lines = retail_lines(spark, odd_dir)
-    for distinct in (typed_sales(lines),):
+    for distinct in (typed_sales(lines), *validate_lines(lines, LINE_COLUMNS)):
         plan = distinct._jdf.queryExecution().executedPlan().toString()
         assert "Aggregate" in plan
         assert "Aggregate" not in plan.rpartition("Exchange")[2]
