@@ -21,18 +21,30 @@ from pyspark.sql import Column, DataFrame
 
 KEY = "row_id"
 
+# Whole lines that a task looks through for copies at once; they take some 150 MB.
+LINES_PER_TASK = 200_000
+
+
+def tasks_for(lines: DataFrame) -> int:
+    """Tasks that remove copies from whole ``lines``, so many that the memory of one does not grow with the feed.
+
+    Counting the lines of a Parquet table only reads its metadata.
+    """
+    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+
 
 def distinct_lines(lines: DataFrame, columns: list[str] | tuple[str, ...] | None = None,
-                   where: Column | None = None) -> DataFrame:
+                   where: Column | None = None, tasks: int | None = None) -> DataFrame:
     """One row per distinct line, restricted to ``columns`` (row_id always kept).
 
     ``where`` is applied to every delivered row first (valid for any
     predicate on the line's own values), so the de-duplication shuffle only
-    carries lines that pass it.
+    carries lines that pass it.  ``tasks`` is given where all columns are kept
+    (see ``tasks_for``); otherwise Spark's number of shuffle partitions holds.
     """
     if where is not None:
         lines = lines.where(where)
     if columns is not None:
         cols = [KEY] + [c for c in columns if c != KEY]
         lines = lines.select(*cols)
-    return lines.repartition(KEY).distinct()
+    return (lines.repartition(tasks, KEY) if tasks else lines.repartition(KEY)).distinct()

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.operators.lines import distinct_lines
+from shopledger.operators.lines import distinct_lines, tasks_for
 from shopledger.operators.star import typed_dates
 from shopledger.sources.tables import LINE_COLUMNS
 from shopledger.sources.warehouse import open_table
@@ -27,7 +27,7 @@ class Delivery:
 
 def typed_sales(lines: DataFrame) -> DataFrame:
     """Distinct lines with all 22 columns, order and ship dates as real dates."""
-    return typed_dates(distinct_lines(lines, LINE_COLUMNS)).select(*LINE_COLUMNS)
+    return typed_dates(distinct_lines(lines, LINE_COLUMNS, tasks=tasks_for(lines))).select(*LINE_COLUMNS)
 
 
 def append_delivery(lines: DataFrame, table: str, path: str) -> Delivery:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.dates import parse_text_date
-from shopledger.operators.lines import distinct_lines
+from shopledger.operators.lines import distinct_lines, tasks_for
 
 
 class AuditError(RuntimeError):
@@ -79,9 +79,10 @@ def validate_lines(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, Dat
     a line pass or fail alike, so each output checks the delivered rows first and
     de-duplicates only its own.
     """
+    tasks = tasks_for(lines)
     checked = lines.withColumn("reasons", reasons_column(line_checks()))
-    clean = distinct_lines(checked, columns, where=F.size("reasons") == 0)
-    quarantined = distinct_lines(checked, [*columns, "reasons"], where=F.size("reasons") > 0)
+    clean = distinct_lines(checked, columns, where=F.size("reasons") == 0, tasks=tasks)
+    quarantined = distinct_lines(checked, [*columns, "reasons"], where=F.size("reasons") > 0, tasks=tasks)
     return clean, quarantined
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.dates import parse_text_date
 from shopledger.functions.money import exact
 from shopledger.operators.filters import predicate
-from shopledger.operators.lines import distinct_lines
+from shopledger.operators.lines import distinct_lines, tasks_for
 from shopledger.operators.ranking import top_rows
 from shopledger.plans.sql_fragments import (DISTINCT_LINES, LINE_COLUMNS_SQL, ORDER_DATE,
                                             SHIP_DATE)
@@ -24,8 +24,8 @@ from shopledger.sources.tables import LINE_COLUMNS, retail_lines
 def _filtered(spark: SparkSession, data_dir: str, **conditions) -> DataFrame:
     """Distinct lines passing a predicate; the predicate runs before the
     de-duplication shuffle (and inside the Parquet scan where it can)."""
-    return distinct_lines(retail_lines(spark, data_dir), LINE_COLUMNS,
-                          where=predicate(**conditions))
+    lines = retail_lines(spark, data_dir)
+    return distinct_lines(lines, LINE_COLUMNS, where=predicate(**conditions), tasks=tasks_for(lines))
 
 
 def _where_sql(cond: str) -> str:

@@ -253,7 +253,7 @@ class ValidationResult:
 def write_validation(lines: DataFrame, root: str) -> ValidationResult:
     """Validate the feed; write clean lines and quarantined lines (with reasons) under ``root``.
 
-    The delivered rows are counted while the clean lines are written.
+    The delivered rows are counted when they are first read.
     """
     spark = lines.sparkSession
     clean_table, quarantine_table = (f"{root.rstrip('/')}/{name}" for name in ("clean_lines", "quarantined_lines"))

@@ -104,3 +104,12 @@ def test_tasks_do_not_look_for_copies_in_their_share_of_the_input(spark, odd_dir
         plan = distinct._jdf.queryExecution().executedPlan().toString()
         assert "Aggregate" in plan
         assert "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
+def test_whole_lines_are_dealt_to_more_tasks_as_the_feed_grows(spark, monkeypatch):
+    """A task would hold ever more of them otherwise."""
+    rows = tiny_lines()
+    lines = spark.createDataFrame(rows * 20, LINE_SCHEMA_DDL)
+    monkeypatch.setattr("shopledger.operators.lines.LINES_PER_TASK", 1)
+    for distinct in (typed_sales(lines), *validate_lines(lines, LINE_COLUMNS)):
+        assert distinct.rdd.getNumPartitions() == 20 * len(rows)
